@@ -79,3 +79,103 @@ def directional_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 def indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """All five indicators per (date, symbol) of the stored bars, in one window pass."""
     return I.indicator_panel(stored_bars(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) for the indicator jobs, over views named after the input
+# tables. Spark rounds a double by rounding its shortest decimal text half away from zero, so
+# the SQL rounds through the text form as well (``round2``).
+STORED_BARS_SQL = """
+SELECT date, symbol, open, high, low, close, volume
+FROM price_bars
+WHERE date IS NOT NULL AND symbol IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY date, symbol
+    ORDER BY close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+             low DESC NULLS LAST, volume DESC NULLS LAST) = 1
+"""
+
+def round2(expr: str) -> str:
+    """DuckDB expression rounding ``expr`` to 2 decimals the way Spark's ``round`` does."""
+    return f"round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 16)), 2)::DOUBLE"
+
+
+INDICATOR_FRAME_SQL = """
+WITH bars AS ({bars}),
+prev AS (
+    SELECT *, lag(high) OVER w AS prev_high, lag(low) OVER w AS prev_low,
+           lag(close) OVER w AS prev_close
+    FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+moves AS (
+    SELECT *,
+        close - prev_close AS price_change,
+        CASE WHEN close - prev_close > 0 THEN close - prev_close ELSE 0 END AS gain,
+        CASE WHEN close - prev_close < 0 THEN abs(close - prev_close) ELSE 0 END AS loss,
+        CASE WHEN high IS NULL OR low IS NULL OR prev_close IS NULL THEN NULL
+             ELSE greatest(abs(high - low), abs(high - prev_close), abs(low - prev_close))
+        END AS true_range,
+        CASE WHEN high - prev_high > prev_low - low AND high - prev_high > 0
+             THEN high - prev_high ELSE 0 END AS plus_dm,
+        CASE WHEN prev_low - low > high - prev_high AND prev_low - low > 0
+             THEN prev_low - low ELSE 0 END AS minus_dm
+    FROM prev
+),
+frames AS (
+    SELECT *,
+        count(close) OVER w7 AS closes_7,
+        avg(close) OVER w7 AS mean_close_7,
+        count(*) OVER w14 AS bars_14,
+        avg(gain) OVER w14 AS mean_gain,
+        avg(loss) OVER w14 AS mean_loss,
+        max(high) OVER w14 AS highest_high,
+        min(low) OVER w14 AS lowest_low,
+        avg(true_range) OVER w14 AS atr,
+        avg(plus_dm) OVER w14 AS mean_plus_dm,
+        avg(minus_dm) OVER w14 AS mean_minus_dm
+    FROM moves
+    WINDOW w7 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+           w14 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+di AS (
+    SELECT *,
+        CASE WHEN bars_14 = 14 AND atr <> 0 THEN 100 * (mean_plus_dm / atr) END AS plus_di,
+        CASE WHEN bars_14 = 14 AND atr <> 0 THEN 100 * (mean_minus_dm / atr) END AS minus_di
+    FROM frames
+)
+SELECT *,
+    CASE WHEN closes_7 >= 7 THEN {ma} END AS ma_7_day,
+    CASE WHEN bars_14 < 14 THEN NULL
+         WHEN mean_loss = 0 THEN 100.0
+         ELSE {rsi}
+    END AS rsi,
+    CASE WHEN highest_high <> lowest_low THEN {soc} END AS stochastic_oscillator,
+    CASE WHEN plus_di + minus_di <> 0 THEN {adx} END AS adx
+FROM di
+"""
+
+
+def indicator_sql(columns: str, bars_sql: str = STORED_BARS_SQL) -> str:
+    """Reference SQL selecting ``columns`` from the indicator frame over ``bars_sql``."""
+    frame = INDICATOR_FRAME_SQL.format(
+        bars=bars_sql,
+        ma=round2("mean_close_7"),
+        rsi=round2("100 - 100 / (1 + mean_gain / mean_loss)"),
+        soc=round2("100 * ((close - lowest_low) / (highest_high - lowest_low))"),
+        adx=round2("100 * abs((plus_di - minus_di) / (plus_di + minus_di))"),
+    )
+    return f"WITH frame AS ({frame}) SELECT date, symbol, close, {columns} FROM frame"
+
+
+MOVING_AVERAGE_7_SQL = indicator_sql("ma_7_day")
+GAIN_LOSS_SQL = indicator_sql("price_change, gain, loss")
+RSI_14_SQL = indicator_sql("rsi")
+PRICE_CHANNEL_SQL = indicator_sql("highest_high, lowest_low")
+STOCHASTIC_OSCILLATOR_SQL = indicator_sql("highest_high, lowest_low, stochastic_oscillator")
+TRUE_RANGE_SQL = indicator_sql("true_range")
+AVERAGE_TRUE_RANGE_SQL = indicator_sql("atr")
+DIRECTIONAL_MOVEMENT_SQL = indicator_sql("plus_dm, minus_dm")
+DIRECTIONAL_INDICATORS_SQL = indicator_sql("plus_di, minus_di")
+DIRECTIONAL_INDEX_SQL = indicator_sql("adx")
+INDICATOR_PANEL_SQL = indicator_sql(
+    "ma_7_day, rsi, highest_high, lowest_low, stochastic_oscillator, atr, adx"
+)
