@@ -13,6 +13,7 @@ from barwise.operators import bars as B
 from barwise.operators import indicators as I
 from barwise.sources import inputs
 from barwise.sources.tables import TableStore
+from barwise.plans.sql_parts import STORED_BARS_SQL, round2
 
 
 def stored_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,23 +83,7 @@ def indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the indicator jobs, over views named after the input
-# tables. Spark rounds a double by rounding its shortest decimal text half away from zero, so
-# the SQL rounds through the text form as well (``round2``).
-STORED_BARS_SQL = """
-SELECT date, symbol, open, high, low, close, volume
-FROM price_bars
-WHERE date IS NOT NULL AND symbol IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY date, symbol
-    ORDER BY close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
-             low DESC NULLS LAST, volume DESC NULLS LAST) = 1
-"""
-
-def round2(expr: str) -> str:
-    """DuckDB expression rounding ``expr`` to 2 decimals the way Spark's ``round`` does."""
-    return f"round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 16)), 2)::DOUBLE"
-
-
+# tables.
 INDICATOR_FRAME_SQL = """
 WITH bars AS ({bars}),
 prev AS (
