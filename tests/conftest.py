@@ -21,8 +21,13 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+REPO_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers of grouped-map jobs import the library from the repository folder.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO_DIR, os.environ.get("PYTHONPATH", "")] if p)
     scratch = tempfile.mkdtemp(prefix="barwise-tests-")
     session = (
         SparkSession.builder.master("local[*]")
