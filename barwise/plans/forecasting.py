@@ -18,7 +18,7 @@ from barwise.operators import bars as B
 from barwise.operators import forecast as FC
 from barwise.operators import merge as M
 from barwise.plans.loading import load_batch
-from barwise.plans.sql_parts import LATEST_SQL, norm_symbol, watched_sql
+from barwise.plans.sql_parts import LATEST_SQL, norm_symbol, not_nan, watched_sql
 from barwise.sources import inputs
 from barwise.sources.schemas import BAR_COLUMNS
 from barwise.sources.tables import TableStore
@@ -174,7 +174,7 @@ SELECT symbol, measure, date, value FROM (
              WHERE date >= DATE '2024-11-09' - INTERVAL 90 DAY AND date < DATE '2024-11-09'
                AND symbol IN (SELECT symbol FROM ({watched_sql("2024-11-09 00:00:00")})))
     ON open, high, low, close, volume INTO NAME measure VALUE value)
-WHERE value IS NOT NULL AND NOT isnan(value)
+WHERE {not_nan('value')} IS NOT NULL
 """
 
 FORECAST_CALENDAR_SQL = """
@@ -192,6 +192,6 @@ a AS (UNPIVOT (SELECT date, symbol, open, high, low, close, CAST(volume AS DOUBL
 SELECT f.symbol, f.measure, count(*) AS n, avg(abs(forecast - actual)) AS mae, avg(forecast - actual) AS bias,
        avg(CASE WHEN actual <> 0 THEN abs(forecast - actual) / abs(actual) END) AS mape
 FROM f JOIN a ON f.date = a.date AND f.symbol = a.symbol AND f.measure = a.measure
-WHERE forecast IS NOT NULL AND actual IS NOT NULL AND NOT isnan(forecast) AND NOT isnan(actual)
+WHERE {not_nan('forecast')} IS NOT NULL AND {not_nan('actual')} IS NOT NULL
 GROUP BY f.symbol, f.measure
 """

@@ -10,15 +10,23 @@ from __future__ import annotations
 def round2(expr: str, places: int = 2) -> str:
     """Round ``expr`` the way Spark's ``round`` does: the shortest decimal text of the double,
     halves away from zero."""
-    return f"round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 16)), {places})::DOUBLE"
+    return f"round(TRY_CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 16)), {places})::DOUBLE"
 
 
 def norm_symbol(expr: str = "symbol") -> str:
     return f"upper(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'))"
 
 
+def not_nan(col: str) -> str:
+    """``col`` with NaN turned into NULL.
+
+    Tested on the text form: DuckDB's ``isnan`` misses NaN read from Parquet in
+    projections and filters."""
+    return f"CASE WHEN CAST({col} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {col} END"
+
+
 def cents(col: str) -> str:
-    return f"CASE WHEN isnan({col}) THEN NULL ELSE {round2(col)} END"
+    return round2(not_nan(col))
 
 
 # Every landed row cleaned into a bar; rows keep their run id and fetch time.
@@ -26,7 +34,7 @@ CLEAN_SQL = f"""
 SELECT run_id, CAST("Date" AS DATE) AS date,
        {cents('"Open"')} AS open, {cents('"High"')} AS high,
        {cents('"Low"')} AS low, {cents('"Close"')} AS close,
-       CASE WHEN isnan("Volume") THEN NULL ELSE CAST(round_even("Volume", 0) AS BIGINT) END AS volume,
+       CAST(round_even({not_nan('"Volume"')}, 0) AS BIGINT) AS volume,
        {norm_symbol()} AS symbol, fetched_at
 FROM quote_extracts
 """
