@@ -98,9 +98,12 @@ class TableStore:
         return self.spark.read.parquet(self.current_dir(name)).drop("segment")
 
     # -- writes ----------------------------------------------------------------------------
-    def _stage(self, name: str, df: DataFrame, segment: int) -> str:
+    def _stage(self, name: str, df: DataFrame, segment: int, partition_by: list[str] | None = None) -> str:
         staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{staging}/segment={segment:06d}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{staging}/segment={segment:06d}")
         return staging
 
     def _rename(self, src: str, dst: str) -> bool:
@@ -109,33 +112,43 @@ class TableStore:
             return False
         return bool(self._fs.rename(self._path_cls(src), dst_path))
 
-    def overwrite(self, name: str, df: DataFrame) -> str:
-        """Publish ``df`` as the table's new generation and return its folder."""
-        staging = self._stage(name, df, 0)
+    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Publish ``df`` as the table's new generation and return its folder.
+
+        ``partition_by`` lays the generation out in Hive-style folders so readers filtering
+        on those columns prune whole folders.
+        """
+        staging = self._stage(name, df, 0, partition_by)
         while True:
             gens = self.generations(name)
             target = f"{self.table_dir(name)}/g={(gens[-1] + 1 if gens else 0):06d}"
             if self._rename(staging, target):
                 return target
 
-    def append(self, name: str, df: DataFrame, segment: int | None = None) -> bool:
-        """Add ``df`` as one segment of the current generation.
+    def append(self, name: str, df: DataFrame, segment: int | None = None) -> int | None:
+        """Add ``df`` as one segment of the current generation and return its number.
 
-        With an explicit ``segment`` number the append is idempotent: it returns False and
+        With an explicit ``segment`` number the append is idempotent: it returns None and
         writes nothing when that segment is already committed. A table that does not exist
-        yet is created with ``df`` as its first generation.
+        yet is created with ``df`` as segment 0 (or ``segment``) of its first generation.
         """
+        number = 0 if segment is None else segment
         if not self.exists(name):
-            self.overwrite(name, df)
-            return True
+            staging = self._stage(name, df, number)
+            gens = self.generations(name)
+            if self._rename(staging, f"{self.table_dir(name)}/g={(gens[-1] + 1 if gens else 0):06d}"):
+                return number
         current = self.current_dir(name)
         if segment is not None and segment in self.segments(name):
-            return False
+            return None
         staging = self._stage(name, df, 0)
         while True:
-            number = segment if segment is not None else (max(self.segments(name), default=0) + 1)
-            src = f"{staging}/segment=000000"
-            if self._rename(src, f"{current}/segment={number:06d}"):
-                return True
+            number = segment if segment is not None else (max(self.segments(name), default=-1) + 1)
+            if self._rename(f"{staging}/segment=000000", f"{current}/segment={number:06d}"):
+                return number
             if segment is not None:
-                return False
+                return None
+
+    def read_segment(self, name: str, segment: int) -> DataFrame:
+        """One committed segment of the current generation."""
+        return self.spark.read.parquet(f"{self.current_dir(name)}/segment={segment:06d}")
