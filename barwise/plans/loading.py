@@ -18,7 +18,15 @@ from barwise.operators import merge as M
 from barwise.sources import inputs
 from barwise.sources.schemas import BAR_COLUMNS
 from barwise.sources.tables import TableStore
-from barwise.plans.sql_parts import CLEAN_SQL, ELIGIBLE_SQL, LATEST_SQL, STORED_BARS_SQL, same_measures, watched_sql
+from barwise.plans.sql_parts import (
+    CLEAN_SQL,
+    ELIGIBLE_SQL,
+    LATEST_SQL,
+    LOADED_BARS_SQL,
+    STORED_BARS_SQL,
+    same_measures,
+    watched_sql,
+)
 
 DEFAULT_AS_OF = dt.date(2024, 11, 9)
 DEFAULT_INSTANT = dt.datetime(2024, 11, 9)
@@ -139,18 +147,7 @@ WHERE date >= DATE '2024-11-09' - INTERVAL 90 DAY AND date < DATE '2024-11-09'
   AND symbol IN (SELECT symbol FROM ({watched_sql("2024-11-09 00:00:00")}))
 """
 
-DAILY_BAR_LOAD_SQL = f"""
-WITH batch AS ({LATEST_SQL})
-SELECT
-    CASE WHEN b.symbol IS NULL THEN p.date ELSE b.date END AS date,
-    CASE WHEN b.symbol IS NULL THEN p.open ELSE b.open END AS open,
-    CASE WHEN b.symbol IS NULL THEN p.high ELSE b.high END AS high,
-    CASE WHEN b.symbol IS NULL THEN p.low ELSE b.low END AS low,
-    CASE WHEN b.symbol IS NULL THEN p.close ELSE b.close END AS close,
-    CASE WHEN b.symbol IS NULL THEN p.volume ELSE b.volume END AS volume,
-    CASE WHEN b.symbol IS NULL THEN p.symbol ELSE b.symbol END AS symbol
-FROM price_bars p FULL OUTER JOIN batch b ON p.date = b.date AND p.symbol = b.symbol
-"""
+DAILY_BAR_LOAD_SQL = LOADED_BARS_SQL
 
 UPSERT_CHANGE_SPLIT_SQL = f"""
 WITH batch AS ({LATEST_SQL}),

@@ -16,6 +16,8 @@ from barwise.operators.snapshots import snapshot_merge
 from barwise.plans.loading import load_bars
 from barwise.sources import inputs
 from barwise.sources.tables import TableStore
+from barwise.plans.indicator_tables import indicator_sql
+from barwise.plans.sql_parts import LOADED_BARS_SQL, STORED_BARS_SQL, dedupe_sql
 
 # Columns each snapshot keeps from its indicator table (the SOC snapshot keeps the channel,
 # not the oscillator).
@@ -68,3 +70,29 @@ def rsi_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def soc_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 history of the SOC table (its price channel)."""
     return snapshot_twice(spark, base_dir, "soc")
+
+
+# Reference SQL (DuckDB dialect): run 1 over the stored bars, then the keys run 2 adds.
+def _snapshot_sql(indicator: str) -> str:
+    cols = ", ".join(SNAPSHOT_SOURCES[indicator][3:])
+    first = indicator_sql(cols, STORED_BARS_SQL)
+    second = indicator_sql(cols, dedupe_sql(f"({LOADED_BARS_SQL})"))
+    return f"""
+WITH run1 AS ({first}), run2 AS ({second}),
+history AS (
+    SELECT * FROM run1
+    UNION ALL
+    SELECT * FROM run2 WHERE NOT EXISTS (
+        SELECT 1 FROM run1 WHERE run1.date = run2.date AND run1.symbol = run2.symbol)
+)
+SELECT *, md5(concat_ws('|', CAST(date AS VARCHAR), symbol, CAST(date AS VARCHAR))) AS version_id,
+       date AS updated_at, date AS valid_from, CAST(NULL AS DATE) AS valid_to
+FROM history
+"""
+
+
+ADX_SNAPSHOT_SQL = _snapshot_sql("adx")
+ATR_SNAPSHOT_SQL = _snapshot_sql("atr")
+DMA_SNAPSHOT_SQL = _snapshot_sql("dma")
+RSI_SNAPSHOT_SQL = _snapshot_sql("rsi")
+SOC_SNAPSHOT_SQL = _snapshot_sql("soc")

@@ -51,10 +51,12 @@ SELECT date, symbol, open, high, low, close, volume, run_id, fetched_at FROM ({E
 QUALIFY row_number() OVER (PARTITION BY date, symbol ORDER BY fetched_at DESC, run_id DESC) = 1
 """
 
-# Stored bars with a usable key, one per key (greatest by close, open, high, low, volume).
-STORED_BARS_SQL = """
+def dedupe_sql(source: str) -> str:
+    """Bars of ``source`` with a usable key, one per key (greatest by close, open, high, low,
+    volume, NULL lowest)."""
+    return f"""
 SELECT date, symbol, open, high, low, close, volume
-FROM price_bars
+FROM {source}
 WHERE date IS NOT NULL AND symbol IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY date, symbol
@@ -63,6 +65,17 @@ QUALIFY row_number() OVER (
 """
 
 
+STORED_BARS_SQL = dedupe_sql("price_bars")
+
+
+def upsert_sql(target: str, batch: str) -> str:
+    """``batch`` (one row per key) merged into ``target`` on (date, symbol)."""
+    cols = ["date", "open", "high", "low", "close", "volume", "symbol"]
+    picks = ",\n    ".join(f"CASE WHEN b.symbol IS NULL THEN p.{c} ELSE b.{c} END AS {c}" for c in cols)
+    return f"SELECT {picks}\nFROM {target} p FULL OUTER JOIN ({batch}) b ON p.date = b.date AND p.symbol = b.symbol"
+
+
+
 def watched_sql(instant: str) -> str:
     """(desk, symbol) pairs watched at ``instant`` (a timestamp literal)."""
     return f"""
@@ -73,3 +86,7 @@ WHERE added_at <= TIMESTAMP '{instant}' AND (removed_at IS NULL OR removed_at >
 
 def same_measures(a: str, b: str) -> str:
     return " AND ".join(f"{a}.{m} IS NOT DISTINCT FROM {b}.{m}" for m in ["open", "high", "low", "close", "volume"])
+
+
+# The stored bars after the daily load.
+LOADED_BARS_SQL = upsert_sql("price_bars", LATEST_SQL)
