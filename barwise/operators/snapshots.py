@@ -23,8 +23,10 @@ def snapshot_merge(history: DataFrame | None, source: DataFrame, key: list[str],
 
     ``columns`` are the tracked source columns (the key included); ``updated_at`` names the
     source column that orders versions. The result has ``columns`` plus ``version_id``,
-    ``updated_at``, ``valid_from`` and ``valid_to`` (NULL while open).
+    ``updated_at``, ``valid_from`` and ``valid_to`` (NULL while open); a tracked column named
+    ``updated_at`` is the change time itself.
     """
+    columns = [c for c in columns if c != "updated_at"]
     src = source.select(*columns, F.col(updated_at).alias("updated_at"))
     fresh = src.select(
         *columns, _version_id(key, "updated_at").alias("version_id"), "updated_at",
