@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space of typed tickers: spaces, tabs and line breaks.
-_EDGE_SPACE = r"^\s+|\s+$"
+# Surrounding white space of typed tickers: space, tab, line feed, carriage return, form
+# feed and vertical tab.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 # A Monday used as day 0 when counting weekdays.
 _MONDAY = "1970-01-05"
@@ -24,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def normalize_symbol(c: Column | str) -> Column:
     """Ticker as stored: surrounding white space removed, upper case."""
-    return F.upper(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+    return F.upper(F.btrim(_col(c), F.lit(_WHITE_SPACE)))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -105,9 +105,24 @@ def newest_per_key(rows: DataFrame, values: list[str]) -> DataFrame:
 
 
 def latest_extract_bars(extracts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The load batch: one cleaned bar per (date, symbol) from the newest eligible fetch."""
-    cleaned = clean_extracts(eligible_extracts(extracts, runs))
-    return newest_per_key(cleaned, MEASURES)
+    """The load batch: one cleaned bar per (date, symbol) from the newest eligible fetch.
+
+    Cleaning a value does not change which fetch wins, so the newest fetch is picked on the
+    raw vendor values and only the winners are rounded: after the shuffle, in parallel, and
+    on one row per key instead of one per landed row.
+    """
+    keyed = eligible_extracts(extracts, runs).select(
+        F.to_date("Date").alias("date"), normalize_symbol("symbol").alias("symbol"),
+        *VENDOR_MEASURES, "fetched_at", "run_id",
+    )
+    newest = newest_per_key(keyed, VENDOR_MEASURES)
+    return newest.select(
+        *KEY,
+        *[cents(p.capitalize()).alias(p) for p in PRICES],
+        whole_volume("Volume").alias("volume"),
+        "run_id",
+        "fetched_at",
+    )
 
 
 def dedupe_bars(bars: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from barwise.plans.incremental import append_new_rows, ensure_indicator_tables
 from barwise.plans.loading import load_bars
 from barwise.plans.quality_jobs import check_indicator_tables
 from barwise.plans.snapshot_jobs import SNAPSHOT_SOURCES, take_snapshot
-from barwise.sources.tables import TableStore
+from barwise.sources.tables import TableStore, run_concurrently
 
 CHECKS = "check_results"
 
@@ -39,8 +39,9 @@ def run_daily(spark: SparkSession, base_dir: str, store: TableStore, as_of: dt.d
     store.overwrite(CHECKS, check_indicator_tables(spark, store))
     results = store.read(CHECKS)
     if results.where(~F.col("passed")).isEmpty():
-        for indicator in SNAPSHOT_SOURCES:
-            take_snapshot(store, indicator, store.read(indicator))
+        run_concurrently(
+            [lambda i=indicator: take_snapshot(store, i, store.read(i)) for indicator in SNAPSHOT_SOURCES]
+        )
     return results
 
 

@@ -27,6 +27,8 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -152,3 +154,17 @@ class TableStore:
     def read_segment(self, name: str, segment: int) -> DataFrame:
         """One committed segment of the current generation."""
         return self.spark.read.parquet(f"{self.current_dir(name)}/segment={segment:06d}")
+
+
+def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Run independent table writes as concurrent Spark jobs and return their results.
+
+    Spark schedules jobs submitted from several threads of one application side by side,
+    so writing N small tables costs about as long as the largest one instead of the sum.
+    The first failure is raised after all tasks finish.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    return [f.result() for f in futures]
