@@ -29,12 +29,15 @@ INDICATORS = ["ma_7_day", "rsi", "highest_high", "lowest_low", "stochastic_oscil
 PANEL_COLUMNS = ["date", "symbol", "close", *INDICATORS]
 
 
-def _by_symbol() -> Window:
-    return Window.partitionBy("symbol").orderBy("date")
+SERIES = ("symbol",)
 
 
-def _trailing(n: int) -> Window:
-    return _by_symbol().rowsBetween(-(n - 1), Window.currentRow)
+def _by_symbol(by: tuple[str, ...] = SERIES) -> Window:
+    return Window.partitionBy(*by).orderBy("date")
+
+
+def _trailing(n: int, by: tuple[str, ...] = SERIES) -> Window:
+    return _by_symbol(by).rowsBetween(-(n - 1), Window.currentRow)
 
 
 def _round2(c: Column) -> Column:
@@ -42,9 +45,9 @@ def _round2(c: Column) -> Column:
     return F.round(c, 2)
 
 
-def with_previous(bars: DataFrame) -> DataFrame:
+def with_previous(bars: DataFrame, by: tuple[str, ...] = SERIES) -> DataFrame:
     """Adds the previous bar's high, low and close (NULL on a symbol's first bar)."""
-    w = _by_symbol()
+    w = _by_symbol(by)
     return bars.select(
         "*",
         F.lag("high").over(w).alias("prev_high"),
@@ -81,9 +84,9 @@ def with_moves(df: DataFrame) -> DataFrame:
     )
 
 
-def with_frames(df: DataFrame) -> DataFrame:
+def with_frames(df: DataFrame, by: tuple[str, ...] = SERIES) -> DataFrame:
     """Adds the 7- and 14-bar trailing aggregates every indicator is built from."""
-    w7, w14 = _trailing(7), _trailing(14)
+    w7, w14 = _trailing(7, by), _trailing(14, by)
     full14 = F.count(F.lit(1)).over(w14) == 14
     return df.select(
         "*",
@@ -119,13 +122,14 @@ def with_indicators(df: DataFrame) -> DataFrame:
     return staged.select("*", dx.alias("adx"))
 
 
-def indicator_frame(bars: DataFrame) -> DataFrame:
+def indicator_frame(bars: DataFrame, by: tuple[str, ...] = SERIES) -> DataFrame:
     """Bars with every intermediate and final indicator column.
 
-    ``bars`` should hold one row per (date, symbol) (see ``dedupe_bars``). Select the columns
-    you need: Catalyst prunes the window expressions nobody reads.
+    ``bars`` should hold one row per date within each series; a series is a symbol unless
+    ``by`` names other columns (for example a symbol as of one day). Select the columns you
+    need: Catalyst prunes the window expressions nobody reads.
     """
-    return with_indicators(with_frames(with_moves(with_previous(bars))))
+    return with_indicators(with_frames(with_moves(with_previous(bars, by)), by))
 
 
 def _select(bars: DataFrame, *cols: str) -> DataFrame:

@@ -124,9 +124,81 @@ def drift(replayed: DataFrame, rebuilt: DataFrame, after) -> DataFrame:
     )
 
 
+# Earlier bars a new row needs: 13 for its 14-bar frames, one for the previous close of the
+# oldest of them, and one to spare.
+HALO = 15
+
+
+def replayed_rows(base: DataFrame, batches: DataFrame, marks: DataFrame) -> DataFrame:
+    """Every row the day-by-day job appends, with the value it had then, in one pass.
+
+    Only keys of a day's batch dated after that day's watermark are appended, each exactly
+    once. An append event (landing day, symbol) needs the symbol's bars as of that day from
+    ``HALO`` bars before its first new date; that bound is read off the stored bars (a subset
+    of the bars known that day, so the bound is never too late) with a running count over
+    the stored keys and the events merged in date order. Candidate bars are matched to events
+    on (symbol, month), never on the symbol alone, so each bar meets only the events whose
+    range covers its month; the newest landing up to the event day wins, and one window per
+    event computes the indicators.
+    """
+    stored = B.dedupe_bars(base)
+    appended = (
+        batches.join(marks.where("appends"), "landed_day")
+        .where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
+        .select("landed_day", *B.KEY)
+    )
+    events = appended.groupBy("landed_day", "symbol").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+
+    keys = stored.select("symbol", "date", F.lit(1).alias("_key"), F.lit(None).cast("date").alias("landed_day"))
+    markers = events.select("symbol", F.col("lo").alias("date"), F.lit(0).alias("_key"), "landed_day")
+    running = Window.partitionBy("symbol").orderBy("date", "_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = keys.unionByName(markers).select("*", F.sum("_key").over(running).alias("_n"))
+    indexed = merged.where("_key = 1").select("symbol", F.col("_n").alias("_i"), F.col("date").alias("lower"))
+    bounds = merged.where("_key = 0").select("symbol", "landed_day", (F.col("_n") - HALO + 1).alias("_i"))
+    lower = bounds.join(indexed, ["symbol", "_i"], "left").select("symbol", "landed_day", "lower")
+
+    first = stored.select(*B.KEY).unionByName(batches.select(*B.KEY)).groupBy("symbol").agg(F.min("date").alias("first"))
+    ranges = events.join(lower, ["symbol", "landed_day"], "left").join(first, "symbol").select(
+        "landed_day", "symbol", F.coalesce("lower", "first").alias("lo"), "hi"
+    )
+    months = ranges.select(
+        "*", F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+
+    never = F.lit("0001-01-01").cast("date")
+    candidates = stored.select(*B.KEY, *B.MEASURES, F.lit(None).cast("date").alias("_from")).unionByName(
+        batches.select(*B.KEY, *B.MEASURES, F.col("landed_day").alias("_from"))
+    ).withColumn("month", F.trunc("date", "month"))
+    matched = months.join(candidates, ["symbol", "month"]).where(
+        F.col("date").between(F.col("lo"), F.col("hi")) & (F.col("_from").isNull() | (F.col("_from") <= F.col("landed_day")))
+    )
+    newest = F.max(F.struct(F.coalesce("_from", never), *B.MEASURES)).alias("_n")
+    resolved = matched.groupBy("landed_day", *B.KEY).agg(newest).select(
+        "landed_day", *B.KEY, *[F.col(f"_n.{m}").alias(m) for m in B.MEASURES]
+    )
+    panel = I.indicator_frame(resolved, by=("landed_day", "symbol")).select("landed_day", *I.PANEL_COLUMNS)
+    return panel.join(appended, ["landed_day", *B.KEY], "left_semi").select(*I.PANEL_COLUMNS)
+
+
+def replay_in_one_pass(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
+    """The replay's appended rows from :func:`replayed_rows`, committed as one table."""
+    if not store.exists(BATCHES):
+        batches = landing_batches(inputs.quote_extracts(spark, base_dir), inputs.fetch_runs(spark, base_dir))
+        store.overwrite(BATCHES, batches, partition_by=["landed_day"])
+    batches = store.read(BATCHES)
+    base = inputs.price_bars(spark, base_dir)
+    marks = day_watermarks(batches, watermark(base))
+    store.overwrite("replay_rows", replayed_rows(base, batches, marks))
+    return store.read("replay_rows")
+
+
 def replay_drift_report(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Indicator rows the day-by-day job got wrong compared with a full rebuild."""
+    """Indicator rows the day-by-day job got wrong compared with a full rebuild.
+
+    The replayed rows come from the one-pass formulation, which appends exactly what the
+    day-by-day loop appends without a job per landing day.
+    """
     store = store or TableStore.for_run(spark, "replay_drift_report")
-    replayed = replay(spark, base_dir, store)
+    replayed = replay_in_one_pass(spark, base_dir, store)
     rebuilt = full_refresh(spark, base_dir, store)
     return drift(replayed, rebuilt, watermark(inputs.price_bars(spark, base_dir)))

@@ -131,11 +131,24 @@ def test_replay_matches_brute_force(spark, scratch_dir):
     assert sorted(again.collect(), key=str) == sorted(got.collect(), key=str)
 
 
+def test_one_pass_replay_matches_brute_force(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    got = replay.replay_in_one_pass(spark, base, TableStore(spark, scratch_dir))
+    assert_same_rows(got, brute_force_replay(base))
+
+
+def test_one_pass_replay_matches_day_loop(spark, scratch_dir):
+    base = data_dir("sf0.01")
+    loop = replay.incremental_replay(spark, base, TableStore(spark, scratch_dir + "/loop"))
+    one_pass = replay.replay_in_one_pass(spark, base, TableStore(spark, scratch_dir + "/pass"))
+    assert_same_rows(one_pass, [tuple(r) for r in loop.collect()])
+
+
 def test_drift_report_lists_rebuilt_rows_the_replay_lacks(spark, scratch_dir):
     base = data_dir("sf0.001")
     store = TableStore(spark, scratch_dir)
     report = replay.replay_drift_report(spark, base, store)
-    replayed = {(r.date, r.symbol) for r in store.read(replay.APPENDS).collect()}
+    replayed = {(r.date, r.symbol) for r in store.read("replay_rows").collect()}
     mark = inputs.price_bars(spark, base).agg(F.max("date")).first()[0]
     rebuilt = {(r.date, r.symbol) for r in store.read(incremental.PANEL).where(F.col("date") > mark).collect()}
     missing = {(r.date, r.symbol) for r in report.where("status = 'missing'").collect()}
