@@ -140,6 +140,16 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def series_bars(bars: DataFrame) -> DataFrame:
+    """``dedupe_bars`` laid out for per-symbol windows.
+
+    Stored bars hold at most a few repeats per key, so a map-side combine buys nothing;
+    hash-partitioning on ``symbol`` first lets the de-duplication and every later window on
+    ``symbol`` reuse one exchange instead of shuffling the bars twice.
+    """
+    return dedupe_bars(bars.repartition("symbol"))
+
+
 def watchlist_symbols(watchlists: DataFrame, instant: dt.datetime | str) -> DataFrame:
     """(desk, symbol) pairs watched at ``instant``; typed tickers normalized, repeats merged."""
     t = _ts(instant)

@@ -18,7 +18,7 @@ CHART_TO = dt.date(2024, 11, 12)
 
 
 def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return B.dedupe_bars(inputs.price_bars(spark, base_dir))
+    return B.series_bars(inputs.price_bars(spark, base_dir))
 
 
 def _panel(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from barwise.plans.sql_parts import STORED_BARS_SQL, round2
 
 
 def stored_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored bars, one per usable (date, symbol)."""
-    return B.dedupe_bars(inputs.price_bars(spark, base_dir))
+    """The stored bars, one per usable (date, symbol), partitioned for per-symbol windows."""
+    return B.series_bars(inputs.price_bars(spark, base_dir))
 
 
 def _written(spark: SparkSession, table: str, df: DataFrame, store: TableStore | None) -> DataFrame:

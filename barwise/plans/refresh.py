@@ -35,7 +35,7 @@ def run_daily(spark: SparkSession, base_dir: str, store: TableStore, as_of: dt.d
     ensure_indicator_tables(spark, base_dir, store)
     loaded = load_bars(spark, base_dir, store)
     refresh_forecasts(spark, base_dir, store, as_of)
-    append_new_rows(store, I.indicator_panel(B.dedupe_bars(loaded)))
+    append_new_rows(store, I.indicator_panel(B.series_bars(loaded)))
     store.overwrite(CHECKS, check_indicator_tables(spark, store))
     results = store.read(CHECKS)
     if results.where(~F.col("passed")).isEmpty():

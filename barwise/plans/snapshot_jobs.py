@@ -41,9 +41,9 @@ def take_snapshot(store: TableStore, indicator: str, panel: DataFrame) -> None:
 def snapshot_twice(spark: SparkSession, base_dir: str, indicator: str, store: TableStore | None = None) -> DataFrame:
     """Snapshot over the stored bars, load the landed extracts, snapshot again; return the history."""
     store = store or TableStore.for_run(spark, f"{indicator}_snapshot")
-    take_snapshot(store, indicator, I.indicator_panel(B.dedupe_bars(inputs.price_bars(spark, base_dir))))
+    take_snapshot(store, indicator, I.indicator_panel(B.series_bars(inputs.price_bars(spark, base_dir))))
     loaded = load_bars(spark, base_dir, store)
-    take_snapshot(store, indicator, I.indicator_panel(B.dedupe_bars(loaded)))
+    take_snapshot(store, indicator, I.indicator_panel(B.series_bars(loaded)))
     return store.read(f"{indicator}_snapshot")
 
 

@@ -120,9 +120,9 @@ class BarStreamLoad:
         recomputing the touched symbols covers both. A symbol's history is bounded by the
         calendar, so the recomputation is bounded per symbol.
         """
-        bars = B.dedupe_bars(self.store.read(STATE).select(*BAR_COLUMNS))
+        bars = B.series_bars(self.store.read(STATE).select(*BAR_COLUMNS))
         if not self.store.exists(PANEL):
-            self.store.overwrite(PANEL, I.indicator_panel(B.dedupe_bars(self.stored_bars)).select(*I.PANEL_COLUMNS))
+            self.store.overwrite(PANEL, I.indicator_panel(B.series_bars(self.stored_bars)).select(*I.PANEL_COLUMNS))
         fresh = I.indicator_panel(bars.join(touched, "symbol", "left_semi"))
         kept = self.store.read(PANEL).join(touched, "symbol", "left_anti")
         self.store.overwrite(PANEL, kept.unionByName(fresh).select(*I.PANEL_COLUMNS))
@@ -161,5 +161,5 @@ def indicator_stream_update(spark: SparkSession, base_dir: str, store: TableStor
     store = store or TableStore.for_run(spark, "indicator_stream_update")
     run_stream(spark, base_dir, store, "indicator_stream_update", True, landing, max_files_per_trigger, checkpoint)
     if not store.exists(PANEL):
-        return I.indicator_panel(B.dedupe_bars(inputs.price_bars(spark, base_dir)))
+        return I.indicator_panel(B.series_bars(inputs.price_bars(spark, base_dir)))
     return store.read(PANEL)
