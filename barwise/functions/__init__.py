@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from barwise.functions.columns import (  # noqa: F401
+from barwise.functions.columns import (
     cents,
     nan_to_null,
     next_weekday,
@@ -11,3 +11,15 @@ from barwise.functions.columns import (  # noqa: F401
     weekdays_after,
     whole_volume,
 )
+
+__all__ = [
+    "cents",
+    "nan_to_null",
+    "next_weekday",
+    "normalize_symbol",
+    "null_safe_equal",
+    "rows_equal",
+    "weekday_ordinal",
+    "weekdays_after",
+    "whole_volume",
+]

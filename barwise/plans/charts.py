@@ -74,7 +74,7 @@ def return_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.return_quantiles(V.daily_returns(_bars(spark, base_dir)))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect), used by the tests.
 _BUSIEST_SQL = f"SELECT symbol FROM ({STORED_BARS_SQL}) GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1"
 
 MEASURE_ROLLUP_SQL = f"""

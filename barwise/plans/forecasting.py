@@ -158,7 +158,7 @@ def forecast_upsert_split(spark: SparkSession, base_dir: str, as_of: dt.date | s
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect), used by the tests.
 _NEWEST_RAW_SQL = f"""
 SELECT CAST(q."Date" AS DATE) AS date, {norm_symbol('q.symbol')} AS symbol,
        q."Open" AS open, q."High" AS high, q."Low" AS low, q."Close" AS close, q."Volume" AS volume

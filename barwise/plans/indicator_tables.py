@@ -82,7 +82,7 @@ def indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.indicator_panel(stored_bars(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect) for the indicator jobs, over views named after the input
+# Equivalent SQL (DuckDB dialect), used by the tests for the indicator jobs, over views named after the input
 # tables.
 INDICATOR_FRAME_SQL = """
 WITH bars AS ({bars}),
@@ -140,7 +140,7 @@ FROM di
 
 
 def indicator_sql(columns: str, bars_sql: str = STORED_BARS_SQL) -> str:
-    """Reference SQL selecting ``columns`` from the indicator frame over ``bars_sql``."""
+    """Equivalent SQL selecting ``columns`` from the indicator frame over ``bars_sql``."""
     frame = INDICATOR_FRAME_SQL.format(
         bars=bars_sql,
         ma=round2("mean_close_7"),

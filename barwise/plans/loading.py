@@ -128,7 +128,7 @@ def bar_revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.revision_audit(load_batch(spark, base_dir), B.dedupe_bars(inputs.price_bars(spark, base_dir)))
 
 
-# Reference SQL (DuckDB dialect) for the load jobs.
+# Equivalent SQL (DuckDB dialect), used by the tests for the load jobs.
 VENDOR_NORMALIZE_SQL = """
 SELECT run_id, "Date" AS date, "Open" AS open, "High" AS high, "Low" AS low, "Close" AS close,
        "Volume" AS volume, symbol, fetched_at

@@ -55,7 +55,7 @@ def distinct_symbols_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return MON.distinct_symbols_per_day(inputs.quote_extracts(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect), used by the tests.
 LATEST_BAR_DATE_SQL = """
 SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS bar_days
 FROM price_bars WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY symbol

@@ -72,7 +72,7 @@ def soc_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_twice(spark, base_dir, "soc")
 
 
-# Reference SQL (DuckDB dialect): run 1 over the stored bars, then the keys run 2 adds.
+# Equivalent SQL (DuckDB dialect), used by the tests: run 1 over the stored bars, then the keys run 2 adds.
 def _snapshot_sql(indicator: str) -> str:
     cols = ", ".join(SNAPSHOT_SOURCES[indicator][3:])
     first = indicator_sql(cols, STORED_BARS_SQL)

@@ -1,6 +1,6 @@
-"""Fragments shared by the reference SQL (DuckDB dialect) of the jobs.
+"""Fragments shared by the equivalent SQL (DuckDB dialect) of the jobs.
 
-Each job module states its reference SQL as top-level constants next to the job, built from
+Each job module states its equivalent SQL as top-level constants next to the job, built from
 these fragments. The SQL runs over views named after the input tables.
 """
 

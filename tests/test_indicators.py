@@ -1,4 +1,4 @@
-"""Indicator formulas on hand-checkable series, edge cases, and DuckDB reference SQL."""
+"""Indicator formulas on hand-checkable series, edge cases, and equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -137,12 +137,12 @@ def test_panel_plans_one_exchange(spark):
         (plans.directional_indicators, plans.DIRECTIONAL_INDICATORS_SQL),
     ],
 )
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_equivalent_sql(spark, scale, job, sql):
     base = data_dir(scale)
     assert_same_rows(job(spark, base), duck_rows(base, sql))
 
 
-def test_written_tables_match_reference_sql(spark, scratch_dir):
+def test_written_tables_match_equivalent_sql(spark, scratch_dir):
     from barwise.sources.tables import TableStore
 
     base = data_dir("sf0.01")

@@ -1,9 +1,10 @@
-"""Cleaning, eligibility, newest-fetch selection, upserts, and the load jobs' reference SQL."""
+"""Cleaning, eligibility, newest-fetch selection, upserts, and the load jobs' equivalent SQL."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ def test_upsert_rules(spark):
     assert split == {d1: ("update", 2), d3: ("insert", 0)}
 
 
-REFERENCE = [
+EQUIVALENT_SQL = [
     (loading.vendor_normalize, loading.VENDOR_NORMALIZE_SQL),
     (loading.bar_clean, loading.BAR_CLEAN_SQL),
     (loading.latest_extract_bars, loading.LATEST_EXTRACT_BARS_SQL),
@@ -140,9 +141,12 @@ REFERENCE = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", REFERENCE, ids=[j.__name__ for j, _ in REFERENCE])
-def test_jobs_match_reference_sql_on_odd_rows(spark, job, sql):
-    base = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", EQUIVALENT_SQL, ids=[j.__name__ for j, _ in EQUIVALENT_SQL])
+def test_jobs_match_equivalent_sql(spark, job, sql, scale):
+    base = data_dir(scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {scale} tables")
     assert_same_rows(job(spark, base), duck_rows(base, sql))
 
 
