@@ -11,31 +11,76 @@ from barwise.functions.columns import rows_equal
 from barwise.operators.bars import KEY, MEASURES
 
 
-def bar_versions(cleaned_eligible: DataFrame) -> DataFrame:
+def _same(prefix_a: str, prefix_b: str):
+    return rows_equal([(f"{prefix_a}{m}", f"{prefix_b}{m}") for m in MEASURES])
+
+
+def bar_versions(cleaned_eligible: DataFrame, chunk: str = "hour") -> DataFrame:
     """Versions of every (date, symbol) across fetches.
 
     Fetches of a key are ordered by ``fetched_at`` then ``run_id``. The first opens version
     1; each later fetch whose measures differ from the previous fetch (NULL equal to NULL)
     opens the next version; identical fetches add nothing. ``valid_to`` is the next
-    version's ``valid_from``. Exact repeats within a run collapse first (partially
-    aggregated), so a window partition holds one row per fetch of that day: bounded by the
-    number of runs covering it.
+    version's ``valid_from``.
+
+    A hot symbol is fetched by every desk, so one key can collect very many fetches. The
+    ordered comparison therefore runs inside (key, ``chunk`` of ``fetched_at``) groups, and
+    one summary row per chunk (its first and last fetch and how many versions open inside
+    it) is stitched across chunks with a per-key window over the summaries, bounded by the
+    number of chunks in the fetch period. No window ever holds all fetches of a key.
     """
-    fetches = cleaned_eligible.select(*KEY, *MEASURES, "fetched_at", "run_id").distinct()
-    w = Window.partitionBy(*KEY).orderBy("fetched_at", "run_id")
-    prev = fetches.select(
+    fetches = (
+        cleaned_eligible.select(*KEY, *MEASURES, "fetched_at", "run_id")
+        .distinct()
+        .withColumn("_chunk", F.date_trunc(chunk, "fetched_at"))
+    )
+    in_chunk = Window.partitionBy(*KEY, "_chunk").orderBy("fetched_at", "run_id")
+    staged = fetches.select(
+        "*",
+        F.lag("run_id").over(in_chunk).alias("_prev_run"),
+        *[F.lag(m).over(in_chunk).alias(f"_p_{m}") for m in MEASURES],
+    )
+    inner_open = F.col("_prev_run").isNotNull() & ~_same("", "_p_")
+    staged = staged.withColumn("_inner_open", inner_open)
+
+    fetch = F.struct("fetched_at", "run_id", *MEASURES)
+    summary = staged.groupBy(*KEY, "_chunk").agg(
+        F.min(fetch).alias("_first"),
+        F.max(fetch).alias("_last"),
+        F.count_if("_inner_open").alias("_inner_opens"),
+        F.min(F.when(F.col("_inner_open"), F.col("fetched_at"))).alias("_first_inner_at"),
+    )
+    across = Window.partitionBy(*KEY).orderBy("_chunk")
+    prev_last = F.lag("_last").over(across)
+    linked = summary.select(
+        *KEY, "_chunk", "_first", "_inner_opens", "_first_inner_at",
+        *[prev_last[m].alias(f"_pl_{m}") for m in MEASURES],
+        prev_last.isNull().alias("_key_start"),
+        *[F.col("_first")[m].alias(f"_f_{m}") for m in MEASURES],
+    )
+    first_opens = F.col("_key_start") | ~_same("_f_", "_pl_")
+    opens = first_opens.cast("long") + F.col("_inner_opens")
+    chunk_open_at = F.when(first_opens, F.col("_first.fetched_at")).otherwise(F.col("_first_inner_at"))
+    chunks = linked.select(
+        *KEY, "_chunk", first_opens.alias("_first_opens"),
+        F.coalesce(F.sum(opens).over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        chunk_open_at.alias("_open_at"),
+    ).select(
         "*",
-        F.lag("run_id").over(w).alias("_prev_run"),
-        *[F.lag(m).over(w).alias(f"_prev_{m}") for m in MEASURES],
+        F.first("_open_at", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_next_open_at"),
+    ).drop("_open_at")
+
+    versions = (
+        staged.join(chunks, [*KEY, "_chunk"])
+        .where((F.col("_prev_run").isNull() & F.col("_first_opens")) | F.col("_inner_open"))
     )
-    opens = F.col("_prev_run").isNull() | ~rows_equal([(m, f"_prev_{m}") for m in MEASURES])
-    versions = prev.where(opens)
+    numbered = Window.partitionBy(*KEY, "_chunk").orderBy("fetched_at", "run_id")
     return versions.select(
         *KEY,
-        F.row_number().over(w).cast("int").alias("version_no"),
+        (F.col("_offset") + F.row_number().over(numbered)).cast("int").alias("version_no"),
         *MEASURES,
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(w).alias("valid_to"),
+        F.coalesce(F.lead("fetched_at").over(numbered), F.col("_next_open_at")).alias("valid_to"),
     )
 
 

@@ -156,3 +156,35 @@ def test_jobs_never_emit_nan(spark):
     nan_rows = df.where(F.isnan("open") | F.isnan("high") | F.isnan("low") | F.isnan("close")).count()
     assert nan_rows == 0
     assert not any(isinstance(v, float) and math.isnan(v) for r in df.collect() for v in r)
+
+
+def test_versions_stitch_across_chunks(spark):
+    from barwise.operators.history import bar_versions
+
+    day = dt.date(2024, 3, 1)
+    cols = "date date, symbol string, open double, high double, low double, close double, volume bigint, fetched_at timestamp_ntz, run_id bigint"
+    a, b = (1.0, 2.0, 0.5, 1.5, 10), (1.0, 2.0, 0.5, 1.6, 10)
+    fetches = [
+        (day, "AAA", *a, T(2024, 7, 1, 9, 10), 1),
+        (day, "AAA", *a, T(2024, 7, 1, 10, 5), 2),   # same values, next hour: no new version
+        (day, "AAA", *b, T(2024, 7, 1, 10, 40), 3),  # change inside the hour
+        (day, "AAA", *a, T(2024, 7, 1, 13, 0), 4),   # change back, first fetch of a later hour
+        (day, "AAA", *a, T(2024, 7, 1, 13, 30), 5),
+    ]
+    got = sorted(bar_versions(spark.createDataFrame(fetches, cols)).collect(), key=lambda r: r.version_no)
+    assert [(r.version_no, r.close, r.valid_from, r.valid_to) for r in got] == [
+        (1, 1.5, T(2024, 7, 1, 9, 10), T(2024, 7, 1, 10, 40)),
+        (2, 1.6, T(2024, 7, 1, 10, 40), T(2024, 7, 1, 13, 0)),
+        (3, 1.5, T(2024, 7, 1, 13, 0), None),
+    ]
+
+
+def test_chunked_versions_equal_one_chunk_per_key(spark):
+    from barwise.operators.history import bar_versions
+
+    base = data_dir("sf0.01")
+    eligible = B.clean_extracts(B.eligible_extracts(
+        loading.inputs.quote_extracts(spark, base), loading.inputs.fetch_runs(spark, base)))
+    hourly = sorted(bar_versions(eligible, "hour").collect(), key=str)
+    whole = sorted(bar_versions(eligible, "year").collect(), key=str)
+    assert hourly == whole
