@@ -95,9 +95,13 @@ class TableStore:
         return self._children(self.current_dir(name), _SEG)
 
     # -- reads -----------------------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """The current generation of a table, all of its segments."""
-        return self.spark.read.parquet(self.current_dir(name)).drop("segment")
+    def read(self, name: str, keep_segment: bool = False) -> DataFrame:
+        """The current generation of a table, all of its segments.
+
+        With ``keep_segment`` the segment number is kept as a ``segment`` column.
+        """
+        df = self.spark.read.parquet(self.current_dir(name))
+        return df if keep_segment else df.drop("segment")
 
     # -- writes ----------------------------------------------------------------------------
     def _stage(self, name: str, df: DataFrame, segment: int, partition_by: list[str] | None = None) -> str:

@@ -1,19 +1,22 @@
 """The bar load and the indicator update as Structured Streaming queries.
 
-Landed extract files are read as a file stream with the declared schema. Each micro-batch is
-merged into a bars state table by ``foreachBatch``:
+Landed extract files are read as a file stream with the declared schema, and each
+micro-batch is handled by ``foreachBatch``:
 
 - rows of runs that did not succeed, or outside their run's window, are skipped;
-- per (date, symbol) the batch keeps its newest fetch (latest ``fetched_at``, then larger
-  ``run_id``), and the state records which fetch last set each key;
-- a batch row replaces a stored key only when its fetch is newer than the one recorded, so
-  arrival order and micro-batch boundaries do not change the final table, and a row that
-  arrives after a newer fetch of its key changes nothing.
-
-Progress lives in the stream's checkpoint under ``spark.checkpoint.dir``; each committed
-batch id is also recorded in the store. After a stop, Spark re-runs the last uncommitted
-batch with the same id and rows: applying it again changes nothing because of the version
-rule, so the restart neither loses nor doubles a row.
+- the batch's newest fetch per (date, symbol) is appended to a log, one segment per batch id.
+
+The bars table is merge-on-read: the stored bars upserted with the newest logged fetch of
+each key (latest ``fetched_at``, then larger ``run_id``). Arrival order and micro-batch
+boundaries therefore cannot change the result, a row arriving after a newer fetch of its key
+changes nothing, and a micro-batch costs a write of its own rows rather than a rewrite of the
+table. The indicator update logs, per batch, the panel rows of the symbols the batch touched
+(recomputed over their whole history); a reader takes each symbol's latest logged rows.
+
+Progress lives in the stream's checkpoint under ``spark.checkpoint.dir``. After a stop Spark
+re-runs the last uncommitted batch with the same id and rows; its log segments are numbered
+by that id, and appending a committed segment again is a no-op, so a restart neither loses
+nor doubles a row.
 """
 
 from __future__ import annotations
@@ -25,15 +28,15 @@ from pyspark.sql import functions as F
 
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
+from barwise.operators import merge as M
 from barwise.session import checkpoint_dir
 from barwise.sources import inputs
 from barwise.sources.schemas import BAR_COLUMNS, QUOTE_EXTRACTS
 from barwise.sources.tables import TableStore
 
-STATE = "stream_bars"
-LEDGER = "stream_batches"
-PANEL = "stream_indicator_panel"
-VERSION = ["applied_fetched_at", "applied_run_id"]
+BAR_LOG = "stream_bar_log"
+PANEL_LOG = "stream_panel_log"
+BASE_PANEL = "stream_base_panel"
 
 
 def landed_extracts(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,42 +58,31 @@ def stream_checkpoint(spark: SparkSession, store: TableStore, name: str) -> str:
     return f"{checkpoint_dir(spark)}/barwise-streams/{tag}/{name}"
 
 
-def initial_state(stored_bars: DataFrame) -> DataFrame:
-    """The stored bars with no fetch recorded yet."""
-    return stored_bars.select(
-        *BAR_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(VERSION[0]), F.lit(None).cast("long").alias(VERSION[1])
-    )
-
-
 def batch_bars(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """One cleaned bar per key from the newest eligible fetch of a micro-batch."""
     return B.latest_extract_bars(rows, runs)
 
 
-def merge_newer(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply batch bars whose fetch is newer than the one that last set the key.
+def current_bars(stored_bars: DataFrame, log: DataFrame | None) -> DataFrame:
+    """The bars table: ``stored_bars`` upserted with the newest logged fetch per key."""
+    if log is None:
+        return stored_bars.select(*BAR_COLUMNS)
+    newest = B.newest_per_key(log, B.MEASURES).select(*B.KEY, *B.MEASURES)
+    return M.upsert(stored_bars.select(*BAR_COLUMNS), newest).select(*BAR_COLUMNS)
 
-    Every stored row of such a key (repeats included) takes the batch measures; new keys are
-    added; everything else, NULL keys included, is kept.
-    """
-    b = batch.select(
-        *[F.col(c).alias(f"_b_{c}") for c in [*B.KEY, *B.MEASURES, "fetched_at", "run_id"]], F.lit(True).alias("_hit")
-    )
-    joined = state.join(b, [F.col(k) == F.col(f"_b_{k}") for k in B.KEY], "full")
-    stored = F.struct(F.col(VERSION[0]), F.col(VERSION[1]))
-    incoming = F.struct(F.col("_b_fetched_at"), F.col("_b_run_id"))
-    newer = F.col("_hit") & (F.col(VERSION[0]).isNull() | (incoming > stored))
-    take = F.coalesce(newer, F.lit(False))
-    out = [F.when(take, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in BAR_COLUMNS]
-    out += [
-        F.when(take, F.col("_b_fetched_at")).otherwise(F.col(VERSION[0])).alias(VERSION[0]),
-        F.when(take, F.col("_b_run_id")).otherwise(F.col(VERSION[1])).alias(VERSION[1]),
-    ]
-    return joined.select(*out)
+
+def current_panel(base_panel: DataFrame, panel_log: DataFrame | None) -> DataFrame:
+    """Each symbol's rows from its latest logged recomputation, else from the base panel."""
+    if panel_log is None:
+        return base_panel.select(*I.PANEL_COLUMNS)
+    latest = panel_log.groupBy("symbol").agg(F.max("segment").alias("segment"))
+    fresh = panel_log.join(latest, ["symbol", "segment"], "left_semi").select(*I.PANEL_COLUMNS)
+    kept = base_panel.join(latest.select("symbol"), "symbol", "left_anti").select(*I.PANEL_COLUMNS)
+    return kept.unionByName(fresh)
 
 
 class BarStreamLoad:
-    """``foreachBatch`` handler keeping the bars state (and optionally the panel) current."""
+    """``foreachBatch`` handler appending each micro-batch to the logs."""
 
     def __init__(self, store: TableStore, runs: DataFrame, stored_bars: DataFrame, panel: bool = False):
         self.store = store
@@ -98,41 +90,27 @@ class BarStreamLoad:
         self.stored_bars = stored_bars
         self.panel = panel
 
-    def state(self) -> DataFrame:
-        if self.store.exists(STATE):
-            return self.store.read(STATE)
-        return initial_state(self.stored_bars)
+    def _log(self, name: str) -> DataFrame | None:
+        return self.store.read(name) if self.store.exists(name) else None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id in self.store.segments(LEDGER):
-            return
-        batch = batch_bars(rows, self.runs)
-        self.store.overwrite(STATE, merge_newer(self.state(), batch))
-        if self.panel:
-            self._update_panel(batch.select("symbol").distinct())
-        ledger = rows.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
-        self.store.append(LEDGER, ledger, segment=batch_id)
-
-    def _update_panel(self, touched: DataFrame) -> None:
-        """Recompute the panel rows of the symbols a batch touched over their whole history.
-
-        A restated or late bar changes its own row and every later row whose frame holds it;
-        recomputing the touched symbols covers both. A symbol's history is bounded by the
-        calendar, so the recomputation is bounded per symbol.
-        """
-        bars = B.series_bars(self.store.read(STATE).select(*BAR_COLUMNS))
-        if not self.store.exists(PANEL):
-            self.store.overwrite(PANEL, I.indicator_panel(B.series_bars(self.stored_bars)).select(*I.PANEL_COLUMNS))
-        fresh = I.indicator_panel(bars.join(touched, "symbol", "left_semi"))
-        kept = self.store.read(PANEL).join(touched, "symbol", "left_anti")
-        self.store.overwrite(PANEL, kept.unionByName(fresh).select(*I.PANEL_COLUMNS))
+        if batch_id not in self.store.segments(BAR_LOG):
+            self.store.append(BAR_LOG, batch_bars(rows, self.runs), segment=batch_id)
+        if self.panel and batch_id not in self.store.segments(PANEL_LOG):
+            touched = self.store.read_segment(BAR_LOG, batch_id).select("symbol").distinct()
+            log = self.store.read(BAR_LOG).join(touched, "symbol", "left_semi")
+            bars = current_bars(self.stored_bars.join(touched, "symbol", "left_semi"), log)
+            self.store.append(PANEL_LOG, I.indicator_panel(B.series_bars(bars)).select(*I.PANEL_COLUMNS), segment=batch_id)
 
 
 def run_stream(spark: SparkSession, base_dir: str, store: TableStore, name: str, panel: bool,
                landing: str | None = None, max_files_per_trigger: int | None = None,
                checkpoint: str | None = None) -> None:
     """Process every landed file available now, then stop."""
-    handler = BarStreamLoad(store, inputs.fetch_runs(spark, base_dir), inputs.price_bars(spark, base_dir), panel)
+    stored = inputs.price_bars(spark, base_dir)
+    if panel and not store.exists(BASE_PANEL):
+        store.overwrite(BASE_PANEL, I.indicator_panel(B.series_bars(stored)).select(*I.PANEL_COLUMNS))
+    handler = BarStreamLoad(store, inputs.fetch_runs(spark, base_dir), stored, panel)
     stream = landed_extracts(spark, landing or default_landing(base_dir), max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -149,9 +127,8 @@ def bar_stream_load(spark: SparkSession, base_dir: str, store: TableStore | None
     """Stream the landed extracts into the bars table; return the table after the stream."""
     store = store or TableStore.for_run(spark, "bar_stream_load")
     run_stream(spark, base_dir, store, "bar_stream_load", False, landing, max_files_per_trigger, checkpoint)
-    if not store.exists(STATE):
-        return inputs.price_bars(spark, base_dir)
-    return store.read(STATE).select(*BAR_COLUMNS)
+    log = store.read(BAR_LOG) if store.exists(BAR_LOG) else None
+    return current_bars(inputs.price_bars(spark, base_dir), log)
 
 
 def indicator_stream_update(spark: SparkSession, base_dir: str, store: TableStore | None = None,
@@ -160,6 +137,5 @@ def indicator_stream_update(spark: SparkSession, base_dir: str, store: TableStor
     """Stream the landed extracts and keep the indicator panel current; return the panel."""
     store = store or TableStore.for_run(spark, "indicator_stream_update")
     run_stream(spark, base_dir, store, "indicator_stream_update", True, landing, max_files_per_trigger, checkpoint)
-    if not store.exists(PANEL):
-        return I.indicator_panel(B.series_bars(inputs.price_bars(spark, base_dir)))
-    return store.read(PANEL)
+    log = store.read(PANEL_LOG, keep_segment=True) if store.exists(PANEL_LOG) else None
+    return current_panel(store.read(BASE_PANEL), log)

@@ -35,7 +35,7 @@ def test_stream_equals_batch_load_in_any_order(spark, scratch_dir):
     got = bar_stream.bar_stream_load(spark, base, store, landing=landing + "/*.parquet", max_files_per_trigger=1)
     want = loading.daily_bar_load(spark, base, TableStore(spark, os.path.join(scratch_dir, "batch")))
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
-    assert len(store.segments(bar_stream.LEDGER)) >= 4
+    assert len(store.segments(bar_stream.BAR_LOG)) >= 4
 
 
 def test_stream_resumes_after_stop(spark, scratch_dir):
@@ -57,13 +57,14 @@ def test_stream_resumes_after_stop(spark, scratch_dir):
 def test_reapplied_and_stale_batches_change_nothing(spark):
     base = data_dir("sf0.001")
     runs = inputs.fetch_runs(spark, base)
-    extracts = inputs.quote_extracts(spark, base)
-    state = bar_stream.initial_state(inputs.price_bars(spark, base))
-    batch = bar_stream.batch_bars(extracts, runs)
-    once = bar_stream.merge_newer(state, batch)
-    assert sorted(bar_stream.merge_newer(once, batch).collect(), key=str) == sorted(once.collect(), key=str)
+    stored = inputs.price_bars(spark, base)
+    batch = bar_stream.batch_bars(inputs.quote_extracts(spark, base), runs)
+    once = sorted(bar_stream.current_bars(stored, batch).collect(), key=str)
+    twice = bar_stream.current_bars(stored, batch.unionByName(batch))
+    assert sorted(twice.collect(), key=str) == once
     older = batch.withColumn("fetched_at", F.col("fetched_at") - F.expr("INTERVAL 1 DAY")).withColumn("close", F.lit(-1.0))
-    assert sorted(bar_stream.merge_newer(once, older).collect(), key=str) == sorted(once.collect(), key=str)
+    late = bar_stream.current_bars(stored, batch.unionByName(older))
+    assert sorted(late.collect(), key=str) == once
 
 
 def test_incremental_build_equals_full_build(spark):
