@@ -8,14 +8,12 @@ The replay keeps its state in the store:
 
 - ``replay_batches``: every landing day's load batch (newest fetch per key within the
   day), computed in one pass and partitioned by landing day;
-- ``replay_appends``: the rows each day appended, one segment per day.
+- ``replay_appends``: the appended rows, one segment per group of landing days.
 
 The bars as of day ``i`` are the stored bars overridden, key by key, by the newest batch
 landed up to day ``i``. Only keys of day ``i``'s batch dated after the watermark can be
 appended that day, so each watermark is a running maximum of the per-day batch maxima,
-known before the loop starts, and each day reads only the affected symbols. Each day is one
-Spark job whose result is committed as that day's segment; a restarted replay skips the days
-already committed.
+known before the loop starts. A restarted replay skips the groups already committed.
 """
 
 from __future__ import annotations
@@ -59,37 +57,38 @@ def day_watermarks(batches: DataFrame, initial: F.Column) -> DataFrame:
     )
 
 
-def bars_as_of_day(base: DataFrame, batches: DataFrame, day) -> DataFrame:
-    """Stored bars overridden by the newest batch row per key landed up to ``day``."""
-    landed = batches.where(F.col("landed_day") <= F.lit(day))
-    newest = F.max(F.struct("landed_day", *B.MEASURES)).alias("_n")
-    latest = landed.groupBy(*B.KEY).agg(newest).select(*B.KEY, *[F.col(f"_n.{m}").alias(m) for m in B.MEASURES])
-    return B.dedupe_bars(base).join(latest, B.KEY, "left_anti").unionByName(latest)
+def replay(spark: SparkSession, base_dir: str, store: TableStore, days_per_job: int = 30) -> DataFrame:
+    """Replay every landing day in order, resuming after the last committed group of days.
 
-
-def replay(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
-    """Replay every landing day in order (resuming after the last committed day)."""
+    The bars as of each day are kept as the stored bars plus the landed batches up to that
+    day (``replay_batches``); the appended rows of each group of ``days_per_job`` landing days
+    are computed by one Spark job with :func:`replayed_rows` and committed as one segment of
+    ``replay_appends``, numbered by the group's first day. With ``days_per_job=1`` every
+    landing day is its own job and segment. Days whose batch has no key past the watermark
+    append nothing and are skipped.
+    """
     if not store.exists(BATCHES):
         batches = landing_batches(inputs.quote_extracts(spark, base_dir), inputs.fetch_runs(spark, base_dir))
         store.overwrite(BATCHES, batches, partition_by=["landed_day"])
     batches = store.read(BATCHES).persist()
     base = inputs.price_bars(spark, base_dir).persist()
-    initial = watermark(base)
-    # One row per landing day: the schedule the replay walks through. Days whose batch has
-    # no key past the watermark append nothing and need no job.
-    schedule = day_watermarks(batches, initial).orderBy("landed_day").collect()
+    marks = day_watermarks(batches, watermark(base))
+    # One row per landing day: the schedule the replay walks through.
+    schedule = marks.orderBy("landed_day").collect()
+    active = [i for i, day in enumerate(schedule) if day.appends]
     done = set(store.segments(APPENDS))
-    for index, day in enumerate(schedule):
-        if index in done or not day.appends:
+    for start in range(0, len(active), days_per_job):
+        group = active[start : start + days_per_job]
+        if group[0] in done:
             continue
-        new_keys = batches.where(F.col("landed_day") == F.lit(day.landed_day))
-        if day.mark is not None:
-            new_keys = new_keys.where(F.col("date") > F.lit(day.mark))
-        new_keys = new_keys.select(*B.KEY)
-        affected = new_keys.select("symbol").distinct()
-        bars = bars_as_of_day(base.join(affected, "symbol", "left_semi"), batches.join(affected, "symbol", "left_semi"), day.landed_day)
-        rows = I.indicator_panel(bars).join(new_keys, B.KEY, "left_semi")
-        store.append(APPENDS, rows.select(*I.PANEL_COLUMNS), segment=index)
+        days = [schedule[i].landed_day for i in group]
+        affected = batches.where(F.col("landed_day").isin(days)).select("symbol").distinct()
+        rows = replayed_rows(
+            base.join(affected, "symbol", "left_semi"),
+            batches.join(affected, "symbol", "left_semi"),
+            marks.where(F.col("landed_day").isin(days)),
+        )
+        store.append(APPENDS, rows, segment=group[0])
     if not store.exists(APPENDS):
         store.append(APPENDS, I.indicator_panel(base.limit(0)).select(*I.PANEL_COLUMNS), segment=0)
     batches.unpersist()
@@ -97,9 +96,10 @@ def replay(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
     return store.read(APPENDS)
 
 
-def incremental_replay(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+def incremental_replay(spark: SparkSession, base_dir: str, store: TableStore | None = None,
+                       days_per_job: int = 30) -> DataFrame:
     """All indicator rows the day-by-day job appended, with the values they had then."""
-    return replay(spark, base_dir, store or TableStore.for_run(spark, "incremental_replay"))
+    return replay(spark, base_dir, store or TableStore.for_run(spark, "incremental_replay"), days_per_job)
 
 
 def drift(replayed: DataFrame, rebuilt: DataFrame, after) -> DataFrame:

@@ -125,11 +125,25 @@ def brute_force_replay(base_dir: str) -> list[tuple]:
 
 def test_replay_matches_brute_force(spark, scratch_dir):
     base = data_dir("sf0.001")
+    want = brute_force_replay(base)
+    for days in (1, 7):
+        store = TableStore(spark, f"{scratch_dir}/{days}")
+        got = replay.incremental_replay(spark, base, store, days_per_job=days)
+        assert_same_rows(got, want)
+        again = replay.incremental_replay(spark, base, store, days_per_job=days)
+        assert sorted(again.collect(), key=str) == sorted(got.collect(), key=str)
+
+
+def test_replay_resumes_after_committed_days(spark, scratch_dir):
+    base = data_dir("sf0.01")
     store = TableStore(spark, scratch_dir)
-    got = replay.incremental_replay(spark, base, store)
-    assert_same_rows(got, brute_force_replay(base))
-    again = replay.incremental_replay(spark, base, store)
-    assert sorted(again.collect(), key=str) == sorted(got.collect(), key=str)
+    full = sorted(replay.incremental_replay(spark, base, store, days_per_job=3).collect(), key=str)
+    first_segment = store.segments(replay.APPENDS)[0]
+    resumed = TableStore(spark, scratch_dir + "-resumed")
+    resumed.overwrite(replay.BATCHES, store.read(replay.BATCHES), partition_by=["landed_day"])
+    resumed.append(replay.APPENDS, store.read_segment(replay.APPENDS, first_segment), segment=first_segment)
+    again = replay.incremental_replay(spark, base, resumed, days_per_job=3)
+    assert sorted(again.collect(), key=str) == full
 
 
 def test_one_pass_replay_matches_brute_force(spark, scratch_dir):
@@ -140,7 +154,7 @@ def test_one_pass_replay_matches_brute_force(spark, scratch_dir):
 
 def test_one_pass_replay_matches_day_loop(spark, scratch_dir):
     base = data_dir("sf0.01")
-    loop = replay.incremental_replay(spark, base, TableStore(spark, scratch_dir + "/loop"))
+    loop = replay.incremental_replay(spark, base, TableStore(spark, scratch_dir + "/loop"), days_per_job=1)
     one_pass = replay.replay_in_one_pass(spark, base, TableStore(spark, scratch_dir + "/pass"))
     assert_same_rows(one_pass, [tuple(r) for r in loop.collect()])
 
