@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 DEFAULT_MEASURES = ["adx", "rsi", "stochastic_oscillator", "atr", "ma_7_day"]
 
 
+def newest_first(df: DataFrame) -> DataFrame:
+    """Presentation order of the indicator tables: newest date first, then symbol.
+
+    A global sort is a range shuffle of the whole result, so it is applied only where rows
+    are shown or exported in order, never before a table is stored.
+    """
+    return df.orderBy(F.desc("date"), F.asc("symbol"))
+
+
 def busiest_symbol(bars: DataFrame) -> DataFrame:
     """One row: the symbol with the most bars, ties to the smaller symbol."""
     return (
