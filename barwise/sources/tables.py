@@ -118,13 +118,14 @@ class TableStore:
             return False
         return bool(self._fs.rename(self._path_cls(src), dst_path))
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None, segment: int = 0) -> str:
         """Publish ``df`` as the table's new generation and return its folder.
 
         ``partition_by`` lays the generation out in Hive-style folders so readers filtering
-        on those columns prune whole folders.
+        on those columns prune whole folders; ``segment`` numbers the generation's first
+        segment.
         """
-        staging = self._stage(name, df, 0, partition_by)
+        staging = self._stage(name, df, segment, partition_by)
         while True:
             gens = self.generations(name)
             target = f"{self.table_dir(name)}/g={(gens[-1] + 1 if gens else 0):06d}"

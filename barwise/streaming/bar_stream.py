@@ -17,6 +17,11 @@ Progress lives in the stream's checkpoint under ``spark.checkpoint.dir``. After
 re-runs the last uncommitted batch with the same id and rows; its log segments are numbered
 by that id, and appending a committed segment again is a no-op, so a restart neither loses
 nor doubles a row.
+
+Every ``compact_every`` batches the logs are folded into new base generations (the bars, and
+the panel) and restart as new generations holding only an empty segment numbered by the last
+folded batch. Each step of the fold leaves a readable, correct state, because applying the
+folded rows again to the new base changes nothing.
 """
 
 from __future__ import annotations
@@ -36,7 +41,9 @@ from barwise.sources.tables import TableStore
 
 BAR_LOG = "stream_bar_log"
 PANEL_LOG = "stream_panel_log"
+BASE_BARS = "stream_base_bars"
 BASE_PANEL = "stream_base_panel"
+COMPACT_EVERY = 64
 
 
 def landed_extracts(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,12 +70,42 @@ def batch_bars(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return B.latest_extract_bars(rows, runs)
 
 
-def current_bars(stored_bars: DataFrame, log: DataFrame | None) -> DataFrame:
-    """The bars table: ``stored_bars`` upserted with the newest logged fetch per key."""
+VERSION = ["applied_fetched_at", "applied_run_id"]
+
+
+def versioned(bars: DataFrame) -> DataFrame:
+    """Bars with the fetch that last set each row (NULL when none has yet)."""
+    if set(VERSION) <= set(bars.columns):
+        return bars.select(*BAR_COLUMNS, *VERSION)
+    return bars.select(
+        *BAR_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(VERSION[0]), F.lit(None).cast("long").alias(VERSION[1])
+    )
+
+
+def current_bars(base: DataFrame, log: DataFrame | None) -> DataFrame:
+    """``base`` with the newest logged fetch of each key applied where it is newer.
+
+    A logged row replaces every base row of its key (repeats included) when no fetch has
+    set the key yet or its fetch is newer than the one that did; new keys are added;
+    everything else, NULL keys included, is kept. The result carries the applied fetch, so
+    folding it into a new base keeps late, older fetches from overwriting newer ones.
+    """
+    base = versioned(base)
     if log is None:
-        return stored_bars.select(*BAR_COLUMNS)
-    newest = B.newest_per_key(log, B.MEASURES).select(*B.KEY, *B.MEASURES)
-    return M.upsert(stored_bars.select(*BAR_COLUMNS), newest).select(*BAR_COLUMNS)
+        return base
+    newest = B.newest_per_key(log, B.MEASURES)
+    b = newest.select(
+        *[F.col(c).alias(f"_b_{c}") for c in [*B.KEY, *B.MEASURES, "fetched_at", "run_id"]], F.lit(True).alias("_hit")
+    )
+    joined = base.join(b, [F.col(k) == F.col(f"_b_{k}") for k in B.KEY], "full")
+    stored = F.struct(F.col(VERSION[0]), F.col(VERSION[1]))
+    incoming = F.struct(F.col("_b_fetched_at"), F.col("_b_run_id"))
+    take = F.coalesce(F.col("_hit") & (F.col(VERSION[0]).isNull() | (incoming > stored)), F.lit(False))
+    return joined.select(
+        *[F.when(take, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in BAR_COLUMNS],
+        F.when(take, F.col("_b_fetched_at")).otherwise(F.col(VERSION[0])).alias(VERSION[0]),
+        F.when(take, F.col("_b_run_id")).otherwise(F.col(VERSION[1])).alias(VERSION[1]),
+    )
 
 
 def current_panel(base_panel: DataFrame, panel_log: DataFrame | None) -> DataFrame:
@@ -82,35 +119,55 @@ def current_panel(base_panel: DataFrame, panel_log: DataFrame | None) -> DataFra
 
 
 class BarStreamLoad:
-    """``foreachBatch`` handler appending each micro-batch to the logs."""
+    """``foreachBatch`` handler appending each micro-batch to the logs and folding them."""
 
-    def __init__(self, store: TableStore, runs: DataFrame, stored_bars: DataFrame, panel: bool = False):
+    def __init__(self, store: TableStore, runs: DataFrame, stored_bars: DataFrame, panel: bool = False,
+                 compact_every: int | None = COMPACT_EVERY):
         self.store = store
         self.runs = runs
         self.stored_bars = stored_bars
         self.panel = panel
+        self.compact_every = compact_every
 
-    def _log(self, name: str) -> DataFrame | None:
-        return self.store.read(name) if self.store.exists(name) else None
+    def base_bars(self) -> DataFrame:
+        if self.store.exists(BASE_BARS):
+            return self.store.read(BASE_BARS)
+        return versioned(self.stored_bars)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id not in self.store.segments(BAR_LOG):
-            self.store.append(BAR_LOG, batch_bars(rows, self.runs), segment=batch_id)
-        if self.panel and batch_id not in self.store.segments(PANEL_LOG):
+        if batch_id in self.store.segments(BAR_LOG):
+            logged = False
+        else:
+            logged = self.store.append(BAR_LOG, batch_bars(rows, self.runs), segment=batch_id) is not None
+        if self.panel and (logged or batch_id not in self.store.segments(PANEL_LOG)) and batch_id in self.store.segments(BAR_LOG):
             touched = self.store.read_segment(BAR_LOG, batch_id).select("symbol").distinct()
             log = self.store.read(BAR_LOG).join(touched, "symbol", "left_semi")
-            bars = current_bars(self.stored_bars.join(touched, "symbol", "left_semi"), log)
-            self.store.append(PANEL_LOG, I.indicator_panel(B.series_bars(bars)).select(*I.PANEL_COLUMNS), segment=batch_id)
+            bars = current_bars(self.base_bars().join(touched, "symbol", "left_semi"), log).select(*BAR_COLUMNS)
+            panel = I.indicator_panel(B.series_bars(bars)).select(*I.PANEL_COLUMNS)
+            self.store.append(PANEL_LOG, panel, segment=batch_id)
+        if self.compact_every and len(self.store.segments(BAR_LOG)) > self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the logs into new base generations and restart them empty."""
+        through = max(self.store.segments(BAR_LOG))
+        bar_log = self.store.read(BAR_LOG)
+        self.store.overwrite(BASE_BARS, current_bars(self.base_bars(), bar_log))
+        if self.panel and self.store.exists(PANEL_LOG):
+            panel_log = self.store.read(PANEL_LOG, keep_segment=True)
+            self.store.overwrite(BASE_PANEL, current_panel(self.store.read(BASE_PANEL), panel_log))
+            self.store.overwrite(PANEL_LOG, panel_log.drop("segment").limit(0), segment=through)
+        self.store.overwrite(BAR_LOG, bar_log.limit(0), segment=through)
 
 
 def run_stream(spark: SparkSession, base_dir: str, store: TableStore, name: str, panel: bool,
                landing: str | None = None, max_files_per_trigger: int | None = None,
-               checkpoint: str | None = None) -> None:
-    """Process every landed file available now, then stop."""
+               checkpoint: str | None = None, compact_every: int | None = COMPACT_EVERY) -> BarStreamLoad:
+    """Process every landed file available now, then stop; returns the batch handler."""
     stored = inputs.price_bars(spark, base_dir)
     if panel and not store.exists(BASE_PANEL):
         store.overwrite(BASE_PANEL, I.indicator_panel(B.series_bars(stored)).select(*I.PANEL_COLUMNS))
-    handler = BarStreamLoad(store, inputs.fetch_runs(spark, base_dir), stored, panel)
+    handler = BarStreamLoad(store, inputs.fetch_runs(spark, base_dir), stored, panel, compact_every)
     stream = landed_extracts(spark, landing or default_landing(base_dir), max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -119,23 +176,26 @@ def run_stream(spark: SparkSession, base_dir: str, store: TableStore, name: str,
         .start()
     )
     query.awaitTermination()
+    return handler
 
 
 def bar_stream_load(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                     landing: str | None = None, max_files_per_trigger: int | None = None,
-                    checkpoint: str | None = None) -> DataFrame:
+                    checkpoint: str | None = None, compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Stream the landed extracts into the bars table; return the table after the stream."""
     store = store or TableStore.for_run(spark, "bar_stream_load")
-    run_stream(spark, base_dir, store, "bar_stream_load", False, landing, max_files_per_trigger, checkpoint)
+    handler = run_stream(spark, base_dir, store, "bar_stream_load", False, landing, max_files_per_trigger,
+                         checkpoint, compact_every)
     log = store.read(BAR_LOG) if store.exists(BAR_LOG) else None
-    return current_bars(inputs.price_bars(spark, base_dir), log)
+    return current_bars(handler.base_bars(), log).select(*BAR_COLUMNS)
 
 
 def indicator_stream_update(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                             landing: str | None = None, max_files_per_trigger: int | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
+                            checkpoint: str | None = None, compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Stream the landed extracts and keep the indicator panel current; return the panel."""
     store = store or TableStore.for_run(spark, "indicator_stream_update")
-    run_stream(spark, base_dir, store, "indicator_stream_update", True, landing, max_files_per_trigger, checkpoint)
+    run_stream(spark, base_dir, store, "indicator_stream_update", True, landing, max_files_per_trigger,
+               checkpoint, compact_every)
     log = store.read(PANEL_LOG, keep_segment=True) if store.exists(PANEL_LOG) else None
     return current_panel(store.read(BASE_PANEL), log)

@@ -54,17 +54,40 @@ def test_stream_resumes_after_stop(spark, scratch_dir):
     assert sorted(again.collect(), key=str) == sorted(panel.collect(), key=str)
 
 
+def test_compaction_keeps_the_result(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    landing = os.path.join(scratch_dir, "landing")
+    land_in_pieces(spark, base, landing, 5, seed=2)
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    panel = bar_stream.indicator_stream_update(
+        spark, base, store, landing=landing + "/*.parquet", max_files_per_trigger=1, compact_every=2
+    )
+    assert store.exists(bar_stream.BASE_BARS)
+    assert len(store.segments(bar_stream.BAR_LOG)) <= 3
+    want = incremental.indicator_full_refresh(spark, base, TableStore(spark, os.path.join(scratch_dir, "batch")))
+    assert_same_rows(panel, [tuple(r) for r in want.collect()])
+    bars = bar_stream.bar_stream_load(
+        spark, base, TableStore(spark, os.path.join(scratch_dir, "bars")), landing=landing + "/*.parquet",
+        max_files_per_trigger=1, compact_every=2,
+    )
+    loaded = loading.daily_bar_load(spark, base, TableStore(spark, os.path.join(scratch_dir, "load")))
+    assert sorted(bars.collect(), key=str) == sorted(loaded.collect(), key=str)
+
+
 def test_reapplied_and_stale_batches_change_nothing(spark):
     base = data_dir("sf0.001")
     runs = inputs.fetch_runs(spark, base)
     stored = inputs.price_bars(spark, base)
     batch = bar_stream.batch_bars(inputs.quote_extracts(spark, base), runs)
-    once = sorted(bar_stream.current_bars(stored, batch).collect(), key=str)
+    once = bar_stream.current_bars(stored, batch)
+    rows = sorted(once.collect(), key=str)
     twice = bar_stream.current_bars(stored, batch.unionByName(batch))
-    assert sorted(twice.collect(), key=str) == once
+    assert sorted(twice.collect(), key=str) == rows
     older = batch.withColumn("fetched_at", F.col("fetched_at") - F.expr("INTERVAL 1 DAY")).withColumn("close", F.lit(-1.0))
     late = bar_stream.current_bars(stored, batch.unionByName(older))
-    assert sorted(late.collect(), key=str) == once
+    assert sorted(late.collect(), key=str) == rows
+    folded_then_late = bar_stream.current_bars(once, older)
+    assert sorted(folded_then_late.collect(), key=str) == rows
 
 
 def test_incremental_build_equals_full_build(spark):
