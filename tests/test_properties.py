@@ -49,3 +49,32 @@ def test_command_line_finds_jobs():
 
     assert find_job("indicator_panel") is indicator_tables.indicator_panel
     assert find_job("no_such_job") is None
+
+
+PLAN_CHECKED = [
+    indicator_tables.indicator_panel,
+    indicator_tables.gain_loss,
+    indicator_tables.directional_indicators,
+]
+
+
+def _lazy_jobs():
+    from barwise.plans import charts, incremental, loading, monitoring_jobs, quality_jobs
+
+    return PLAN_CHECKED + [
+        loading.latest_extract_bars, loading.extract_window, loading.upsert_change_split, loading.bars_as_of,
+        loading.bar_revision_audit, loading.bar_clean,
+        quality_jobs.stored_key_checks, quality_jobs.ohlc_consistency_check, quality_jobs.extract_duplicate_report,
+        monitoring_jobs.bar_gap_report, monitoring_jobs.stale_symbols, monitoring_jobs.run_retry_chains,
+        monitoring_jobs.ticker_spelling_report, monitoring_jobs.distinct_symbols_approx,
+        charts.measures_long, charts.chart_strength_momentum, charts.rsi_zone_days, charts.return_quantiles_approx,
+        incremental.watermark_filter, incremental.late_bar_report,
+    ]
+
+
+def test_plans_stay_in_the_jvm_and_never_pair_all_rows(spark):
+    base = data_dir("sf0.001")
+    for job in _lazy_jobs():
+        plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
+        for node in ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+            assert node not in plan, (job.__name__, node)
