@@ -139,8 +139,9 @@ FROM di
 """
 
 
-def indicator_sql(columns: str, bars_sql: str = STORED_BARS_SQL) -> str:
-    """Equivalent SQL selecting ``columns`` from the indicator frame over ``bars_sql``."""
+def indicator_frame_sql(bars_sql: str, series: str = "symbol") -> str:
+    """Equivalent SQL of the whole indicator frame over ``bars_sql``; ``series`` lists the
+    columns a series is partitioned by."""
     frame = INDICATOR_FRAME_SQL.format(
         bars=bars_sql,
         ma=round2("mean_close_7"),
@@ -148,6 +149,12 @@ def indicator_sql(columns: str, bars_sql: str = STORED_BARS_SQL) -> str:
         soc=round2("100 * ((close - lowest_low) / (highest_high - lowest_low))"),
         adx=round2("100 * abs((plus_di - minus_di) / (plus_di + minus_di))"),
     )
+    return frame.replace("PARTITION BY symbol", f"PARTITION BY {series}")
+
+
+def indicator_sql(columns: str, bars_sql: str = STORED_BARS_SQL) -> str:
+    """Equivalent SQL selecting ``columns`` from the indicator frame over ``bars_sql``."""
+    frame = indicator_frame_sql(bars_sql)
     return f"WITH frame AS ({frame}) SELECT date, symbol, close, {columns} FROM frame"
 
 

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
 from barwise.operators.merge import watermark
-from barwise.plans.incremental import full_refresh
+from barwise.plans.incremental import INDICATOR_FULL_REFRESH_SQL, full_refresh
+from barwise.plans.indicator_tables import indicator_frame_sql
+from barwise.plans.sql_parts import ELIGIBLE_SQL, STORED_BARS_SQL
 from barwise.sources import inputs
 from barwise.sources.tables import TableStore
 
@@ -202,3 +204,67 @@ def replay_drift_report(spark: SparkSession, base_dir: str, store: TableStore |
     replayed = replay_in_one_pass(spark, base_dir, store)
     rebuilt = full_refresh(spark, base_dir, store)
     return drift(replayed, rebuilt, watermark(inputs.price_bars(spark, base_dir)))
+
+
+# Equivalent SQL (DuckDB dialect), used by the tests: each append event's bars are resolved as
+# of its landing day over the symbol's whole history, and the windows run per (day, symbol).
+_BATCHES_SQL = f"""
+SELECT CAST(r.landed_at AS DATE) AS landed_day, e.date, e.symbol, e.open, e.high, e.low, e.close, e.volume
+FROM ({ELIGIBLE_SQL}) e JOIN fetch_runs r ON e.run_id = r.run_id
+WHERE r.landed_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CAST(r.landed_at AS DATE), e.date, e.symbol
+                           ORDER BY e.fetched_at DESC, e.run_id DESC) = 1
+"""
+
+_APPENDED_SQL = f"""
+WITH batches AS ({_BATCHES_SQL}),
+days AS (SELECT landed_day, max(date) AS day_max FROM batches GROUP BY landed_day),
+marks AS (
+    SELECT landed_day, greatest(
+        max(day_max) OVER (ORDER BY landed_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        (SELECT max(date) FROM price_bars)) AS mark
+    FROM days
+)
+SELECT b.landed_day, b.date, b.symbol FROM batches b JOIN marks m ON b.landed_day = m.landed_day
+WHERE m.mark IS NULL OR b.date > m.mark
+"""
+
+_RESOLVED_SQL = f"""
+WITH batches AS ({_BATCHES_SQL}),
+events AS (SELECT DISTINCT landed_day, symbol FROM ({_APPENDED_SQL})),
+stored AS ({STORED_BARS_SQL}),
+candidates AS (
+    SELECT e.landed_day, s.date, s.symbol, s.open, s.high, s.low, s.close, s.volume, DATE '0001-01-01' AS src
+    FROM events e JOIN stored s ON s.symbol = e.symbol
+    UNION ALL
+    SELECT e.landed_day, b.date, b.symbol, b.open, b.high, b.low, b.close, b.volume, b.landed_day AS src
+    FROM events e JOIN batches b ON b.symbol = e.symbol AND b.landed_day <= e.landed_day
+)
+SELECT landed_day, date, symbol, open, high, low, close, volume FROM candidates
+QUALIFY row_number() OVER (PARTITION BY landed_day, date, symbol ORDER BY src DESC) = 1
+"""
+
+INCREMENTAL_REPLAY_SQL = f"""
+SELECT f.date, f.symbol, f.close, f.ma_7_day, f.rsi, f.highest_high, f.lowest_low,
+       f.stochastic_oscillator, f.atr, f.adx
+FROM ({indicator_frame_sql(_RESOLVED_SQL, "landed_day, symbol")}) f
+JOIN ({_APPENDED_SQL}) a ON f.landed_day = a.landed_day AND f.date = a.date AND f.symbol = a.symbol
+"""
+
+
+def _differs(col: str) -> str:
+    return (f"NOT (f.{col} IS NOT DISTINCT FROM r.{col} OR "
+            f"abs(f.{col} - r.{col}) <= 1e-9 * greatest(abs(f.{col}), abs(r.{col})))")
+
+
+REPLAY_DRIFT_REPORT_SQL = f"""
+SELECT * FROM (
+    SELECT f.date, f.symbol,
+           CASE WHEN r.symbol IS NULL THEN 'missing'
+                WHEN {' OR '.join(_differs(c) for c in ['close', *I.INDICATORS])} THEN 'stale' END AS status,
+           f.close AS full_close, r.close AS replay_close
+    FROM ({INDICATOR_FULL_REFRESH_SQL}) f
+    LEFT JOIN ({INCREMENTAL_REPLAY_SQL}) r ON f.date = r.date AND f.symbol = r.symbol
+    WHERE f.date > (SELECT max(date) FROM price_bars)
+) WHERE status IS NOT NULL
+"""

@@ -197,3 +197,13 @@ def test_drift_report_lists_rebuilt_rows_the_replay_lacks(spark, scratch_dir):
 def test_load_batch_is_one_row_per_key(spark):
     batch = loading.latest_extract_bars(spark, data_dir("sf0.01"))
     assert batch.groupBy(*B.KEY).count().where("count > 1").count() == 0
+
+
+def test_replay_and_drift_match_equivalent_sql(spark, scratch_dir):
+    from tests.conftest import duck_rows
+
+    base = data_dir("sf0.001")
+    assert_same_rows(replay.incremental_replay(spark, base, TableStore(spark, scratch_dir + "/r")),
+                     duck_rows(base, replay.INCREMENTAL_REPLAY_SQL))
+    assert_same_rows(replay.replay_drift_report(spark, base, TableStore(spark, scratch_dir + "/d")),
+                     duck_rows(base, replay.REPLAY_DRIFT_REPORT_SQL))
