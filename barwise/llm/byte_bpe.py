@@ -56,16 +56,17 @@ def decoder(spark: SparkSession, rank_file: str) -> Callable[[Column], Column]:
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """(doc_id, ids, decoded) for every document: packed token ids and the bytes they stand for."""
+    """(row, ids, decoded) for every document: its columns, its packed token ids and the bytes
+    that they stand for."""
     spark = docs.sparkSession
-    encoded = docs.select("doc_id", encoder(spark, rank_file)("text").alias("ids"))
-    return encoded.select("doc_id", "ids", decoder(spark, rank_file)("ids").alias("decoded"))
+    encoded = docs.select(F.struct("*").alias("row"), encoder(spark, rank_file)("text").alias("ids"))
+    return encoded.select("row", "ids", decoder(spark, rank_file)("ids").alias("decoded"))
 
 
 def digests(encoded: DataFrame) -> DataFrame:
     """Token counts and checksums of encoded documents."""
     return encoded.select(
-        "doc_id", F.call_function("div", F.octet_length("ids"), F.lit(4)).alias("n_tokens"),
+        "row.doc_id", F.call_function("div", F.octet_length("ids"), F.lit(4)).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.frames import ascii_lower, read_documents, staged, text_hash
+from barwise.llm.frames import ascii_lower, read_documents, same_document, staged, text_hash
 
 #: Everything in ASCII that is neither a digit nor a lower-case letter separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -132,6 +132,13 @@ def covered_words(spans: Column) -> Column:
     )
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents in which no benchmark window occurs."""
+    found = find_windows(docs, benchmark, window).where(F.size("spans") > 0).select("doc_id", "text_hash")
+    rows = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.struct("*").alias("row"))
+    return rows.join(found, same_document(rows, found), "left_anti").select("row.*")
+
+
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which ones."""
     docs = read_documents(spark, base_dir).select("doc_id", "text")

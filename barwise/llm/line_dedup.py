@@ -92,6 +92,18 @@ def without_shared_lines(docs: DataFrame, min_documents: int, min_length: int =
     return drop_lines(docs, keep_bitmaps(docs, min_documents, min_length))
 
 
+def with_own_lines(docs: DataFrame, min_documents: int, min_length: int = 1) -> DataFrame:
+    """The documents with shared lines taken out of ``text``, and ``n_chars`` to match.
+
+    Every document stays, with an empty text if all its lines were shared. A missing text stays
+    missing.
+    """
+    text = F.when(F.col("row.text").isNotNull(), F.col("kept"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    columns = [new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]
+    return without_shared_lines(docs, min_documents, min_length).select(*columns)
+
+
 def document_line_dedup(spark: SparkSession, base_dir: str, min_documents: int = 10) -> DataFrame:
     """What every document keeps when lines shared by ten documents or more go."""
     docs = read_documents(spark, base_dir).select("doc_id", "text")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from barwise.llm.frames import read_documents, staged
+from barwise.llm.frames import read_documents, same_document, staged, text_hash
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -222,20 +222,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """(doc_id, fingerprint, component, component_id) for every document.
+    """(doc_id, text_hash, fingerprint, component, component_id) for every document.
 
     ``component`` names the group of documents that are linked, directly or through others, and
     ``component_id`` is its smallest id (null if no member has one). Documents without words
     have fingerprint 0. Repeated rows appear as often as they were given.
     """
-    marked = staged(docs.select("doc_id", fingerprints("text").alias("fingerprint")), "fingerprints")
+    marked = staged(docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), fingerprints("text").alias("fingerprint")), "fingerprints")
     classes = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     roots = connected_components(link_fingerprints(classes.select("fingerprint"), distance))
     rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("component")
     )
     ids = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(rooted.join(ids, "component").drop("first_id"), "fingerprint").select("doc_id", "fingerprint", "component", "component_id")
+    return marked.join(rooted.join(ids, "component").drop("first_id"), "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "component", "component_id"
+    )
+
+
+def one_of_each_group(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+    """The documents without near duplicates of each other: each group keeps its smallest id.
+
+    Documents without an id stay only if no member of the group has one. Of repeated rows one
+    stays.
+    """
+    order = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
+    first = near_duplicates(docs, distance).groupBy("component").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_hash")
+    rows = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.struct("*").alias("row"))
+    return rows.join(first, same_document(rows, first), "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

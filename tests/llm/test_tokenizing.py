@@ -55,7 +55,7 @@ def test_byte_bpe_round_trip(spark):
     encoding = load_ranks(content("byte_bpe_multi_50k.tiktoken"))
     docs = spark.createDataFrame(document_rows(TEXTS), SCHEMA)
     rows = encode_documents(docs, tokenizer_path("byte_bpe_multi_50k.tiktoken")).collect()
-    got = [(r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist(), bytes(r["decoded"])) for r in rows]
+    got = [(r["row"]["doc_id"], np.frombuffer(r["ids"], "<u4").tolist(), bytes(r["decoded"])) for r in rows]
     assert by_id(got) == by_id([(i, encoding.encode_ordinary(t or ""), (t or "").encode()) for i, t in TEXTS])
 
 
