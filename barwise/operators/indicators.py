@@ -186,6 +186,17 @@ def indicator_panel(bars: DataFrame) -> DataFrame:
     return indicator_frame(bars).select(*PANEL_COLUMNS)
 
 
+def stored_panel(bars: DataFrame) -> DataFrame:
+    """The panel over a bars table as it is stored, unusable keys included.
+
+    Rows without a symbol belong to no series: they pass through with NULL indicators instead of
+    meeting in one window partition.
+    """
+    types = indicator_panel(bars).schema
+    rest = bars.where("symbol IS NULL").select(*KEY, "close", *[F.lit(None).cast(types[c].dataType).alias(c) for c in INDICATORS])
+    return indicator_panel(bars.where("symbol IS NOT NULL")).unionByName(rest)
+
+
 # The five indicator tables and the panel columns each one keeps.
 INDICATOR_TABLES = {
     "dma": ["date", "symbol", "close", "ma_7_day"],

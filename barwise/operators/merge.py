@@ -8,6 +8,8 @@ literal, with no join.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,25 @@ def after_symbol_watermark(rows: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def after_lowest_watermark(rows: DataFrame, targets: list[DataFrame], per_symbol: bool = False) -> DataFrame:
+    """Rows that one target at least does not have yet, judged by the targets' watermarks.
+
+    Targets written together can differ after a stopped run; the one that is furthest behind
+    decides. With ``per_symbol`` each symbol is judged by itself.
+    """
+    if not per_symbol:
+        marks = [watermark(t) for t in targets]
+        behind = [m.isNull() | (F.col("date") > m) for m in marks]
+        return rows.where(functools.reduce(Column.__or__, behind))
+    tops = [t.where(_keyed(t)).groupBy("symbol").agg(F.max("date").alias("_mark")) for t in targets]
+    lowest = functools.reduce(DataFrame.unionAll, tops).groupBy("symbol").agg(F.min("_mark").alias("_mark"), F.count("*").alias("_targets"))
+    return (
+        rows.join(lowest, "symbol", "left")
+        .where(F.col("_mark").isNull() | (F.col("_targets") < len(targets)) | (F.col("date") > F.col("_mark")))
+        .select(*rows.columns)
+    )
+
+
 def late_bars(batch: DataFrame, stored: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     """Batch bars at or before the global watermark that are not stored identically.
 

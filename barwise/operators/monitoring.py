@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import normalize_symbol, weekdays_after
 from barwise.operators.merge import watermark
+from barwise.sources.tables import written
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -52,28 +53,39 @@ def stale_watched(watched: DataFrame, bars: DataFrame, as_of: Column) -> DataFra
     )
 
 
-RETRY_CHAINS_SQL = """
-WITH RECURSIVE chain (root_run_id, run_id, attempts) AS (
-    SELECT run_id, run_id, 1 FROM {runs} WHERE retry_of IS NULL
-    UNION ALL
-    SELECT c.root_run_id, r.run_id, c.attempts + 1
-    FROM chain c JOIN {runs} r ON r.retry_of = c.run_id
-)
-SELECT root_run_id, max_by(run_id, struct(attempts, run_id)) AS final_run_id, max(attempts) AS attempts
-FROM chain GROUP BY root_run_id
-"""
+def chain_ends(retries: DataFrame) -> DataFrame:
+    """(root_run_id, final_run_id, attempts) from (run_id, retry_of) rows.
+
+    Every retry first points to the run it restarts, and each turn doubles how far back it
+    points, so a chain of n attempts takes log2(n) joins and chains of any number are followed
+    together. A chain that leads back into itself has no root and is left out.
+    """
+    back = written(retries.select("run_id", F.col("retry_of").alias("root_run_id"), F.lit(1).alias("steps")).distinct(), "retries")
+    unfinished = -1
+    while True:
+        earlier = back.select(F.col("run_id").alias("root_run_id"), F.col("root_run_id").alias("_root"), F.col("steps").alias("_steps"))
+        far = back.join(earlier, "root_run_id", "left").select(
+            "run_id", F.coalesce("_root", "root_run_id").alias("root_run_id"),
+            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"), F.col("_root").isNotNull().alias("_moved"),
+        )
+        back = written(far, "retries")
+        moved = back.where("_moved").count()
+        if moved in (0, unfinished):
+            break
+        unfinished, back = moved, back.drop("_moved")
+    return back.where("NOT _moved").groupBy("root_run_id").agg(
+        F.max_by("run_id", F.struct("steps", "run_id")).alias("final_run_id"), (F.max("steps") + 1).alias("attempts")
+    )
 
 
-def retry_chains(spark: SparkSession, runs: DataFrame) -> DataFrame:
+def retry_chains(runs: DataFrame) -> DataFrame:
     """Each chain of restarts from a root run (no ``retry_of``) to its final attempt.
 
-    The chains are followed with a recursive common table expression: each step is a join of
-    the frontier with the runs that retry it, so the number of steps is the longest chain,
-    not the number of runs. Only chains with more than one attempt are returned.
+    Only chains with more than one attempt are returned, and only they are followed.
     """
     r = runs.select("run_id", "retry_of", "status", "symbol", "requested_at", "finished_at")
-    chains = spark.sql(RETRY_CHAINS_SQL, runs=r.select("run_id", "retry_of")).where(F.col("attempts") > 1)
-    root = r.select(
+    chains = chain_ends(r.where("retry_of IS NOT NULL"))
+    root = r.where("retry_of IS NULL").select(
         F.col("run_id").alias("root_run_id"), normalize_symbol("symbol").alias("symbol"),
         F.col("requested_at").alias("_started"),
     )
@@ -111,11 +123,11 @@ def spelling_report(texts: DataFrame) -> DataFrame:
     )
 
 
-def distinct_symbols_per_day(extracts: DataFrame, lg_k: int = 12) -> DataFrame:
+def distinct_symbols_per_day(extracts: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct tickers per fetch day from mergeable HLL sketches.
 
     A sketch with ``2**lg_k`` slots counts exactly while the day holds few tickers and
-    stays within about 1.6% (one standard error at ``lg_k`` 12) beyond; per-day sketches can
+    stays within about 0.8% (one standard error at ``lg_k`` 14) beyond; per-day sketches can
     be stored and unioned for longer periods.
     """
     sketch = F.hll_sketch_agg(normalize_symbol("symbol"), lg_k)

@@ -3,7 +3,7 @@
 A snapshot keeps every version of a row: a key seen for the first time opens a version; a
 later ``updated_at`` for an open key closes that version and opens a new one; keys that
 vanish from the source stay open. The merge is one full outer join of the source with the
-open versions on the key.
+open versions on the key, which yields the kept and the new version of each key together.
 """
 
 from __future__ import annotations
@@ -37,21 +37,21 @@ def snapshot_merge(history: DataFrame | None, source: DataFrame, key: list[str],
 
     out_cols = [*columns, *SNAPSHOT_COLUMNS]
     closed = history.where(F.col("valid_to").isNotNull()).select(*out_cols)
-    open_ = history.where(F.col("valid_to").isNull()).select(*out_cols)
-
-    incoming = src.select(*[F.col(k).alias(f"_s_{k}") for k in key], F.col("updated_at").alias("_s_updated_at"))
-    cond = [F.col(k) == F.col(f"_s_{k}") for k in key]
-    matched = open_.join(incoming, cond, "left")
-    newer = F.col("_s_updated_at") > F.col("updated_at")
-    kept_open = matched.select(
-        *[c for c in out_cols if c != "valid_to"],
-        F.when(newer, F.col("_s_updated_at")).otherwise(F.col("valid_to")).alias("valid_to"),
-    ).select(*out_cols)
-
-    open_keys = open_.select(*key, F.col("updated_at").alias("_h_updated_at"))
-    additions = (
-        fresh.join(open_keys, key, "left")
-        .where(F.col("_h_updated_at").isNull() | (F.col("updated_at") > F.col("_h_updated_at")))
-        .select(*out_cols)
+    open_ = history.where(F.col("valid_to").isNull())
+    old, new = open_.select(F.struct(*out_cols).alias("old")), fresh.select(F.struct(*out_cols).alias("new"))
+    same_key = [F.col(f"old.{k}") == F.col(f"new.{k}") for k in key]
+    newer = F.col("new.updated_at") > F.col("old.updated_at")
+    kept = F.when(F.col("old").isNotNull(), F.col("old").withField("valid_to", F.when(newer, F.col("new.updated_at"))))
+    opened = F.when(F.col("new").isNotNull() & (F.col("old").isNull() | newer), F.col("new"))
+    versions = old.join(new, same_key, "full").select(F.inline(F.filter(F.array(kept, opened), lambda v: v.isNotNull())))
+    return closed.unionByName(versions.toDF(*out_cols))
+
+
+def opening_rows(history: DataFrame, source: DataFrame, key: list[str], updated_at: str) -> DataFrame:
+    """The source rows that open a version: keys without an open one, or with an older one."""
+    held = history.where("valid_to IS NULL").select(*key, F.col("updated_at").alias("_held"))
+    return (
+        source.join(held, key, "left")
+        .where(F.col("_held").isNull() | (F.col(updated_at) > F.col("_held")))
+        .select(*source.columns)
     )
-    return closed.unionByName(kept_open).unionByName(additions)

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from barwise.functions.columns import normalize_symbol, next_weekday
 from barwise.operators import bars as B
 from barwise.operators import forecast as FC
-from barwise.operators import merge as M
-from barwise.plans.loading import load_batch
+from barwise.plans.loading import upsert_by_month
 from barwise.plans.sql_parts import LATEST_SQL, norm_symbol, not_nan, watched_sql
 from barwise.sources import inputs
 from barwise.sources.schemas import BAR_COLUMNS
@@ -65,10 +64,8 @@ def forecast_css(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFA
 
 def refresh_forecasts(spark: SparkSession, base_dir: str, store: TableStore, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Upsert the maximum-likelihood forecast into the store's forecasts table."""
-    target = store.read("forecast_bars") if store.exists("forecast_bars") else inputs.forecast_bars(spark, base_dir)
-    merged = M.upsert(target, forecast_rows(spark, base_dir, as_of, "mle")).select(*BAR_COLUMNS)
-    store.overwrite("forecast_bars", merged)
-    return store.read("forecast_bars")
+    forecasts = forecast_rows(spark, base_dir, as_of, "mle")
+    return upsert_by_month(store, "forecast_bars", inputs.forecast_bars(spark, base_dir), forecasts).select(*BAR_COLUMNS)
 
 
 def forecast_refresh(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -83,10 +80,20 @@ def forecast_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return FC.forecast_dates(anchors).select("anchor", F.col("step").cast("int"), "date")
 
 
+def bars_between(spark: SparkSession, base_dir: str, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """The newest landed bars dated from ``first`` to ``last``; the bounds reach the scan."""
+    extracts = inputs.quote_extracts(spark, base_dir)
+    days = (last - first).days + 1 if first else 0
+    within = B.trailing_days(extracts, last + dt.timedelta(days=1), days) if days else extracts.limit(0)
+    return B.latest_extract_bars(within, inputs.fetch_runs(spark, base_dir))
+
+
 def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error of the stored forecasts against the bars that later arrived, per symbol and measure."""
-    fc = FC.measure_series(inputs.forecast_bars(spark, base_dir)).withColumnRenamed("value", "forecast")
-    actual = FC.measure_series(load_batch(spark, base_dir)).withColumnRenamed("value", "actual")
+    stored = inputs.forecast_bars(spark, base_dir)
+    fc = FC.measure_series(stored).withColumnRenamed("value", "forecast")
+    span = stored.agg(F.min("date"), F.max("date")).first()
+    actual = FC.measure_series(bars_between(spark, base_dir, *span)).withColumnRenamed("value", "actual")
     err = F.col("forecast") - F.col("actual")
     return (
         fc.join(actual, ["symbol", "measure", "date"])
@@ -137,7 +144,8 @@ def forecast_backtest(spark: SparkSession, base_dir: str, lo: dt.date = BACKTEST
         "symbol", "step", next_weekday(F.col("as_of"), F.col("step")).alias("date"),
         F.round(F.when(~F.isnan("value"), F.col("value")), 2).alias("forecast"),
     )
-    actual = load_batch(spark, base_dir).select("date", "symbol", F.col("close").alias("actual"))
+    # Seven weekdays after the last as-of date end within eleven days.
+    actual = bars_between(spark, base_dir, lo, hi + dt.timedelta(days=11)).select("date", "symbol", F.col("close").alias("actual"))
     both = F.col("forecast").isNotNull() & F.col("actual").isNotNull()
     return (
         predicted.join(actual, ["date", "symbol"])

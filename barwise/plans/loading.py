@@ -9,15 +9,17 @@ and every fetch's version of a bar is kept as type-2 history for point-in-time r
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators import bars as B
 from barwise.operators import history as H
 from barwise.operators import merge as M
 from barwise.sources import inputs
 from barwise.sources.schemas import BAR_COLUMNS
-from barwise.sources.tables import TableStore
+from barwise.sources.tables import TableStore, month_of, written
 from barwise.plans.sql_parts import (
     CLEAN_SQL,
     ELIGIBLE_SQL,
@@ -68,24 +70,28 @@ def extract_window(spark: SparkSession, base_dir: str, as_of: dt.date | str = DE
     )
 
 
-def current_bars(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
-    """The bars table a load merges into: the store's, or the input table on a first run."""
-    if store.exists("price_bars"):
-        return store.read("price_bars")
-    return inputs.price_bars(spark, base_dir)
+def upsert_by_month(
+    store: TableStore, name: str, initial: DataFrame, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] = M.upsert
+) -> DataFrame:
+    """Merge ``batch`` into a dated table of the store and return the committed table.
 
+    Only the months that the batch touches are read and written. The first call starts from
+    ``initial``. A run that stops half way is finished by running it again: merging the same
+    batch twice gives the same table.
+    """
+    if not store.exists(name):
+        store.replace_months(name, merge(initial, batch))
+        return store.read(name)
+    batch = written(batch, f"{name}-batch")
+    # One value for each calendar month.
+    months = [r[0] for r in batch.select(month_of("date")).distinct().collect()]
+    store.replace_months(name, merge(store.read_months(name, months), batch))
+    return store.read(name)
 
-def load_bars(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
-    """Upsert the load batch into the store's bars table and return the committed table.
 
-    The merge writes a new generation of the table, so it never overwrites what it reads; a
-    run that stops before the rename leaves the previous generation current, and re-running
-    applies the same batch to it, giving the same table.
-    """
-    target = current_bars(spark, base_dir, store)
-    batch = load_batch(spark, base_dir)
-    store.overwrite("price_bars", M.upsert(target, batch).select(*BAR_COLUMNS))
-    return store.read("price_bars")
+def load_bars(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
+    """Upsert the load batch into the store's bars table and return the committed table."""
+    return upsert_by_month(store, "price_bars", inputs.price_bars(spark, base_dir), load_batch(spark, base_dir)).select(*BAR_COLUMNS)
 
 
 def daily_bar_load(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -120,7 +126,8 @@ def bar_revision_history(spark: SparkSession, base_dir: str, store: TableStore |
 
 def bars_as_of(spark: SparkSession, base_dir: str, instant: dt.datetime | str = HISTORY_INSTANT) -> DataFrame:
     """Each bar as the fetches known at ``instant`` showed it."""
-    return H.versions_as_of(revision_history(spark, base_dir), instant)
+    known = inputs.quote_extracts(spark, base_dir).where(F.col("fetched_at") <= F.lit(instant).cast("timestamp_ntz"))
+    return H.versions_as_of(H.bar_versions(B.clean_extracts(B.eligible_extracts(known, inputs.fetch_runs(spark, base_dir)))), instant)
 
 
 def bar_revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def stale_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_retry_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each failed or stopped run followed through its restarts to the final attempt."""
-    return MON.retry_chains(spark, inputs.fetch_runs(spark, base_dir))
+    return MON.retry_chains(inputs.fetch_runs(spark, base_dir))
 
 
 def run_health(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
-from barwise.operators.snapshots import snapshot_merge
+from barwise.operators.snapshots import opening_rows, snapshot_merge
 from barwise.plans.loading import load_bars
 from barwise.sources import inputs
-from barwise.sources.tables import TableStore
+from barwise.sources.tables import TableStore, month_of, written
 from barwise.plans.indicator_tables import indicator_sql
 from barwise.plans.sql_parts import LOADED_BARS_SQL, STORED_BARS_SQL, dedupe_sql
 
@@ -31,11 +31,22 @@ SNAPSHOT_SOURCES = {
 
 
 def take_snapshot(store: TableStore, indicator: str, panel: DataFrame) -> None:
-    """Merge the current indicator rows into ``{indicator}_snapshot``."""
+    """Merge the current indicator rows into ``{indicator}_snapshot``.
+
+    Rows that open no version are left out first, so a run writes only the months in which
+    something changed.
+    """
     name = f"{indicator}_snapshot"
     cols = SNAPSHOT_SOURCES[indicator]
-    history = store.read(name) if store.exists(name) else None
-    store.overwrite(name, snapshot_merge(history, panel.select(*cols), ["date", "symbol"], "date", cols))
+    key = ["date", "symbol"]
+    source = panel.select(*cols)
+    if not store.exists(name):
+        store.replace_months(name, snapshot_merge(None, source, key, "date", cols))
+        return
+    changes = written(opening_rows(store.read(name), source, key, "date"), f"{name}-changes")
+    months = [r[0] for r in changes.select(month_of("date")).distinct().collect()]
+    if months:
+        store.replace_months(name, snapshot_merge(store.read_months(name, months), changes, key, "date", cols))
 
 
 def snapshot_twice(spark: SparkSession, base_dir: str, indicator: str, store: TableStore | None = None) -> DataFrame:

@@ -17,9 +17,14 @@ keeps each table as a folder of *generations*, and each generation as a folder o
   start with ``_``) and is renamed into place after Spark commits it, so readers only ever see
   whole generations and whole segments.
 
+- ``replace_months`` keeps a dated table in one folder of generations per month
+  (``{root}/{table}/month=2024-09/g=000001``) and writes only the months it is given. Each month
+  changes as a whole; a job that stops between two months is finished by re-running it.
+
 Older generations stay on disk; removing them is left to the operator's retention policy.
-The root should be shared storage on a cluster (HDFS, an object store mount); it comes from
-``barwise.store.dir`` or, when unset, from ``spark.sql.warehouse.dir``.
+The root must be shared storage with an atomic folder rename (HDFS, or a mounted file system),
+and each table has one writer at a time. It comes from ``barwise.store.dir`` or, when unset, lies
+under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -30,22 +35,39 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barwise.session import checkpoint_dir
 
 STORE_DIR_CONF = "barwise.store.dir"
 
 _GEN = re.compile(r"^g=(\d+)$")
 _SEG = re.compile(r"^segment=(\d+)$")
+_MONTH = re.compile(r"^month=(.+)$")
 
 
 def store_root(spark: SparkSession) -> str:
     """The configured root of written tables."""
-    root = spark.conf.get(STORE_DIR_CONF, None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/barwise"
+    root = spark.conf.get(STORE_DIR_CONF, None) or f"{checkpoint_dir(spark)}/barwise-tables"
     return root.rstrip("/")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the configured root and read back.
+
+    Use it where a result is read several times or a loop would grow the lineage.
+    """
+    path = f"{store_root(df.sparkSession)}/work/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def month_of(day: str) -> Column:
+    """The month folder of a date; rows without a date share one."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
+
+
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 
@@ -66,22 +88,25 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _children(self, path: str, pattern: re.Pattern) -> list[int]:
+    def _folders(self, path: str, pattern: re.Pattern) -> list[str]:
         p = self._path_cls(path)
         if not self._fs.exists(p):
             return []
-        found = []
-        for status in self._fs.listStatus(p):
-            m = pattern.match(status.getPath().getName())
-            if m and status.isDirectory():
-                found.append(int(m.group(1)))
-        return sorted(found)
+        found = [pattern.match(s.getPath().getName()) for s in self._fs.listStatus(p) if s.isDirectory()]
+        return sorted(m.group(1) for m in found if m)
+
+    def _children(self, path: str, pattern: re.Pattern) -> list[int]:
+        return sorted(map(int, self._folders(path, pattern)))
 
     def generations(self, name: str) -> list[int]:
         return self._children(self.table_dir(name), _GEN)
 
+    def months(self, name: str) -> list[str]:
+        """The months of a table that is kept by month."""
+        return self._folders(self.table_dir(name), _MONTH)
+
     def exists(self, name: str) -> bool:
-        return bool(self.generations(name))
+        return bool(self.generations(name) or self.months(name))
 
     def current_dir(self, name: str) -> str:
         gens = self.generations(name)
@@ -100,9 +125,19 @@ class TableStore:
 
         With ``keep_segment`` the segment number is kept as a ``segment`` column.
         """
+        if months := self.months(name):
+            return self.read_months(name, months)
         df = self.spark.read.parquet(self.current_dir(name))
         return df if keep_segment else df.drop("segment")
 
+    def read_months(self, name: str, months: list[str]) -> DataFrame:
+        """Only the given months; those that the table does not have hold no rows."""
+        stored = self.months(name)
+        there = [self.current_dir(f"{name}/month={m}") for m in stored if m in set(months)]
+        if there:
+            return self.spark.read.parquet(*there)
+        return self.spark.read.parquet(self.current_dir(f"{name}/month={stored[0]}")).limit(0)
+
     # -- writes ----------------------------------------------------------------------------
     def _stage(self, name: str, df: DataFrame, segment: int, partition_by: list[str] | None = None) -> str:
         staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex}"
@@ -132,6 +167,22 @@ class TableStore:
             if self._rename(staging, target):
                 return target
 
+    def replace_months(self, name: str, df: DataFrame, day: str = "date") -> list[str]:
+        """Replace the months that ``df`` has rows for and leave all others alone."""
+        staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex}"
+        by_month = df.withColumn("_month", month_of(day)).hint("rebalance", "_month")
+        by_month.write.partitionBy("_month").parquet(staging)
+        months = self._folders(staging, re.compile(r"^_month=(.+)$"))
+        for month in months:
+            folder = f"{name}/month={month}"
+            number = max(self.generations(folder), default=-1) + 1
+            self._fs.mkdirs(self._path_cls(self.table_dir(folder)))
+            if not self._rename(f"{staging}/_month={month}", f"{self.table_dir(folder)}/g={number:06d}"):
+                raise RuntimeError(f"another job writes table {name!r}")
+        if not months and not self.exists(name):
+            self.overwrite(f"{name}/month=none", df)
+        return months
+
     def append(self, name: str, df: DataFrame, segment: int | None = None) -> int | None:
         """Add ``df`` as one segment of the current generation and return its number.
 
