@@ -1,31 +1,26 @@
 """The bar load and the indicator update as Structured Streaming queries.
 
-Landed extract files are read as a file stream with the declared schema, and each
-micro-batch is handled by ``foreachBatch``:
+Landed extract files are read as a file stream with the declared schema, and each micro-batch is
+handled by ``foreachBatch``:
 
 - rows of runs that did not succeed, or outside their run's window, are skipped;
-- the batch's newest fetch per (date, symbol) is appended to a log, one segment per batch id.
-
-The bars table is merge-on-read: the stored bars upserted with the newest logged fetch of
-each key (latest ``fetched_at``, then larger ``run_id``). Arrival order and micro-batch
-boundaries therefore cannot change the result, a row arriving after a newer fetch of its key
-changes nothing, and a micro-batch costs a write of its own rows rather than a rewrite of the
-table. The indicator update logs, per batch, the panel rows of the symbols the batch touched
-(recomputed over their whole history); a reader takes each symbol's latest logged rows.
-
-Progress lives in the stream's checkpoint under ``spark.checkpoint.dir``. After a stop Spark
-re-runs the last uncommitted batch with the same id and rows; its log segments are numbered
-by that id, and appending a committed segment again is a no-op, so a restart neither loses
-nor doubles a row.
-
-Every ``compact_every`` batches the logs are folded into new base generations (the bars, and
-the panel) and restart as new generations holding only an empty segment numbered by the last
-folded batch. Each step of the fold leaves a readable, correct state, because applying the
-folded rows again to the new base changes nothing.
+- the batch's newest fetch per (date, symbol) is merged into the store's bars table;
+- the indicator update then recomputes the touched symbols and replaces their rows in the
+  indicator panel and the five indicator tables.
+
+Every stored bar remembers the fetch that set it (``applied_fetched_at``, ``applied_run_id``), and
+only a newer fetch replaces it. Arrival order and micro-batch boundaries therefore cannot change
+the result, and applying a batch again changes nothing. Progress lives in the stream's checkpoint
+under ``spark.checkpoint.dir``: after a stop Spark runs the last uncommitted batch again.
+
+A run may still be going when its first rows land. Such rows wait in a table of their own and are
+applied by the first update after the run has succeeded. Tables are written by month, so a batch
+costs the months it touches.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +28,15 @@ from pyspark.sql import functions as F
 
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
-from barwise.operators import merge as M
+from barwise.plans.incremental import PANEL
+from barwise.plans.loading import upsert_by_month
 from barwise.session import checkpoint_dir
 from barwise.sources import inputs
 from barwise.sources.schemas import BAR_COLUMNS, QUOTE_EXTRACTS
-from barwise.sources.tables import TableStore
+from barwise.sources.tables import TableStore, month_of, run_concurrently, written
 
-BAR_LOG = "stream_bar_log"
-PANEL_LOG = "stream_panel_log"
-BASE_BARS = "stream_base_bars"
-BASE_PANEL = "stream_base_panel"
-COMPACT_EVERY = 64
+BARS = "price_bars"
+WAITING = "waiting_extracts"
 
 
 def landed_extracts(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,11 +58,6 @@ def stream_checkpoint(spark: SparkSession, store: TableStore, name: str) -> str:
     return f"{checkpoint_dir(spark)}/barwise-streams/{tag}/{name}"
 
 
-def batch_bars(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """One cleaned bar per key from the newest eligible fetch of a micro-batch."""
-    return B.latest_extract_bars(rows, runs)
-
-
 VERSION = ["applied_fetched_at", "applied_run_id"]
 
 
@@ -82,22 +70,18 @@ def versioned(bars: DataFrame) -> DataFrame:
     )
 
 
-def current_bars(base: DataFrame, log: DataFrame | None) -> DataFrame:
-    """``base`` with the newest logged fetch of each key applied where it is newer.
+def merge_newest(base: DataFrame, fetched: DataFrame) -> DataFrame:
+    """``base`` with the newest fetch of each key applied where it is newer.
 
-    A logged row replaces every base row of its key (repeats included) when no fetch has
-    set the key yet or its fetch is newer than the one that did; new keys are added;
-    everything else, NULL keys included, is kept. The result carries the applied fetch, so
-    folding it into a new base keeps late, older fetches from overwriting newer ones.
+    A fetched row replaces every base row of its key (repeats included) when no fetch has set
+    the key yet or its fetch is newer than the one that did; new keys are added; everything
+    else, NULL keys included, is kept.
     """
-    base = versioned(base)
-    if log is None:
-        return base
-    newest = B.newest_per_key(log, B.MEASURES)
+    newest = B.newest_per_key(fetched, B.MEASURES)
     b = newest.select(
         *[F.col(c).alias(f"_b_{c}") for c in [*B.KEY, *B.MEASURES, "fetched_at", "run_id"]], F.lit(True).alias("_hit")
     )
-    joined = base.join(b, [F.col(k) == F.col(f"_b_{k}") for k in B.KEY], "full")
+    joined = versioned(base).join(b, [F.col(k) == F.col(f"_b_{k}") for k in B.KEY], "full")
     stored = F.struct(F.col(VERSION[0]), F.col(VERSION[1]))
     incoming = F.struct(F.col("_b_fetched_at"), F.col("_b_run_id"))
     take = F.coalesce(F.col("_hit") & (F.col(VERSION[0]).isNull() | (incoming > stored)), F.lit(False))
@@ -108,66 +92,69 @@ def current_bars(base: DataFrame, log: DataFrame | None) -> DataFrame:
     )
 
 
-def current_panel(base_panel: DataFrame, panel_log: DataFrame | None) -> DataFrame:
-    """Each symbol's rows from its latest logged recomputation, else from the base panel."""
-    if panel_log is None:
-        return base_panel.select(*I.PANEL_COLUMNS)
-    latest = panel_log.groupBy("symbol").agg(F.max("segment").alias("segment"))
-    fresh = panel_log.join(latest, ["symbol", "segment"], "left_semi").select(*I.PANEL_COLUMNS)
-    kept = base_panel.join(latest.select("symbol"), "symbol", "left_anti").select(*I.PANEL_COLUMNS)
-    return kept.unionByName(fresh)
+def update_indicators(store: TableStore, touched: DataFrame) -> None:
+    """Recompute the symbols of ``touched`` (date, symbol) and replace their indicator rows.
+
+    A changed bar affects no earlier row, so only the months from the first changed date on are
+    written. The first call builds the tables in full.
+    """
+    bars = store.read(BARS)
+    if not store.exists(PANEL):
+        store.replace_months(PANEL, I.indicator_panel(B.series_bars(bars)))
+        months = store.months(PANEL)
+    else:
+        first: dt.date | None = touched.agg(F.min("date")).first()[0]
+        if first is None:
+            return
+        symbols = touched.select("symbol").distinct()
+        months = [m for m in {*store.months(BARS)} if m != "none" and m >= f"{first:%Y-%m}"]
+        fresh = I.indicator_panel(B.series_bars(bars.join(symbols, "symbol", "left_semi"))).where(month_of("date").isin(months))
+        kept = store.read_months(PANEL, months).join(symbols, "symbol", "left_anti").select(*I.PANEL_COLUMNS)
+        store.replace_months(PANEL, kept.unionByName(fresh))
+    panel = store.read_months(PANEL, months)
+    run_concurrently([lambda n=n, c=c: store.replace_months(n, panel.select(*c)) for n, c in I.INDICATOR_TABLES.items()])
 
 
 class BarStreamLoad:
-    """``foreachBatch`` handler appending each micro-batch to the logs and folding them."""
+    """``foreachBatch`` handler that merges each micro-batch into the store's tables."""
 
-    def __init__(self, store: TableStore, runs: DataFrame, stored_bars: DataFrame, panel: bool = False,
-                 compact_every: int | None = COMPACT_EVERY):
+    def __init__(self, store: TableStore, runs: DataFrame, stored_bars: DataFrame, panel: bool = False):
         self.store = store
         self.runs = runs
         self.stored_bars = stored_bars
         self.panel = panel
-        self.compact_every = compact_every
-
-    def base_bars(self) -> DataFrame:
-        if self.store.exists(BASE_BARS):
-            return self.store.read(BASE_BARS)
-        return versioned(self.stored_bars)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id in self.store.segments(BAR_LOG):
-            logged = False
-        else:
-            logged = self.store.append(BAR_LOG, batch_bars(rows, self.runs), segment=batch_id) is not None
-        if self.panel and (logged or batch_id not in self.store.segments(PANEL_LOG)) and batch_id in self.store.segments(BAR_LOG):
-            touched = self.store.read_segment(BAR_LOG, batch_id).select("symbol").distinct()
-            log = self.store.read(BAR_LOG).join(touched, "symbol", "left_semi")
-            bars = current_bars(self.base_bars().join(touched, "symbol", "left_semi"), log).select(*BAR_COLUMNS)
-            panel = I.indicator_panel(B.series_bars(bars)).select(*I.PANEL_COLUMNS)
-            self.store.append(PANEL_LOG, panel, segment=batch_id)
-        if self.compact_every and len(self.store.segments(BAR_LOG)) > self.compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the logs into new base generations and restart them empty."""
-        through = max(self.store.segments(BAR_LOG))
-        bar_log = self.store.read(BAR_LOG)
-        self.store.overwrite(BASE_BARS, current_bars(self.base_bars(), bar_log))
-        if self.panel and self.store.exists(PANEL_LOG):
-            panel_log = self.store.read(PANEL_LOG, keep_segment=True)
-            self.store.overwrite(BASE_PANEL, current_panel(self.store.read(BASE_PANEL), panel_log))
-            self.store.overwrite(PANEL_LOG, panel_log.drop("segment").limit(0), segment=through)
-        self.store.overwrite(BAR_LOG, bar_log.limit(0), segment=through)
+        ended = self.runs.where("status IN ('succeeded', 'failed')").select("run_id")
+        self.store.append(WAITING, rows.join(ended, "run_id", "left_anti"), segment=batch_id)
+        self.apply(rows)
+
+    def apply(self, rows: DataFrame) -> None:
+        fetched = written(B.latest_extract_bars(rows, self.runs), "stream-batch")
+        if not self.store.exists(BARS):
+            self.store.replace_months(BARS, versioned(self.stored_bars))
+        if self.panel and not self.store.exists(PANEL):
+            update_indicators(self.store, fetched)
+        if fetched.isEmpty():
+            return
+        upsert_by_month(self.store, BARS, self.stored_bars, fetched, merge_newest)
+        if self.panel:
+            update_indicators(self.store, fetched)
+
+    def apply_waiting(self) -> None:
+        """Apply the rows whose run has succeeded since they landed.
+
+        Rows applied before are found again and change nothing.
+        """
+        if self.store.exists(WAITING):
+            self.apply(self.store.read(WAITING))
 
 
 def run_stream(spark: SparkSession, base_dir: str, store: TableStore, name: str, panel: bool,
                landing: str | None = None, max_files_per_trigger: int | None = None,
-               checkpoint: str | None = None, compact_every: int | None = COMPACT_EVERY) -> BarStreamLoad:
-    """Process every landed file available now, then stop; returns the batch handler."""
-    stored = inputs.price_bars(spark, base_dir)
-    if panel and not store.exists(BASE_PANEL):
-        store.overwrite(BASE_PANEL, I.indicator_panel(B.series_bars(stored)).select(*I.PANEL_COLUMNS))
-    handler = BarStreamLoad(store, inputs.fetch_runs(spark, base_dir), stored, panel, compact_every)
+               checkpoint: str | None = None) -> None:
+    """Process every landed file available now, then the rows that waited for their run."""
+    handler = BarStreamLoad(store, inputs.fetch_runs(spark, base_dir), inputs.price_bars(spark, base_dir), panel)
     stream = landed_extracts(spark, landing or default_landing(base_dir), max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -176,26 +163,22 @@ def run_stream(spark: SparkSession, base_dir: str, store: TableStore, name: str,
         .start()
     )
     query.awaitTermination()
-    return handler
+    handler.apply_waiting()
 
 
 def bar_stream_load(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                     landing: str | None = None, max_files_per_trigger: int | None = None,
-                    checkpoint: str | None = None, compact_every: int | None = COMPACT_EVERY) -> DataFrame:
+                    checkpoint: str | None = None) -> DataFrame:
     """Stream the landed extracts into the bars table; return the table after the stream."""
     store = store or TableStore.for_run(spark, "bar_stream_load")
-    handler = run_stream(spark, base_dir, store, "bar_stream_load", False, landing, max_files_per_trigger,
-                         checkpoint, compact_every)
-    log = store.read(BAR_LOG) if store.exists(BAR_LOG) else None
-    return current_bars(handler.base_bars(), log).select(*BAR_COLUMNS)
+    run_stream(spark, base_dir, store, "bar_stream_load", False, landing, max_files_per_trigger, checkpoint)
+    return store.read(BARS).select(*BAR_COLUMNS)
 
 
 def indicator_stream_update(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                             landing: str | None = None, max_files_per_trigger: int | None = None,
-                            checkpoint: str | None = None, compact_every: int | None = COMPACT_EVERY) -> DataFrame:
-    """Stream the landed extracts and keep the indicator panel current; return the panel."""
+                            checkpoint: str | None = None) -> DataFrame:
+    """Stream the landed extracts and keep the indicator tables current; return the panel."""
     store = store or TableStore.for_run(spark, "indicator_stream_update")
-    run_stream(spark, base_dir, store, "indicator_stream_update", True, landing, max_files_per_trigger,
-               checkpoint, compact_every)
-    log = store.read(PANEL_LOG, keep_segment=True) if store.exists(PANEL_LOG) else None
-    return current_panel(store.read(BASE_PANEL), log)
+    run_stream(spark, base_dir, store, "indicator_stream_update", True, landing, max_files_per_trigger, checkpoint)
+    return store.read(PANEL)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import bars as B
@@ -35,7 +36,8 @@ def test_stream_equals_batch_load_in_any_order(spark, scratch_dir):
     got = bar_stream.bar_stream_load(spark, base, store, landing=landing + "/*.parquet", max_files_per_trigger=1)
     want = loading.daily_bar_load(spark, base, TableStore(spark, os.path.join(scratch_dir, "batch")))
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
-    assert len(store.segments(bar_stream.BAR_LOG)) >= 4
+    published = store.read("price_bars").select(*got.columns)
+    assert sorted(published.collect(), key=str) == sorted(want.collect(), key=str)
 
 
 def test_stream_resumes_after_stop(spark, scratch_dir):
@@ -52,42 +54,35 @@ def test_stream_resumes_after_stop(spark, scratch_dir):
     want = incremental.indicator_full_refresh(spark, base, TableStore(spark, os.path.join(scratch_dir, "batch")))
     assert_same_rows(panel, [tuple(r) for r in want.collect()])
     assert sorted(again.collect(), key=str) == sorted(panel.collect(), key=str)
+    for name, columns in I.INDICATOR_TABLES.items():
+        assert_same_rows(store.read(name), [tuple(r) for r in want.select(*columns).collect()])
 
 
-def test_compaction_keeps_the_result(spark, scratch_dir):
+def test_rows_of_a_run_that_succeeds_later_are_applied(spark, scratch_dir):
     base = data_dir("sf0.001")
-    landing = os.path.join(scratch_dir, "landing")
-    land_in_pieces(spark, base, landing, 5, seed=2)
+    folder = os.path.join(scratch_dir, "inputs")
+    for name in ("quote_extracts", "price_bars"):
+        getattr(inputs, name)(spark, base).write.parquet(f"{folder}/{name}.parquet")
+    runs = inputs.fetch_runs(spark, base)
+    late = F.when((F.col("run_id") % 2 == 0) & (F.col("status") == "succeeded"), "started").otherwise(F.col("status"))
     store = TableStore(spark, os.path.join(scratch_dir, "store"))
-    panel = bar_stream.indicator_stream_update(
-        spark, base, store, landing=landing + "/*.parquet", max_files_per_trigger=1, compact_every=2
-    )
-    assert store.exists(bar_stream.BASE_BARS)
-    assert len(store.segments(bar_stream.BAR_LOG)) <= 3
-    want = incremental.indicator_full_refresh(spark, base, TableStore(spark, os.path.join(scratch_dir, "batch")))
-    assert_same_rows(panel, [tuple(r) for r in want.collect()])
-    bars = bar_stream.bar_stream_load(
-        spark, base, TableStore(spark, os.path.join(scratch_dir, "bars")), landing=landing + "/*.parquet",
-        max_files_per_trigger=1, compact_every=2,
-    )
-    loaded = loading.daily_bar_load(spark, base, TableStore(spark, os.path.join(scratch_dir, "load")))
-    assert sorted(bars.collect(), key=str) == sorted(loaded.collect(), key=str)
+    runs.withColumn("status", late).write.parquet(f"{folder}/fetch_runs.parquet")
+    want = sorted(loading.daily_bar_load(spark, base, TableStore(spark, os.path.join(scratch_dir, "batch"))).collect(), key=str)
+    assert sorted(bar_stream.bar_stream_load(spark, folder, store).collect(), key=str) != want
+    runs.write.mode("overwrite").parquet(f"{folder}/fetch_runs.parquet")
+    assert sorted(bar_stream.bar_stream_load(spark, folder, store).collect(), key=str) == want
 
 
 def test_reapplied_and_stale_batches_change_nothing(spark):
     base = data_dir("sf0.001")
-    runs = inputs.fetch_runs(spark, base)
     stored = inputs.price_bars(spark, base)
-    batch = bar_stream.batch_bars(inputs.quote_extracts(spark, base), runs)
-    once = bar_stream.current_bars(stored, batch)
+    batch = B.latest_extract_bars(inputs.quote_extracts(spark, base), inputs.fetch_runs(spark, base))
+    once = bar_stream.merge_newest(stored, batch)
     rows = sorted(once.collect(), key=str)
-    twice = bar_stream.current_bars(stored, batch.unionByName(batch))
-    assert sorted(twice.collect(), key=str) == rows
+    assert sorted(bar_stream.merge_newest(once, batch).collect(), key=str) == rows
     older = batch.withColumn("fetched_at", F.col("fetched_at") - F.expr("INTERVAL 1 DAY")).withColumn("close", F.lit(-1.0))
-    late = bar_stream.current_bars(stored, batch.unionByName(older))
-    assert sorted(late.collect(), key=str) == rows
-    folded_then_late = bar_stream.current_bars(once, older)
-    assert sorted(folded_then_late.collect(), key=str) == rows
+    assert sorted(bar_stream.merge_newest(stored, batch.unionByName(older)).collect(), key=str) == rows
+    assert sorted(bar_stream.merge_newest(once, older).collect(), key=str) == rows
 
 
 def test_incremental_build_equals_full_build(spark):
@@ -118,6 +113,23 @@ def test_incremental_rerun_appends_nothing(spark, scratch_dir):
     assert dma.count() == stored + first
 
 
+@pytest.mark.parametrize("per_symbol", [False, True])
+def test_append_stopped_after_any_table_is_finished_by_the_next_run(spark, scratch_dir, monkeypatch, per_symbol):
+    base = data_dir("sf0.001")
+    update = lambda store: incremental.incremental_update(spark, base, store, per_symbol)
+    whole = TableStore(spark, f"{scratch_dir}/whole")
+    update(whole)
+    want = {name: sorted(whole.read(name).collect(), key=str) for name in I.INDICATOR_TABLES}
+    names = list(I.INDICATOR_TABLES)
+    for finished in range(1, len(names)):
+        store = TableStore(spark, f"{scratch_dir}/stopped-{finished}")
+        with monkeypatch.context() as stop:
+            stop.setattr(incremental, "run_concurrently", lambda tasks, n=finished: [t() for t in tasks[:n]])
+            update(store)
+        update(store)
+        assert {name: sorted(store.read(name).collect(), key=str) for name in names} == want
+
+
 def brute_force_replay(base_dir: str) -> list[tuple]:
     """The scheduled job replayed literally: upsert each landing day, rebuild, append."""
     con = duckdb.connect()
