@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_MEASURES = ["adx", "rsi", "stochastic_oscillator", "atr", "ma_7_day"]
@@ -19,22 +19,17 @@ def newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc("date"), F.asc("symbol"))
 
 
-def busiest_symbol(bars: DataFrame) -> DataFrame:
-    """One row: the symbol with the most bars, ties to the smaller symbol."""
+def busiest_symbol(bars: DataFrame) -> Column:
+    """The symbol with the most bars, ties to the smaller symbol, as a scalar subquery."""
     return (
         bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
         .orderBy(F.desc("_n"), F.asc("symbol"))
         .limit(1)
         .select("symbol")
+        .scalar()
     )
 
 
-def _of_symbol(panel: DataFrame, symbol: str | DataFrame) -> DataFrame:
-    if isinstance(symbol, DataFrame):
-        return panel.join(symbol, "symbol", "left_semi")
-    return panel.where(F.col("symbol") == symbol)
-
-
 def daily_rollup(panel: DataFrame) -> DataFrame:
     """Per date across symbols: maximum close, sum of ADX and sum of RSI."""
     return panel.groupBy("date").agg(
@@ -52,25 +47,25 @@ def measures_long(panel: DataFrame, measures: list[str] = DEFAULT_MEASURES) -> D
     )
 
 
-def strength_momentum(panel: DataFrame, symbol, lo: dt.date | str, hi: dt.date | str) -> DataFrame:
+def strength_momentum(panel: DataFrame, symbol: str | Column, lo: dt.date | str, hi: dt.date | str) -> DataFrame:
     """Per date in ``[lo, hi]`` on which ``symbol`` has a bar: its maximum ADX, and the maximum
     RSI over all symbols that date (the chart relates its tables on date alone)."""
     in_range = panel.where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-    adx = _of_symbol(in_range, symbol).groupBy("date").agg(F.max("adx").alias("adx"))
+    adx = in_range.where(F.col("symbol") == symbol).groupBy("date").agg(F.max("adx").alias("adx"))
     rsi = in_range.groupBy("date").agg(F.max("rsi").alias("rsi"))
     return adx.join(rsi, "date", "left").select("date", "adx", "rsi")
 
 
-def volatility_momentum(panel: DataFrame, symbol) -> DataFrame:
-    """Per date on which ``symbol`` has a bar: the sum of its oscillator and of its ATR."""
-    return _of_symbol(panel, symbol).groupBy("date").agg(
+def volatility_momentum(panel: DataFrame) -> DataFrame:
+    """Per date with a bar: the sum of the oscillator and of the ATR."""
+    return panel.groupBy("date").agg(
         F.sum("stochastic_oscillator").alias("stochastic_oscillator"), F.sum("atr").alias("atr")
     )
 
 
-def trend(panel: DataFrame, symbol) -> DataFrame:
-    """The distinct non-NULL 7-bar moving averages of ``symbol`` with their dates."""
-    return _of_symbol(panel, symbol).where(F.col("ma_7_day").isNotNull()).select("date", "ma_7_day").distinct()
+def trend(panel: DataFrame) -> DataFrame:
+    """The distinct non-NULL 7-bar moving averages with their dates."""
+    return panel.where(F.col("ma_7_day").isNotNull()).select("date", "ma_7_day").distinct()
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
@@ -25,8 +26,14 @@ def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.indicator_panel(_bars(spark, base_dir))
 
 
-def _symbol(spark: SparkSession, base_dir: str, symbol: str | None):
-    return symbol if symbol is not None else V.busiest_symbol(_bars(spark, base_dir))
+def _symbol(spark: SparkSession, base_dir: str, symbol: str | None) -> str | Column:
+    return symbol if symbol is not None else V.busiest_symbol(B.dedupe_bars(inputs.price_bars(spark, base_dir)))
+
+
+def _panel_of(spark: SparkSession, base_dir: str, symbol: str | None) -> DataFrame:
+    """The panel of one symbol; the others are left out before any window runs."""
+    bars = inputs.price_bars(spark, base_dir).where(F.col("symbol") == _symbol(spark, base_dir, symbol))
+    return I.indicator_panel(B.series_bars(bars))
 
 
 def measure_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,12 +58,12 @@ def chart_strength_momentum(
 
 def chart_volatility_momentum(spark: SparkSession, base_dir: str, symbol: str | None = None) -> DataFrame:
     """Oscillator and ATR of one symbol per date (default: the symbol with the most bars)."""
-    return V.volatility_momentum(_panel(spark, base_dir), _symbol(spark, base_dir, symbol))
+    return V.volatility_momentum(_panel_of(spark, base_dir, symbol))
 
 
 def chart_trend(spark: SparkSession, base_dir: str, symbol: str | None = None) -> DataFrame:
     """The non-NULL 7-bar moving averages of one symbol (default: the symbol with the most bars)."""
-    return V.trend(_panel(spark, base_dir), _symbol(spark, base_dir, symbol))
+    return V.trend(_panel_of(spark, base_dir, symbol))
 
 
 def daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:

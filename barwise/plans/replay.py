@@ -7,13 +7,15 @@ comparing that with a full rebuild measures what the global watermark lost.
 The replay keeps its state in the store:
 
 - ``replay_batches``: every landing day's load batch (newest fetch per key within the
-  day), computed in one pass and partitioned by landing day;
-- ``replay_appends``: the appended rows, one segment per group of landing days.
+  day), computed in one pass;
+- ``replay_appends``: the appended rows, one segment per group of landing days, numbered by the
+  group's last day.
 
 The bars as of day ``i`` are the stored bars overridden, key by key, by the newest batch
 landed up to day ``i``. Only keys of day ``i``'s batch dated after the watermark can be
 appended that day, so each watermark is a running maximum of the per-day batch maxima,
-known before the loop starts. A restarted replay skips the groups already committed.
+known before the loop starts. A restarted replay goes on after the last committed day, with
+groups of any size.
 """
 
 from __future__ import annotations
@@ -65,24 +67,22 @@ def replay(spark: SparkSession, base_dir: str, store: TableStore, days_per_job:
     The bars as of each day are kept as the stored bars plus the landed batches up to that
     day (``replay_batches``); the appended rows of each group of ``days_per_job`` landing days
     are computed by one Spark job with :func:`replayed_rows` and committed as one segment of
-    ``replay_appends``, numbered by the group's first day. With ``days_per_job=1`` every
+    ``replay_appends``. With ``days_per_job=1`` every
     landing day is its own job and segment. Days whose batch has no key past the watermark
     append nothing and are skipped.
     """
     if not store.exists(BATCHES):
         batches = landing_batches(inputs.quote_extracts(spark, base_dir), inputs.fetch_runs(spark, base_dir))
-        store.overwrite(BATCHES, batches, partition_by=["landed_day"])
-    batches = store.read(BATCHES).persist()
-    base = inputs.price_bars(spark, base_dir).persist()
+        store.overwrite(BATCHES, batches)
+    batches = store.read(BATCHES)
+    base = inputs.price_bars(spark, base_dir)
     marks = day_watermarks(batches, watermark(base))
     # One row per landing day: the schedule the replay walks through.
     schedule = marks.orderBy("landed_day").collect()
-    active = [i for i, day in enumerate(schedule) if day.appends]
-    done = set(store.segments(APPENDS))
+    done = max(store.segments(APPENDS), default=-1)
+    active = [i for i, day in enumerate(schedule) if day.appends and i > done]
     for start in range(0, len(active), days_per_job):
         group = active[start : start + days_per_job]
-        if group[0] in done:
-            continue
         days = [schedule[i].landed_day for i in group]
         affected = batches.where(F.col("landed_day").isin(days)).select("symbol").distinct()
         rows = replayed_rows(
@@ -90,11 +90,9 @@ def replay(spark: SparkSession, base_dir: str, store: TableStore, days_per_job:
             batches.join(affected, "symbol", "left_semi"),
             marks.where(F.col("landed_day").isin(days)),
         )
-        store.append(APPENDS, rows, segment=group[0])
+        store.append(APPENDS, rows, segment=group[-1])
     if not store.exists(APPENDS):
         store.append(APPENDS, I.indicator_panel(base.limit(0)).select(*I.PANEL_COLUMNS), segment=0)
-    batches.unpersist()
-    base.unpersist()
     return store.read(APPENDS)
 
 
@@ -105,7 +103,8 @@ def incremental_replay(spark: SparkSession, base_dir: str, store: TableStore | N
 
 
 def drift(replayed: DataFrame, rebuilt: DataFrame, after) -> DataFrame:
-    """Rebuilt rows dated after ``after`` that the replay lacks or holds with other values."""
+    """Rebuilt rows dated after ``after`` (all when it is NULL) that the replay lacks or holds
+    with other values."""
     values = ["close", *I.INDICATORS]
     r = replayed.select(*B.KEY, *[F.col(c).alias(f"_r_{c}") for c in values], F.lit(True).alias("_present"))
 
@@ -119,7 +118,7 @@ def drift(replayed: DataFrame, rebuilt: DataFrame, after) -> DataFrame:
         stale = stale | differs(c)
     status = F.when(F.col("_present").isNull(), "missing").when(stale, "stale")
     return (
-        rebuilt.where(F.col("date") > after)
+        rebuilt.where(after.isNull() | (F.col("date") > after))
         .join(r, B.KEY, "left")
         .select(*B.KEY, status.alias("status"), F.col("close").alias("full_close"), F.col("_r_close").alias("replay_close"))
         .where(F.col("status").isNotNull())
@@ -186,7 +185,7 @@ def replay_in_one_pass(spark: SparkSession, base_dir: str, store: TableStore) ->
     """The replay's appended rows from :func:`replayed_rows`, committed as one table."""
     if not store.exists(BATCHES):
         batches = landing_batches(inputs.quote_extracts(spark, base_dir), inputs.fetch_runs(spark, base_dir))
-        store.overwrite(BATCHES, batches, partition_by=["landed_day"])
+        store.overwrite(BATCHES, batches)
     batches = store.read(BATCHES)
     base = inputs.price_bars(spark, base_dir)
     marks = day_watermarks(batches, watermark(base))
@@ -265,6 +264,6 @@ SELECT * FROM (
            f.close AS full_close, r.close AS replay_close
     FROM ({INDICATOR_FULL_REFRESH_SQL}) f
     LEFT JOIN ({INCREMENTAL_REPLAY_SQL}) r ON f.date = r.date AND f.symbol = r.symbol
-    WHERE f.date > (SELECT max(date) FROM price_bars)
+    WHERE (SELECT max(date) FROM price_bars) IS NULL OR f.date > (SELECT max(date) FROM price_bars)
 ) WHERE status IS NOT NULL
 """

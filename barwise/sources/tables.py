@@ -120,15 +120,11 @@ class TableStore:
         return self._children(self.current_dir(name), _SEG)
 
     # -- reads -----------------------------------------------------------------------------
-    def read(self, name: str, keep_segment: bool = False) -> DataFrame:
-        """The current generation of a table, all of its segments.
-
-        With ``keep_segment`` the segment number is kept as a ``segment`` column.
-        """
+    def read(self, name: str) -> DataFrame:
+        """The current generation of a table, all of its segments or months."""
         if months := self.months(name):
             return self.read_months(name, months)
-        df = self.spark.read.parquet(self.current_dir(name))
-        return df if keep_segment else df.drop("segment")
+        return self.spark.read.parquet(self.current_dir(name)).drop("segment")
 
     def read_months(self, name: str, months: list[str]) -> DataFrame:
         """Only the given months; those that the table does not have hold no rows."""
@@ -139,12 +135,9 @@ class TableStore:
         return self.spark.read.parquet(self.current_dir(f"{name}/month={stored[0]}")).limit(0)
 
     # -- writes ----------------------------------------------------------------------------
-    def _stage(self, name: str, df: DataFrame, segment: int, partition_by: list[str] | None = None) -> str:
+    def _stage(self, name: str, df: DataFrame, segment: int) -> str:
         staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{staging}/segment={segment:06d}")
+        df.write.parquet(f"{staging}/segment={segment:06d}")
         return staging
 
     def _rename(self, src: str, dst: str) -> bool:
@@ -153,14 +146,9 @@ class TableStore:
             return False
         return bool(self._fs.rename(self._path_cls(src), dst_path))
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None, segment: int = 0) -> str:
-        """Publish ``df`` as the table's new generation and return its folder.
-
-        ``partition_by`` lays the generation out in Hive-style folders so readers filtering
-        on those columns prune whole folders; ``segment`` numbers the generation's first
-        segment.
-        """
-        staging = self._stage(name, df, segment, partition_by)
+    def overwrite(self, name: str, df: DataFrame) -> str:
+        """Publish ``df`` as the table's new generation and return its folder."""
+        staging = self._stage(name, df, 0)
         while True:
             gens = self.generations(name)
             target = f"{self.table_dir(name)}/g={(gens[-1] + 1 if gens else 0):06d}"

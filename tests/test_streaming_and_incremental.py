@@ -169,15 +169,16 @@ def test_replay_matches_brute_force(spark, scratch_dir):
         assert sorted(again.collect(), key=str) == sorted(got.collect(), key=str)
 
 
-def test_replay_resumes_after_committed_days(spark, scratch_dir):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("days", [1, 7])
+def test_replay_resumes_after_committed_days(spark, scratch_dir, days):
+    base = data_dir("sf0.001")
     store = TableStore(spark, scratch_dir)
     full = sorted(replay.incremental_replay(spark, base, store, days_per_job=3).collect(), key=str)
     first_segment = store.segments(replay.APPENDS)[0]
     resumed = TableStore(spark, scratch_dir + "-resumed")
-    resumed.overwrite(replay.BATCHES, store.read(replay.BATCHES), partition_by=["landed_day"])
+    resumed.overwrite(replay.BATCHES, store.read(replay.BATCHES))
     resumed.append(replay.APPENDS, store.read_segment(replay.APPENDS, first_segment), segment=first_segment)
-    again = replay.incremental_replay(spark, base, resumed, days_per_job=3)
+    again = replay.incremental_replay(spark, base, resumed, days_per_job=days)
     assert sorted(again.collect(), key=str) == full
 
 
