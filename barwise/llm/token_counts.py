@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import pandas as pd
@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from barwise.llm.frames import read_documents
-from barwise.llm.tokenizers import PieceMemory, load_json, shipped, tokenizer_path
+from barwise.llm.tokenizers import PieceMemory, in_groups, load_json, shipped, tokenizer_path
 from barwise.session import checkpoint_dir
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
-#: Characters encoded in one call.
-CHARS_AT_ONCE = 500_000
 
 
 @lru_cache(maxsize=2)
@@ -36,19 +34,6 @@ def _word_counts(content: bytes) -> PieceMemory[int]:
     return PieceMemory(lambda pieces: [len(e) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
-def _slices(texts: pd.Series) -> Iterator[list[str]]:
-    """The texts in order, in groups of about ``CHARS_AT_ONCE`` characters."""
-    group: list[str] = []
-    size = 0
-    for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= CHARS_AT_ONCE:
-            yield group
-            group, size = [], 0
-    yield group
-
-
 def counter(spark: SparkSession, tokenizer_file: str) -> Callable[[Column], Column]:
     """A column function from text to its number of tokens.
 
@@ -59,7 +44,7 @@ def counter(spark: SparkSession, tokenizer_file: str) -> Callable[[Column], Colu
 
     def count(texts: pd.Series) -> pd.Series:
         memory = _word_counts(content.value)
-        return pd.Series([sum(c) for group in _slices(texts) for c in memory.of([t.split(" ") for t in group])], dtype="int64")
+        return pd.Series([sum(c) for group in in_groups(texts) for c in memory.of([t.split(" ") for t in group])], dtype="int64")
 
     return F.pandas_udf(count, LongType())
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from barwise.llm.frames import read_documents, text_hash
-from barwise.llm.tokenizers import PieceMemory, load_json, shipped, spaced_pieces, tokenizer_path
+from barwise.llm.tokenizers import PieceMemory, in_groups, load_json, shipped, spaced_pieces, tokenizer_path
 from barwise.session import checkpoint_dir
 
 BLOCK = 1024
@@ -113,6 +113,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         starts, spaced = _piece_ids(content.value)
+
+        def encode(texts: pd.Series) -> Iterator[bytes]:
+            for group in in_groups(texts):
+                pieces = [spaced_pieces(text) for text in group]
+                for first_ids, ids in zip(starts.of([p[:1] for p in pieces]), spaced.of([p[1:] for p in pieces]), strict=True):
+                    yield b"".join([*first_ids, *ids, end])
+
         part = TaskContext.get().partitionId()
         number, first, size = 0, 0, 0
         doc_ids: list[int | None] = []
@@ -124,9 +131,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
             return pd.DataFrame([row], columns=["part", "segment", "first", "size", "doc_ids", "starts", "packed"])
 
         for frame in frames:
-            for doc_id, missing, text in zip(frame["doc_id"], frame["missing"], frame["text"], strict=True):
-                head, *rest = spaced_pieces(text or "")
-                encoded.append(b"".join([*starts.of([[head]])[0], *spaced.of([rest])[0], end]))
+            for doc_id, missing, ids in zip(frame["doc_id"], frame["missing"], encode(frame["text"]), strict=True):
+                encoded.append(ids)
                 doc_ids.append(None if missing else doc_id)
                 size += len(encoded[-1]) // 4
                 if size >= SEGMENT_IDS:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 from typing import TypeVar
@@ -26,6 +26,9 @@ SPACE_RUN = re.compile(r"\s ")
 #: whether or not their pieces are remembered.
 REMEMBERED = 1_000_000
 
+#: Characters encoded in one call.
+CHARS_AT_ONCE = 500_000
+
 Value = TypeVar("Value")
 
 
@@ -61,6 +64,19 @@ def spaced_pieces(text: str) -> list[str]:
     return text.split(" ")
 
 
+def in_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``CHARS_AT_ONCE`` characters; missing ones are empty."""
+    group: list[str] = []
+    size = 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= CHARS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 class PieceMemory(dict[str, Value]):
     """Results for pieces of text; new pieces of many texts are encoded in one call.
 
@@ -69,14 +85,21 @@ class PieceMemory(dict[str, Value]):
 
     def __init__(self, encode: Callable[[list[str]], list[Value]]):
         self.encode = encode
+        self.new: dict[str, None] = {}
+
+    def __missing__(self, piece: str) -> None:
+        self.new[piece] = None
 
     def of(self, texts: list[list[str]]) -> list[list[Value]]:
         """The results for the pieces of each text."""
-        new = list(set().union(*texts).difference(self))
-        fresh = dict(zip(new, self.encode(new), strict=True)) if new else {}
+        found = [list(map(self.__getitem__, pieces)) for pieces in texts]
+        if not self.new:
+            return found
+        fresh = dict(zip(self.new, self.encode(list(self.new)), strict=True))
+        self.new = {}
         if len(self) + len(fresh) <= REMEMBERED:
             self.update(fresh)
-            fresh = {}
-        if not fresh:
-            return [list(map(self.__getitem__, pieces)) for pieces in texts]
-        return [[self[p] if p in self else fresh[p] for p in pieces] for pieces in texts]
+        return [
+            [fresh[p] if value is None else value for p, value in zip(pieces, values, strict=True)] if None in values else values
+            for pieces, values in zip(texts, found, strict=True)
+        ]
