@@ -140,6 +140,45 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def removed_bars(bars: DataFrame) -> DataFrame:
+    """The rows that :func:`dedupe_bars` leaves out, each with its reason."""
+    columns = bars.columns
+    lost = F.when(F.col("date").isNull(), "date_missing").when(F.col("symbol").isNull(), "symbol_missing")
+    unkeyed = bars.where("date IS NULL OR symbol IS NULL").select(*columns, lost.alias("reason"))
+    counted = bars.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = dedupe_bars(bars).select(*[F.col(c).alias(f"_k_{c}") for c in columns])
+    stays = F.when(F.col("_k_symbol").isNotNull(), 1).otherwise(0)
+    repeats = (
+        counted.where("date IS NOT NULL AND symbol IS NOT NULL")
+        .join(kept, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in columns], "left")
+        .withColumn("_copies", F.col("_copies") - stays).where("_copies > 0")
+        .select(*columns, F.lit("repeated_key").alias("reason"), F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    )
+    return unkeyed.unionByName(repeats.drop("_copy"))
+
+
+def share_splits(extracts: DataFrame) -> DataFrame:
+    """(symbol, splits): each symbol's share splits as (day, ratio), from the newest fetch."""
+    split = F.col("Splits") > 0
+    days = extracts.where(split & ~F.isnan("Splits")).select(
+        normalize_symbol("symbol").alias("symbol"), F.to_date("Date").alias("day"), "fetched_at", "run_id", F.col("Splits").alias("ratio")
+    )
+    newest = days.groupBy("symbol", "day").agg(F.max(F.struct("fetched_at", "run_id", "ratio")).alias("_n"))
+    return newest.groupBy("symbol").agg(F.collect_list(F.struct("day", F.col("_n.ratio").alias("ratio"))).alias("splits"))
+
+
+def on_newest_basis(bars: DataFrame, splits: DataFrame, known_on: str) -> DataFrame:
+    """Bars restated for the splits after the day ``known_on`` on which their values were read.
+
+    A split of ratio r divides earlier prices by r and multiplies earlier volumes by it.
+    """
+    missed = F.filter("splits", lambda s: (s["day"] > F.col(known_on)) & (s["day"] > F.col("date")))
+    factor = F.coalesce(F.aggregate(missed, F.lit(1.0), lambda f, s: f * s["ratio"]), F.lit(1.0))
+    prices = {p: F.when(factor == 1, F.col(p)).otherwise(F.round(F.col(p) / factor, 2)) for p in PRICES}
+    volume = F.when(factor == 1, F.col("volume")).otherwise(F.round(F.col("volume") * factor).cast("long"))
+    return bars.join(splits, "symbol", "left").withColumns(prices | {"volume": volume}).drop("splits")
+
+
 def series_bars(bars: DataFrame) -> DataFrame:
     """``dedupe_bars`` laid out for per-symbol windows.
 

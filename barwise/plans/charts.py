@@ -7,12 +7,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import next_weekday
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
 from barwise.operators import views as V
 from barwise.plans.sql_parts import STORED_BARS_SQL
 from barwise.plans.indicator_tables import INDICATOR_PANEL_SQL
+from barwise.plans.forecasting import DEFAULT_AS_OF, refresh_forecasts
+from barwise.plans.incremental import full_refresh
 from barwise.sources import inputs
+from barwise.sources.tables import TableStore
 
 CHART_FROM = dt.date(2024, 9, 5)
 CHART_TO = dt.date(2024, 11, 12)
@@ -66,6 +70,26 @@ def chart_trend(spark: SparkSession, base_dir: str, symbol: str | None = None) -
     return V.trend(_panel_of(spark, base_dir, symbol))
 
 
+def watchlist_outlook(
+    spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, store: TableStore | None = None
+) -> DataFrame:
+    """Each desk's morning sheet: the latest indicators of its symbols beside the forecast close."""
+    store = store or TableStore.for_run(spark, "watchlist_outlook")
+    day = F.lit(as_of).cast("date")
+    values = ["close", "ma_7_day", "rsi", "stochastic_oscillator", "atr", "adx"]
+    latest = F.max_by(F.struct(F.col("date").alias("last_date"), *values), "date").alias("latest")
+    panel = full_refresh(spark, base_dir, store).where(F.col("date") < day).groupBy("symbol").agg(latest).select("symbol", "latest.*")
+    target = next_weekday(day, 7)
+    forecasts = refresh_forecasts(spark, base_dir, store, as_of).where(F.col("date") == target)
+    ahead = forecasts.groupBy("symbol").agg(F.max("close").alias("forecast_close"))
+    change = F.try_divide(F.col("forecast_close"), F.col("close")) - 1
+    return (
+        B.watchlist_symbols(inputs.watchlists(spark, base_dir), as_of)
+        .join(panel, "symbol", "left").join(ahead, "symbol", "left")
+        .select("desk", "symbol", "last_date", *values, target.alias("forecast_date"), "forecast_close", change.alias("expected_change"))
+    )
+
+
 def daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Close-to-close simple and log returns per bar."""
     return V.daily_returns(_bars(spark, base_dir))

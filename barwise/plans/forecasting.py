@@ -38,17 +38,21 @@ def newest_raw_bars(extracts: DataFrame, runs: DataFrame) -> DataFrame:
     return newest.select("date", "symbol", *[F.col(v).alias(v.lower()) for v in RAW])
 
 
-def window_series(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """(symbol, measure, date, value) of the watched symbols over the trailing window."""
+def window_series(
+    spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, symbols: DataFrame | None = None
+) -> DataFrame:
+    """(symbol, measure, date, value) of the given or the watched symbols over the trailing window."""
     extracts = B.trailing_days(inputs.quote_extracts(spark, base_dir), as_of, WINDOW_DAYS)
     raw = newest_raw_bars(extracts, inputs.fetch_runs(spark, base_dir))
-    chosen = B.chosen_symbols(inputs.watchlists(spark, base_dir), as_of)
+    chosen = B.chosen_symbols(inputs.watchlists(spark, base_dir), as_of) if symbols is None else symbols
     return FC.measure_series(raw.join(chosen, "symbol", "left_semi"))
 
 
-def forecast_rows(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, method: str = "mle") -> DataFrame:
-    """Seven forecast bars per watched symbol with at least one value."""
-    fits = FC.fit_forecasts(window_series(spark, base_dir, as_of), method)
+def forecast_rows(
+    spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, method: str = "mle", symbols: DataFrame | None = None
+) -> DataFrame:
+    """Seven forecast bars per given or watched symbol with at least one value."""
+    fits = FC.fit_forecasts(window_series(spark, base_dir, as_of, symbols), method)
     return FC.assemble(fits, as_of).select(*BAR_COLUMNS)
 
 
@@ -62,9 +66,21 @@ def forecast_css(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFA
     return forecast_rows(spark, base_dir, as_of, "css")
 
 
-def refresh_forecasts(spark: SparkSession, base_dir: str, store: TableStore, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def forecast_fit_report(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """How each forecast series was fitted, to audit the forecast.
+
+    Every chosen symbol with a value in any measure has a row for each of the five.
+    """
+    series = window_series(spark, base_dir, as_of)
+    every = series.select("symbol").distinct().select("symbol", F.explode(F.array(*map(F.lit, FC.MEASURES))).alias("measure"))
+    return every.join(FC.report_fits(series), ["symbol", "measure"], "left").fillna({"series_length": 0, "used_fallback": True})
+
+
+def refresh_forecasts(
+    spark: SparkSession, base_dir: str, store: TableStore, as_of: dt.date | str = DEFAULT_AS_OF, symbols: DataFrame | None = None
+) -> DataFrame:
     """Upsert the maximum-likelihood forecast into the store's forecasts table."""
-    forecasts = forecast_rows(spark, base_dir, as_of, "mle")
+    forecasts = forecast_rows(spark, base_dir, as_of, "mle", symbols)
     return upsert_by_month(store, "forecast_bars", inputs.forecast_bars(spark, base_dir), forecasts).select(*BAR_COLUMNS)
 
 
@@ -88,23 +104,55 @@ def bars_between(spark: SparkSession, base_dir: str, first: dt.date | None, last
     return B.latest_extract_bars(within, inputs.fetch_runs(spark, base_dir))
 
 
+def forecast_errors(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean errors of (forecast, actual) pairs for each key."""
+    err = F.col("forecast") - F.col("actual")
+    return pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("bias"),
+        F.avg(F.when(F.col("actual") != 0, F.abs(err) / F.abs(F.col("actual")))).alias("mape"),
+    )
+
+
 def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error of the stored forecasts against the bars that later arrived, per symbol and measure."""
     stored = inputs.forecast_bars(spark, base_dir)
     fc = FC.measure_series(stored).withColumnRenamed("value", "forecast")
     span = stored.agg(F.min("date"), F.max("date")).first()
     actual = FC.measure_series(bars_between(spark, base_dir, *span)).withColumnRenamed("value", "actual")
-    err = F.col("forecast") - F.col("actual")
-    return (
-        fc.join(actual, ["symbol", "measure", "date"])
-        .groupBy("symbol", "measure")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(F.abs(err)).alias("mae"),
-            F.avg(err).alias("bias"),
-            F.avg(F.when(F.col("actual") != 0, F.abs(err) / F.abs(F.col("actual")))).alias("mape"),
-        )
-    )
+    return forecast_errors(fc.join(actual, ["symbol", "measure", "date"]), ["symbol", "measure"])
+
+
+def forecast_run_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of every recorded forecast run per symbol and measure.
+
+    Of runs made twice on one day the later one counts, with its missing values too.
+    """
+    newest = F.max(F.struct("made_at", *FC.MEASURES)).alias("_n")
+    runs = inputs.forecast_log(spark, base_dir).groupBy("as_of", "symbol", "date").agg(newest).select("as_of", "symbol", "date", "_n.*")
+    span = runs.agg(F.min("date"), F.max("date")).first()
+    fc = FC.measure_series(runs, ["as_of", "symbol"]).withColumnRenamed("value", "forecast")
+    actual = FC.measure_series(bars_between(spark, base_dir, *span)).withColumnRenamed("value", "actual")
+    return forecast_errors(fc.join(actual, ["symbol", "measure", "date"]), ["as_of", "symbol", "measure"])
+
+
+def symbol_refresh(
+    spark: SparkSession, base_dir: str, symbols: list[str] | None = None, as_of: dt.date | str = DEFAULT_AS_OF, store: TableStore | None = None
+) -> DataFrame:
+    """Load the trailing 90 days of the given tickers, renew their forecasts, return the bars.
+
+    Tickers may be typed in any case and with surrounding spaces; the default is every symbol
+    in the landed extracts.
+    """
+    store = store or TableStore.for_run(spark, "symbol_refresh")
+    extracts = inputs.quote_extracts(spark, base_dir)
+    typed = extracts.select("symbol") if symbols is None else spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    chosen = typed.select(normalize_symbol("symbol").alias("symbol")).distinct()
+    batch = B.latest_extract_bars(B.trailing_days(extracts, as_of, WINDOW_DAYS), inputs.fetch_runs(spark, base_dir))
+    bars = upsert_by_month(store, "price_bars", inputs.price_bars(spark, base_dir), batch.join(chosen, "symbol", "left_semi"))
+    refresh_forecasts(spark, base_dir, store, as_of, chosen)
+    return bars.select(*BAR_COLUMNS)
 
 
 def _weekdays(lo: dt.date, hi: dt.date) -> list[dt.date]:
@@ -203,3 +251,17 @@ FROM f JOIN a ON f.date = a.date AND f.symbol = a.symbol AND f.measure = a.measu
 WHERE {not_nan('forecast')} IS NOT NULL AND {not_nan('actual')} IS NOT NULL
 GROUP BY f.symbol, f.measure
 """
+
+FORECAST_RUN_ACCURACY_SQL = f"""
+WITH runs AS (
+    SELECT DISTINCT as_of, symbol, date, open, high, low, close, CAST(volume AS DOUBLE) AS volume FROM forecast_log
+    QUALIFY rank() OVER (PARTITION BY as_of, symbol, date ORDER BY made_at DESC) = 1
+),
+f AS (UNPIVOT runs ON open, high, low, close, volume INTO NAME measure VALUE forecast),
+a AS (UNPIVOT (SELECT date, symbol, open, high, low, close, CAST(volume AS DOUBLE) AS volume FROM ({LATEST_SQL}))
+      ON open, high, low, close, volume INTO NAME measure VALUE actual)
+SELECT f.as_of, f.symbol, f.measure, count(*) AS n, avg(abs(forecast - actual)) AS mae, avg(forecast - actual) AS bias,
+       avg(CASE WHEN actual <> 0 THEN abs(forecast - actual) / abs(actual) END) AS mape
+FROM f JOIN a ON f.date = a.date AND f.symbol = a.symbol AND f.measure = a.measure
+GROUP BY f.as_of, f.symbol, f.measure
+"""

@@ -99,6 +99,22 @@ def daily_bar_load(spark: SparkSession, base_dir: str, store: TableStore | None
     return load_bars(spark, base_dir, store or TableStore.for_run(spark, "daily_bar_load"))
 
 
+def split_adjusted_load(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load landed bars and restate every symbol's history for its latest share splits.
+
+    Vendors restate prices at each fetch, so a loaded bar misses the splits after its fetch, and
+    a stored bar those after the symbol's latest stored day. Both are brought to the newest
+    basis; without a split in between the result is that of ``daily_bar_load``.
+    """
+    store = store or TableStore.for_run(spark, "split_adjusted_load")
+    stored = inputs.price_bars(spark, base_dir)
+    splits = written(B.share_splits(B.eligible_extracts(inputs.quote_extracts(spark, base_dir), inputs.fetch_runs(spark, base_dir))), "splits")
+    last_days = stored.groupBy("symbol").agg(F.max("date").alias("known_on"))
+    old = B.on_newest_basis(stored.join(last_days, "symbol", "left"), splits, "known_on").select(*BAR_COLUMNS)
+    batch = load_batch(spark, base_dir).withColumn("known_on", F.to_date("fetched_at"))
+    return upsert_by_month(store, "price_bars", old, B.on_newest_basis(batch, splits, "known_on")).select(*BAR_COLUMNS)
+
+
 def upsert_change_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch key, whether merging it inserts, updates or leaves the stored bars unchanged."""
     return M.change_split(load_batch(spark, base_dir), inputs.price_bars(spark, base_dir))

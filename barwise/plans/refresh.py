@@ -23,8 +23,10 @@ from barwise.operators import indicators as I
 from barwise.plans.forecasting import DEFAULT_AS_OF, refresh_forecasts
 from barwise.plans.incremental import append_new_rows, ensure_indicator_tables
 from barwise.plans.loading import load_bars
-from barwise.plans.quality_jobs import check_indicator_tables
+from barwise.plans.quality_jobs import check_indicator_tables, write_indicator_tables
 from barwise.plans.snapshot_jobs import SNAPSHOT_SOURCES, take_snapshot
+from barwise.sources import inputs
+from barwise.sources.schemas import BAR_COLUMNS
 from barwise.sources.tables import TableStore, run_concurrently
 
 CHECKS = "check_results"
@@ -36,6 +38,11 @@ def run_daily(spark: SparkSession, base_dir: str, store: TableStore, as_of: dt.d
     loaded = load_bars(spark, base_dir, store)
     refresh_forecasts(spark, base_dir, store, as_of)
     append_new_rows(store, I.indicator_panel(B.series_bars(loaded)))
+    return check_and_snapshot(spark, store)
+
+
+def check_and_snapshot(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Record the fifteen checks of the indicator tables; take the snapshots if all passed."""
     store.overwrite(CHECKS, check_indicator_tables(spark, store))
     results = store.read(CHECKS)
     if results.where(~F.col("passed")).isEmpty():
@@ -45,6 +52,29 @@ def run_daily(spark: SparkSession, base_dir: str, store: TableStore, as_of: dt.d
     return results
 
 
+def repaired_refresh(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Repair the stored bars, then load, append, check and take the snapshots.
+
+    Rows without a date or symbol and all but the greatest row of a repeated key move from the
+    bars to the table ``removed_bars`` with the reason. Returns the five snapshots side by side.
+    """
+    store = store or TableStore.for_run(spark, "repaired_refresh")
+    if not store.exists("price_bars"):
+        stored = inputs.price_bars(spark, base_dir)
+        store.overwrite("removed_bars", B.removed_bars(stored))
+        store.replace_months("price_bars", B.dedupe_bars(stored).select(*BAR_COLUMNS))
+    if not all(store.exists(name) for name in I.INDICATOR_TABLES):
+        write_indicator_tables(I.indicator_panel(B.series_bars(store.read("price_bars"))), store)
+    append_new_rows(store, I.indicator_panel(B.series_bars(load_bars(spark, base_dir, store))))
+    check_and_snapshot(spark, store)
+    snapshots = [store.read(f"{name}_snapshot") for name in ("dma", "rsi", "soc", "atr", "adx")]
+    values = ["ma_7_day", "rsi", "highest_high", "lowest_low", "atr", "adx"]
+    joined = snapshots[0].select("date", "symbol", "close", "ma_7_day")
+    for table in snapshots[1:]:
+        joined = joined.join(table.select("date", "symbol", *[c for c in table.columns if c in values]), ["date", "symbol"])
+    return joined.select("date", "symbol", "close", *values)
+
+
 def daily_refresh(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                   as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The daily job end to end; returns the fifteen check results after the append."""

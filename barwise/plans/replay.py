@@ -20,6 +20,8 @@ groups of any size.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from barwise.plans.incremental import INDICATOR_FULL_REFRESH_SQL, full_refresh
 from barwise.plans.indicator_tables import indicator_frame_sql
 from barwise.plans.sql_parts import ELIGIBLE_SQL, STORED_BARS_SQL
 from barwise.sources import inputs
-from barwise.sources.tables import TableStore
+from barwise.sources.tables import TableStore, written
 
 BATCHES = "replay_batches"
 APPENDS = "replay_appends"
@@ -96,6 +98,15 @@ def replay(spark: SparkSession, base_dir: str, store: TableStore, days_per_job:
     return store.read(APPENDS)
 
 
+def indicator_panel_as_of(spark: SparkSession, base_dir: str, landing_day: dt.date | str = dt.date(2024, 10, 15)) -> DataFrame:
+    """The indicator panel as the daily job held it after ``landing_day``, to reproduce past charts."""
+    landed = F.to_date("landed_at") <= F.lit(landing_day).cast("date")
+    batches = written(landing_batches(inputs.quote_extracts(spark, base_dir), inputs.fetch_runs(spark, base_dir).where(landed)), BATCHES)
+    base = inputs.price_bars(spark, base_dir)
+    appended = replayed_rows(base, batches, day_watermarks(batches, watermark(base)))
+    return I.indicator_panel(B.series_bars(base)).unionByName(appended)
+
+
 def incremental_replay(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                        days_per_job: int = 30) -> DataFrame:
     """All indicator rows the day-by-day job appended, with the values they had then."""

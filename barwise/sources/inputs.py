@@ -37,5 +37,9 @@ def forecast_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_input(spark, base_dir, "forecast_bars")
 
 
+def forecast_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_input(spark, base_dir, "forecast_log")
+
+
 def watchlists(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_input(spark, base_dir, "watchlists")

@@ -61,11 +61,26 @@ WATCHLISTS = T.StructType(
     ]
 )
 
+FORECAST_LOG = T.StructType(
+    [
+        T.StructField("as_of", T.DateType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("made_at", T.TimestampNTZType()),
+    ]
+)
+
 INPUTS = {
     "quote_extracts": QUOTE_EXTRACTS,
     "fetch_runs": FETCH_RUNS,
     "price_bars": BARS,
     "forecast_bars": BARS,
+    "forecast_log": FORECAST_LOG,
     "watchlists": WATCHLISTS,
 }
 
