@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.frames import ASCII_SPACE, ascii_lower, read_documents, same_document, text_hash
+from barwise.llm.frames import ASCII_SPACE, ascii_lower, read_documents, same_document, staged, text_hash
 
 #: A line that a third of all documents hold is spread over this many sorted runs.
 SLICES = 64
@@ -30,7 +30,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int, min_length: int = 1) -> Da
     the last run are kept. Rows equal in id and text are one document.
     """
     key = ascii_lower(F.btrim("line", F.lit(ASCII_SPACE)))
-    lines = (
+    hashed = (
         docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
         .select("doc_id", "text_hash", "position", key.alias("key"))
         .where(F.char_length("key") >= min_length)
@@ -39,6 +39,10 @@ def keep_bitmaps(docs: DataFrame, min_documents: int, min_length: int = 1) -> Da
             F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SLICES)).alias("slice"),
             "doc_id", "text_hash", "position",
         )
+    )
+    # Range partitioning samples its input first; written hashes spare a second pass over the text.
+    lines = (
+        staged(hashed, "line-hashes")
         .repartitionByRange("key", "slice")
         .sortWithinPartitions("key", "slice", "doc_id", "text_hash", "position")
     )
@@ -46,11 +50,12 @@ def keep_bitmaps(docs: DataFrame, min_documents: int, min_length: int = 1) -> Da
     shared = (
         lines.withColumn("occurrence", F.row_number().over(in_document))
         .where("occurrence = 1")
-        .groupBy("key").agg(F.count("*").alias("documents"))
+        .groupBy("key", "slice").agg(F.count("*").alias("documents"))
+        .withColumn("documents", F.sum("documents").over(Window.partitionBy("key")))
         .where(F.col("documents") >= min_documents)
-        .select("key")
+        .select("key", "slice")
     )
-    dropped = lines.join(shared, "key").groupBy("doc_id", "text_hash").agg(
+    dropped = lines.join(shared, ["key", "slice"]).groupBy("doc_id", "text_hash").agg(
         F.array_distinct(F.sort_array(F.collect_list("position"))).alias("dropped")
     )
     return dropped.select("doc_id", "text_hash", _runs(F.col("dropped")).alias("runs"))
