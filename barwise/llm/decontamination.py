@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.frames import ascii_lower, read_documents, same_document, staged, text_hash
+from barwise.llm.frames import ascii_lower, read_documents, same_document, text_hash
+from barwise.sources.tables import written
 
 #: Everything in ASCII that is neither a digit nor a lower-case letter separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -68,7 +69,7 @@ def probes_of(windows: DataFrame, docs: DataFrame) -> DataFrame:
     each = F.lit(None).cast("array<bigint>")
     for n in lengths:
         each = F.when(F.col("size") == n, shingles_of(F.col("words"), n)).otherwise(each)
-    shingles = staged(sized.select("words", "items", F.posexplode(each).alias("offset", "shingle")), "benchmark-shingles")
+    shingles = written(sized.select("words", "items", F.posexplode(each).alias("offset", "shingle")), "benchmark-shingles")
     wanted = shingles.select("shingle").distinct()
     if wanted.count() <= WINDOWS_PER_PASS * WINDOW:
         wanted = F.broadcast(wanted)
@@ -90,7 +91,7 @@ def find_windows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     the distinct ids of their items. Rows equal in id and text are one document of ``copies``
     rows. A missing text has no words.
     """
-    probes = staged(probes_of(item_windows(benchmark, window), docs), "benchmark-probes")
+    probes = written(probes_of(item_windows(benchmark, window), docs), "benchmark-probes")
     lengths = [r[0] for r in probes.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect()] or [SHINGLE]
     passes = max(1, -(-probes.count() // WINDOWS_PER_PASS))
     found = None

@@ -87,9 +87,9 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: int =
             found = pd.DataFrame([classify(t, known.value) for t in texts], columns=["lang_pred", "score", "margin"])
             yield found.astype({"lang_pred": str, "score": float, "margin": "int64"})
 
-    verdict = F.pandas_udf(predict, "lang_pred string, score double, margin long")
+    prediction = F.pandas_udf(predict, "lang_pred string, score double, margin long")
     accepted = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.margin") >= min_margin)
-    return docs.select(F.struct("*").alias("row"), verdict("text").alias("found")).select(
+    return docs.select(F.struct("*").alias("row"), prediction("text").alias("found")).select(
         "row", "found.lang_pred", "found.score", accepted.alias("accepted")
     )
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.frames import ASCII_SPACE, ascii_lower, read_documents, same_document, staged, text_hash
+from barwise.llm.frames import ASCII_SPACE, ascii_lower, read_documents, same_document, text_hash
+from barwise.sources.tables import written
 
 #: A line that a third of all documents hold is spread over this many sorted runs.
 SLICES = 64
@@ -42,7 +43,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int, min_length: int = 1) -> Da
     )
     # Range partitioning samples its input first; written hashes spare a second pass over the text.
     lines = (
-        staged(hashed, "line-hashes")
+        written(hashed, "line-hashes")
         .repartitionByRange("key", "slice")
         .sortWithinPartitions("key", "slice", "doc_id", "text_hash", "position")
     )

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from barwise.llm.frames import read_documents, same_document, staged, text_hash
+from barwise.llm.frames import read_documents, same_document, text_hash
+from barwise.sources.tables import written
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -214,7 +215,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         ends = [F.struct(F.col(end).alias("node"), F.col("least").alias("root")) for end in ("node", "root")]
         moved = larger.join(least, "node").select(F.inline(F.array(*ends)))
-        pairs = staged(moved.where("node != root").distinct(), "components")
+        pairs = written(moved.where("node != root").distinct(), "components")
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == state:
             return pairs
@@ -228,8 +229,8 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     ``component_id`` is its smallest id (null if no member has one). Documents without words
     have fingerprint 0. Repeated rows appear as often as they were given.
     """
-    marked = staged(docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), fingerprints("text").alias("fingerprint")), "fingerprints")
-    classes = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
+    marked = written(docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), fingerprints("text").alias("fingerprint")), "fingerprints")
+    classes = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     roots = connected_components(link_fingerprints(classes.select("fingerprint"), distance))
     rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("component")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -24,7 +25,7 @@ SPACE_RUN = re.compile(r"\s ")
 
 #: Pieces remembered in each Python worker, about 200 bytes each. Texts are encoded in full
 #: whether or not their pieces are remembered.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 #: Characters encoded in one call.
 CHARS_AT_ONCE = 500_000
@@ -92,6 +93,16 @@ class PieceMemory(dict[str, Value]):
 
     def of(self, texts: list[list[str]]) -> list[list[Value]]:
         """The results for the pieces of each text."""
+        # Nothing here forms cycles, and each collection would walk through the whole memory.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return self._of(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _of(self, texts: list[list[str]]) -> list[list[Value]]:
         found = [list(map(self.__getitem__, pieces)) for pieces in texts]
         if not self.new:
             return found

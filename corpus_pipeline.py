@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm import byte_bpe, decontamination, language_id, line_dedup, simhash
-from barwise.llm.frames import read_documents, staged
+from barwise.llm.frames import read_documents
 from barwise.llm.tokenizers import tokenizer_path
+from barwise.sources.tables import written
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir`` and return the last one's result."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        docs = written(stage(spark, docs, sf_dir), name)
     return docs
