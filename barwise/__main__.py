@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of input tables.
 
     python -m barwise JOB BASE_DIR [--show N] [--output PATH] [--master URL]
+                              [--work-dir PATH]
 
 ``--show`` prints the first rows newest first where the result has dates; ``--output`` writes
 the result as Parquet. Jobs that maintain tables also write them to the configured store.
@@ -46,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--output", help="write the result as Parquet to this path")
     parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
+    parser.add_argument("--work-dir", help="shared folder for written tables, unless spark.checkpoint.dir is configured")
     args = parser.parse_args(argv)
 
     job = find_job(args.job)
@@ -55,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     from barwise.operators.views import newest_first
     from barwise.session import build_session
 
-    spark = build_session(f"barwise-{args.job}", master=args.master)
+    spark = build_session(f"barwise-{args.job}", master=args.master, work_dir=args.work_dir)
     result = job(spark, args.base_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

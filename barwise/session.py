@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(app: str = "barwise", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    app: str = "barwise", master: str | None = None, shuffle_partitions: int | None = None, work_dir: str | None = None
+) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
     On a cluster, pass no ``master`` and let the submitter decide; shuffle partitions then
-    come from the cluster's defaults, which AQE coalesces at runtime.
+    come from the cluster's defaults, which AQE coalesces at runtime. ``work_dir`` is the shared
+    folder for written tables where the deployment sets no ``spark.checkpoint.dir``.
     """
     builder = (
         SparkSession.builder.appName(app)
@@ -22,6 +25,8 @@ def build_session(app: str = "barwise", master: str | None = None, shuffle_parti
     )
     if master:
         builder = builder.master(master)
+    if work_dir:
+        builder = builder.config("spark.checkpoint.dir", work_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
