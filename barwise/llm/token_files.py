@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -26,7 +27,7 @@ from barwise.llm.frames import read_documents, text_hash
 from barwise.llm.tokenizers import PieceMemory, in_groups, load_json, shipped, spaced_pieces, tokenizer_path
 from barwise.session import checkpoint_dir
 
-BLOCK = 1024
+BLOCK = 4096
 #: Share of a block's values that the packed width must hold; the rest are exceptions.
 COVERED = 0.95
 #: A segment closes once it holds this many ids. A document is never split.
@@ -97,7 +98,7 @@ def _piece_ids(content: bytes) -> tuple[PieceMemory[bytes], PieceMemory[bytes]]:
     tokenizer = load_json(content)
 
     def ids(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     return PieceMemory(ids), PieceMemory(lambda pieces: ids([" " + p for p in pieces]))
 

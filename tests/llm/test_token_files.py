@@ -11,7 +11,7 @@ from barwise.llm.tokenizers import load_json, tokenizer_path
 from tests.llm.odd_rows import ODD_TEXTS, SCHEMA, document_rows
 
 
-@pytest.mark.parametrize("n", [0, 1, 5, 1023, 1024, 1025, 9000])
+@pytest.mark.parametrize("n", [0, 1, 5, 4095, 4096, 4097, 9000])
 @pytest.mark.parametrize("top", [1, 2, 300, 50_257, 2**32])
 def test_blocks_round_trip(n, top):
     rng = np.random.default_rng(n + top)
