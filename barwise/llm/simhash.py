@@ -180,8 +180,10 @@ def _links_of_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if frame.empty:
             continue
         last = (frame["part"] == frame["part"].iat[-1]) & (frame["shared"] == frame["shared"].iat[-1])
-        waiting.append(frame[~last])
-        if len(waiting[-1]) or (waiting[0]["part"].iat[-1], waiting[0]["shared"].iat[-1]) != (frame["part"].iat[-1], frame["shared"].iat[-1]):
+        if not last.all():
+            yield search(pd.concat([*waiting, frame[~last]]))
+            waiting = []
+        elif waiting and (waiting[0]["part"].iat[0], waiting[0]["shared"].iat[0]) != (frame["part"].iat[0], frame["shared"].iat[0]):
             yield search(pd.concat(waiting))
             waiting = []
         waiting.append(frame[last])

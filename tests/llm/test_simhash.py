@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -69,6 +70,20 @@ def test_groups_match_brute_force(spark, monkeypatch, limit):
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
 
 
+@pytest.mark.parametrize("parts", [[1], [40], [40, 3, 1, 17], [1, 1, 30]])
+@pytest.mark.parametrize("rows", [1, 4, 100])
+def test_parts_spread_over_batches(parts, rows):
+    frame = pd.DataFrame({
+        "part": np.repeat(np.arange(len(parts)), parts), "shared": 0,
+        "fingerprint": np.concatenate([np.arange(n) << 1 for n in parts]).astype("int64"),
+    })
+    batches = [frame[i : i + rows] for i in range(0, len(frame), rows)]
+    got = pd.concat(simhash._links_of_parts(iter(batches)))
+    want = pd.concat(simhash._links_of_parts(iter([frame])))
+    assert sorted(got.itertuples(index=False)) == sorted(want.itertuples(index=False))
+    assert len(got) >= max(parts) - 1
+
+
 def test_long_chains_are_one_component(spark):
     order = list(range(300))
     random.Random(1).shuffle(order)
