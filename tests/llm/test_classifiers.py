@@ -61,6 +61,22 @@ def test_quality_of_unseen_texts(spark):
     assert np.mean(right) > 0.97
 
 
+def test_quality_threshold_does_not_depend_on_the_sample(spark):
+    """Where good and bad texts overlap, the share of texts called bad stays that of the labels."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(2000):
+        good = rng.random() < 0.8
+        loud = rng.gauss(0.35 if good else 0.55, 0.15)
+        words = [w.upper() if rng.random() < loud else w for w in invented(rng, "aa", 40).split()]
+        rows.append((i, " ".join(words), int(good)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    for sample in (150, 6_000):
+        ranking = quality_ranking.learn(docs.drop("quality"), docs.select("doc_id", "quality"), sample)
+        scores = ranking.score(np.stack([quality_ranking.features(t) for _, t, _ in rows]))
+        assert abs(np.mean(scores < quality_ranking.CUT_SCORE) - 0.2) < 0.06
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame(document_rows(ODD_TEXTS), SCHEMA)
     labels = spark.createDataFrame([(4, 1), (5, 1), (6, 0), (8, 1), (2, 0)], "doc_id long, quality int")
