@@ -77,6 +77,14 @@ def test_quality_threshold_does_not_depend_on_the_sample(spark):
         assert abs(np.mean(scores < quality_ranking.CUT_SCORE) - 0.2) < 0.06
 
 
+def test_repeated_id_sends_one_text_to_the_fit(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality_ranking, "fit", lambda better, worse, *_: sizes.append((len(better), len(worse))))
+    docs = spark.createDataFrame([(1, f"text {'x' * i}") for i in range(50)] + [(2, "other")], "doc_id long, text string")
+    quality_ranking.learn(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    assert sizes == [(1, 1)]
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame(document_rows(ODD_TEXTS), SCHEMA)
     labels = spark.createDataFrame([(4, 1), (5, 1), (6, 0), (8, 1), (2, 0)], "doc_id long, quality int")
