@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.frames import id_bucket, read_documents
+from barwise.sources.tables import written
 
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -24,30 +25,33 @@ LEVEL = 6
 #: Long texts are compressed in blocks, each with the fresh dictionary, so that a text cannot
 #: serve as its own dictionary.
 BLOCK_BYTES = 8192
+#: Characters that one text adds to a sample, and that fill a language's sample.
+PIECE_CHARS = 4_000
+SAMPLE_CHARS = 100_000
 
 
-def learn_dictionaries(
-    labelled: DataFrame, texts_per_language: int = 64, longest: int = 4000, languages: int = 200
-) -> dict[str, bytes]:
+def learn_dictionaries(labelled: DataFrame, texts_per_language: int = 1024) -> dict[str, bytes]:
     """Sample text for each language from (doc_id, text, lang), the commonest language first.
 
-    The sample is bounded: for each of the ``languages`` commonest languages, up to
-    ``texts_per_language`` whole texts of 100 to ``longest`` characters, picked by the hash of
-    their ids. Rows without text, language or id are not used.
+    Texts of every length teach: a long one gives a piece from its middle, and short ones are
+    joined until the sample is full. Only the 200 commonest languages are learned. Texts
+    are picked by the hash of their ids; rows without letters, language or id are not used.
     """
-    usable = labelled.where("doc_id is not null and lang is not null").where(F.char_length("text").between(100, longest))
-    draw = F.xxhash64("doc_id")
-    picks = usable.groupBy("lang", F.pmod(draw, F.lit(texts_per_language)).alias("cell")).agg(
-        F.min(F.struct(draw.alias("draw"), "doc_id")).alias("pick"), F.count("*").alias("texts")
-    )
-    cells = picks.select("lang", F.col("pick.doc_id").alias("doc_id"), "texts")
-    # At most texts_per_language rows for a language; the languages are counted in full.
-    common = cells.groupBy("lang").agg(F.sum("texts").alias("total")).orderBy(F.desc("total"), "lang").limit(languages)
-    ranked = common.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("total"), "lang")))
-    chosen = cells.join(F.broadcast(ranked), "lang").select("lang", "doc_id", "rank")
-    texts = usable.join(F.broadcast(chosen), ["lang", "doc_id"]).groupBy("lang", "rank", "doc_id").agg(F.min("text").alias("text"))
+    usable = labelled.where("doc_id is not null and lang is not null").where(F.col("text").rlike(r"\p{L}"))
+    draw, length = F.xxhash64("doc_id"), F.char_length("text")
+    first = F.min(F.struct(draw.alias("draw"), "doc_id", length.alias("length")))
+    picks = usable.groupBy("lang", F.pmod(draw, F.lit(texts_per_language)).alias("cell")).agg(first.alias("pick"), F.count("*").alias("texts"))
+    picks = written(picks.select("lang", "pick.*", "texts"), "language-picks")
+    totals = picks.groupBy("lang").agg(F.sum("texts").alias("total")).orderBy(F.desc("total"), "lang").limit(200)
+    sample, piece = SAMPLE_CHARS, PIECE_CHARS
+    # At most texts_per_language rows for a language.
+    earlier = Window.partitionBy("lang").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    filled = F.coalesce(F.sum(F.least("length", F.lit(piece))).over(earlier), F.lit(0))
+    chosen = picks.withColumn("filled", filled).where(F.col("filled") < sample).join(totals, "lang").select("lang", "doc_id", "total")
+    middle = F.substring("text", F.greatest(F.shiftright(length - piece, 1), F.lit(0)) + 1, F.lit(piece))
+    texts = usable.join(F.broadcast(chosen), ["lang", "doc_id"]).groupBy("lang", "total", "doc_id").agg(F.min(middle).alias("text"))
     samples: dict[str, list[str]] = {}
-    for row in texts.orderBy("rank", "doc_id").collect():
+    for row in texts.orderBy(F.desc("total"), "lang", "doc_id").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
     return {lang: "\n".join(dict.fromkeys(found)).lower().encode() for lang, found in samples.items()}
 

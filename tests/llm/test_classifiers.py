@@ -46,6 +46,16 @@ def test_language_of_odd_rows(spark):
     assert language_id.identify(docs.limit(0), dictionaries).count() == 0
 
 
+def test_texts_of_every_length_teach(spark):
+    rng = random.Random(4)
+    lengths = {"aa": 3, "bb": 2000, "cc": 60}
+    known = [(i, invented(rng, lang, lengths[lang]), lang) for i, lang in enumerate(list(WORDS) * 30)]
+    dictionaries = language_id.learn_dictionaries(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    assert set(dictionaries) == set(WORDS)
+    assert all(len(d) < language_id.SAMPLE_CHARS + 2 * language_id.PIECE_CHARS for d in dictionaries.values())
+    assert all(language_id.classify(invented(rng, lang), tuple(dictionaries.items()))[0] == lang for lang in WORDS)
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(2)
     texts = []
