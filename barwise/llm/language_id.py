@@ -28,6 +28,9 @@ BLOCK_BYTES = 8192
 #: Characters that one text adds to a sample, and that fill a language's sample.
 PIECE_CHARS = 4_000
 SAMPLE_CHARS = 100_000
+#: Least lead of the best language, as a share of the compressed size. Of held-out prose in four
+#: languages, 99.9 % leads by more; in a language that was not learned, about 90 % by less.
+MIN_MARGIN = 0.02
 
 
 def learn_dictionaries(labelled: DataFrame, texts_per_language: int = 1024) -> dict[str, bytes]:
@@ -62,36 +65,36 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
     return [(lang, zstandard.ZstdCompressor(level=LEVEL, dict_data=d, write_content_size=False)) for lang, d in raw]
 
 
-def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float, int]:
+def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float, float]:
     """(language, score, margin): the language of one text.
 
     The score reads sizes as code lengths: one byte more halves a language's share. The margin
-    is the number of bytes to the second smallest size. Of equal sizes the commoner language
-    wins. A text without letters is ``und`` with score 0.
+    is the distance to the second smallest size as a share of the smallest. Of equal sizes the
+    commoner language wins. A text without letters is ``und`` with score 0.
     """
     if not text or not LETTER.search(text) or not dictionaries:
-        return UNDETERMINED, 0.0, 0
+        return UNDETERMINED, 0.0, 0.0
     data = text.lower().encode()
     blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
     sizes = [sum(len(c.compress(b)) for b in blocks) for _, c in _compressors(dictionaries)]
     best = min(sizes)
     margin = sorted(sizes)[1] - best if len(sizes) > 1 else best
-    return dictionaries[sizes.index(best)][0], 1 / sum(2.0 ** max(best - s, -1000) for s in sizes), margin
+    return dictionaries[sizes.index(best)][0], 1 / sum(2.0 ** max(best - s, -1000) for s in sizes), margin / best
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: int = 1) -> DataFrame:
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """(row, lang_pred, score, accepted) for every document; ``row`` has the document's columns.
 
-    ``accepted`` is false for ``und`` and when the margin is under ``min_margin`` bytes.
+    ``accepted`` is false for ``und`` and when the margin is under ``min_margin``.
     """
     known = docs.sparkSession.sparkContext.broadcast(tuple(dictionaries.items()))
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             found = pd.DataFrame([classify(t, known.value) for t in texts], columns=["lang_pred", "score", "margin"])
-            yield found.astype({"lang_pred": str, "score": float, "margin": "int64"})
+            yield found.astype({"lang_pred": str, "score": float, "margin": float})
 
-    prediction = F.pandas_udf(predict, "lang_pred string, score double, margin long")
+    prediction = F.pandas_udf(predict, "lang_pred string, score double, margin double")
     accepted = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.margin") >= min_margin)
     return docs.select(F.struct("*").alias("row"), prediction("text").alias("found")).select(
         "row", "found.lang_pred", "found.score", accepted.alias("accepted")

@@ -56,6 +56,20 @@ def test_texts_of_every_length_teach(spark):
     assert all(language_id.classify(invented(rng, lang), tuple(dictionaries.items()))[0] == lang for lang in WORDS)
 
 
+def test_unlearned_language_is_rejected(spark):
+    rng = random.Random(5)
+    letters = {"aa": "abdeiklmnoprstu", "bb": "cfghjqvwxyzäöüß", "other": "abcdefghijklmnopqrstuvwxyz"}
+    words = {lang: ["".join(rng.choices(found, k=rng.randrange(2, 9))) for _ in range(300)] for lang, found in letters.items()}
+    text = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    dictionaries = {lang: text(lang, 3000).encode() for lang in ("aa", "bb")}
+    rows = [(i, text(lang, n), lang) for i, (lang, n) in enumerate([(lang, n) for lang in ("aa", "bb") for n in (8, 150) for _ in range(10)])]
+    rows += [(100 + i, text("other", 300), "other") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(docs, dictionaries).select("row.lang", "accepted", "lang_pred").collect()
+    assert all(r["accepted"] == (r["lang"] != "other") for r in found)
+    assert all(r["lang_pred"] == r["lang"] for r in found if r["accepted"])
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(2)
     texts = []
