@@ -25,9 +25,10 @@ LEVEL = 6
 #: Long texts are compressed in blocks, each with the fresh dictionary, so that a text cannot
 #: serve as its own dictionary.
 BLOCK_BYTES = 8192
-#: Characters that one text adds to a sample, and that fill a language's sample.
+#: Characters that one text adds to a sample, that fill a language's sample, and of all samples.
 PIECE_CHARS = 4_000
 SAMPLE_CHARS = 100_000
+ALL_SAMPLES_CHARS = 20_000_000
 #: Least lead of the best language, as a share of the compressed size. Of held-out prose in four
 #: languages, 99.9 % leads by more; in a language that was not learned, about 90 % by less.
 MIN_MARGIN = 0.02
@@ -37,7 +38,7 @@ def learn_dictionaries(labelled: DataFrame, texts_per_language: int = 1024) -> d
     """Sample text for each language from (doc_id, text, lang), the commonest language first.
 
     Texts of every length teach: a long one gives a piece from its middle, and short ones are
-    joined until the sample is full. Only the 200 commonest languages are learned. Texts
+    joined until the sample is full. With very many languages each gets a smaller sample. Texts
     are picked by the hash of their ids; rows without letters, language or id are not used.
     """
     usable = labelled.where("doc_id is not null and lang is not null").where(F.col("text").rlike(r"\p{L}"))
@@ -45,8 +46,9 @@ def learn_dictionaries(labelled: DataFrame, texts_per_language: int = 1024) -> d
     first = F.min(F.struct(draw.alias("draw"), "doc_id", length.alias("length")))
     picks = usable.groupBy("lang", F.pmod(draw, F.lit(texts_per_language)).alias("cell")).agg(first.alias("pick"), F.count("*").alias("texts"))
     picks = written(picks.select("lang", "pick.*", "texts"), "language-picks")
-    totals = picks.groupBy("lang").agg(F.sum("texts").alias("total")).orderBy(F.desc("total"), "lang").limit(200)
-    sample, piece = SAMPLE_CHARS, PIECE_CHARS
+    totals = picks.groupBy("lang").agg(F.sum("texts").alias("total"))
+    sample = max(min(SAMPLE_CHARS, ALL_SAMPLES_CHARS // max(totals.count(), 1)), 1)
+    piece = min(PIECE_CHARS, sample)
     # At most texts_per_language rows for a language.
     earlier = Window.partitionBy("lang").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     filled = F.coalesce(F.sum(F.least("length", F.lit(piece))).over(earlier), F.lit(0))

@@ -70,6 +70,15 @@ def test_unlearned_language_is_rejected(spark):
     assert all(r["lang_pred"] == r["lang"] for r in found if r["accepted"])
 
 
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "ALL_SAMPLES_CHARS", 50_000)
+    rng = random.Random(6)
+    known = [(i, invented(rng, "aa", 100), f"l{i % 250}") for i in range(500)]
+    dictionaries = language_id.learn_dictionaries(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    assert len(dictionaries) == 250
+    assert sum(map(len, dictionaries.values())) <= 2 * 50_000
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(2)
     texts = []
