@@ -37,9 +37,10 @@ def shingles_of(words: Column, length: int) -> Column:
 def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Distinct windows (words, items): the word runs to look for and the items that hold them.
 
-    An item shorter than a window is one window. Items without an id or without a word give none.
+    An item shorter than a window is one window. Items without a word give none. Items without an id
+    are searched too, but cannot be named in ``items``.
     """
-    words = benchmark.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    words = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     return (
         words.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, window))).alias("words"))

@@ -22,14 +22,14 @@ def expected(texts, items, size=10):
     windows = {}
     for item_id, text in items:
         w = words(text)
-        for i in range(max(len(w) - size, 0) + 1 if w and item_id is not None else 0):
-            windows.setdefault(tuple(w[i : i + size]), set()).add(item_id)
+        for i in range(max(len(w) - size, 0) + 1 if w else 0):
+            windows.setdefault(tuple(w[i : i + size]), set()).update({item_id} - {None})
     out = []
     for doc_id, text in texts:
         w, hit, found = words(text), set(), set()
         for n in {len(x) for x in windows}:
             for i in range(len(w) - n + 1):
-                if ids := windows.get(tuple(w[i : i + n])):
+                if (ids := windows.get(tuple(w[i : i + n]))) is not None:
                     hit.update(range(i, i + n))
                     found |= ids
         out.append((doc_id, len(w), len(hit), sorted(found)))
@@ -64,6 +64,10 @@ def test_odd_rows(spark):
     assert in_order(result(spark, ODD_TEXTS, ITEMS)) == in_order(expected(ODD_TEXTS, ITEMS))
 
 
+def test_item_without_id_is_found_but_not_named(spark):
+    assert result(spark, [(5, "one id, first text")], [(None, "one id, first text")]) == [(5, 4, 4, [])]
+
+
 def test_random_texts_from_few_words(spark, monkeypatch):
     random.seed(5)
     text = lambda n: " ".join(random.choices("a b c the of".split(), k=n))
