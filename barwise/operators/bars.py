@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import cents, normalize_symbol, whole_volume
@@ -167,16 +167,35 @@ def share_splits(extracts: DataFrame) -> DataFrame:
     return newest.groupBy("symbol").agg(F.collect_list(F.struct("day", F.col("_n.ratio").alias("ratio"))).alias("splits"))
 
 
-def on_newest_basis(bars: DataFrame, splits: DataFrame, known_on: str) -> DataFrame:
-    """Bars restated for the splits after the day ``known_on`` on which their values were read.
+def on_newest_basis(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Bars restated for the splits that their values do not reflect yet.
 
-    A split of ratio r divides earlier prices by r and multiplies earlier volumes by it.
+    ``basis_on`` is the day up to which a bar's values reflect the splits of its symbol; it moves on to
+    the newest split. A split of ratio r divides earlier prices by r and multiplies earlier volumes
+    by it.
     """
-    missed = F.filter("splits", lambda s: (s["day"] > F.col(known_on)) & (s["day"] > F.col("date")))
+    missed = F.filter("splits", lambda s: (s["day"] > F.col("basis_on")) & (s["day"] > F.col("date")))
     factor = F.coalesce(F.aggregate(missed, F.lit(1.0), lambda f, s: f * s["ratio"]), F.lit(1.0))
     prices = {p: F.when(factor == 1, F.col(p)).otherwise(F.round(F.col(p) / factor, 2)) for p in PRICES}
     volume = F.when(factor == 1, F.col("volume")).otherwise(F.round(F.col("volume") * factor).cast("long"))
-    return bars.join(splits, "symbol", "left").withColumns(prices | {"volume": volume}).drop("splits")
+    newest = F.greatest("basis_on", F.array_max("splits.day"))
+    return bars.join(splits, "symbol", "left").withColumns(prices | {"volume": volume, "basis_on": newest}).select(*bars.columns)
+
+
+def behind_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """The bars with a split that their values do not reflect."""
+    missed = F.exists("splits", lambda s: (s["day"] > F.col("basis_on")) & (s["day"] > F.col("date")))
+    return bars.join(splits, "symbol").where(missed).select(*bars.columns)
+
+
+def latest_bars(bars: DataFrame, count: int, until: str | None = None) -> DataFrame:
+    """Each symbol's last ``count`` bars and, if ``until`` names a column with a date, those after it.
+
+    With ``until`` only bars up to that date count towards ``count``.
+    """
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    counted = F.lit(True) if until is None else F.col(until).isNotNull() & (F.col("date") <= F.col(until))
+    return bars.withColumn("_rank", F.count_if(counted).over(newest_first)).where(F.col("_rank") <= count).drop("_rank")
 
 
 def series_bars(bars: DataFrame) -> DataFrame:

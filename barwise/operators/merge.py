@@ -82,23 +82,18 @@ def after_symbol_watermark(rows: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def after_lowest_watermark(rows: DataFrame, targets: list[DataFrame], per_symbol: bool = False) -> DataFrame:
-    """Rows that one target at least does not have yet, judged by the targets' watermarks.
+def lowest_watermarks(targets: list[DataFrame], per_symbol: bool = False) -> DataFrame:
+    """(symbol, mark): how far every one of the targets reaches, one date or one for each symbol.
 
-    Targets written together can differ after a stopped run; the one that is furthest behind
-    decides. With ``per_symbol`` each symbol is judged by itself.
+    Targets written together can differ after a stopped run; the one that is furthest behind decides.
+    A symbol that some target does not have has no mark. Without ``per_symbol`` the result is one row, whose
+    mark is NULL when a target is empty.
     """
     if not per_symbol:
-        marks = [watermark(t) for t in targets]
-        behind = [m.isNull() | (F.col("date") > m) for m in marks]
-        return rows.where(functools.reduce(Column.__or__, behind))
-    tops = [t.where(_keyed(t)).groupBy("symbol").agg(F.max("date").alias("_mark")) for t in targets]
-    lowest = functools.reduce(DataFrame.unionAll, tops).groupBy("symbol").agg(F.min("_mark").alias("_mark"), F.count("*").alias("_targets"))
-    return (
-        rows.join(lowest, "symbol", "left")
-        .where(F.col("_mark").isNull() | (F.col("_targets") < len(targets)) | (F.col("date") > F.col("_mark")))
-        .select(*rows.columns)
-    )
+        tops = functools.reduce(DataFrame.unionAll, [t.agg(F.max("date").alias("top")) for t in targets])
+        return tops.agg(F.when(F.count("top") == len(targets), F.min("top")).alias("mark")).select(F.lit(None).cast("string").alias("symbol"), "mark")
+    tops = functools.reduce(DataFrame.unionAll, [t.where(_keyed(t)).groupBy("symbol").agg(F.max("date").alias("top")) for t in targets])
+    return tops.groupBy("symbol").agg(F.min("top").alias("mark"), F.count("*").alias("_targets")).where(F.col("_targets") == len(targets)).drop("_targets")
 
 
 def late_bars(batch: DataFrame, stored: DataFrame, measures: list[str] = MEASURES) -> DataFrame:

@@ -34,6 +34,10 @@ DEFAULT_AS_OF = dt.date(2024, 11, 9)
 DEFAULT_INSTANT = dt.datetime(2024, 11, 9)
 HISTORY_INSTANT = dt.datetime(2024, 10, 1)
 
+#: The table of each symbol's last bars, and how many earlier bars an indicator depends on.
+LATEST = "latest_bars"
+LOOK_BACK = 14
+
 
 def load_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest eligible cleaned bar per (date, symbol) from the landed extracts."""
@@ -71,27 +75,40 @@ def extract_window(spark: SparkSession, base_dir: str, as_of: dt.date | str = DE
 
 
 def upsert_by_month(
-    store: TableStore, name: str, initial: DataFrame, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] = M.upsert
+    store: TableStore, name: str, initial: DataFrame, batch: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] = M.upsert, touched: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into a dated table of the store and return the committed table.
 
-    Only the months that the batch touches are read and written. The first call starts from
-    ``initial``. A run that stops half way is finished by running it again: merging the same
-    batch twice gives the same table.
+    Only the months of the batch and of the rows ``touched`` are read and written. The first call
+    starts from ``initial`` and publishes the whole table at once. A run that stops half way is
+    finished by running it again: merging the same batch twice gives the same table.
     """
     if not store.exists(name):
         store.replace_months(name, merge(initial, batch))
         return store.read(name)
     batch = written(batch, f"{name}-batch")
+    days = batch.select("date") if touched is None else batch.select("date").unionAll(touched.select("date"))
     # One value for each calendar month.
-    months = [r[0] for r in batch.select(month_of("date")).distinct().collect()]
-    store.replace_months(name, merge(store.read_months(name, months), batch))
+    months = [r[0] for r in days.select(month_of("date")).distinct().collect()]
+    if months:
+        store.replace_months(name, merge(store.read_months(name, months), batch))
     return store.read(name)
 
 
-def load_bars(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
-    """Upsert the load batch into the store's bars table and return the committed table."""
-    return upsert_by_month(store, "price_bars", inputs.price_bars(spark, base_dir), load_batch(spark, base_dir)).select(*BAR_COLUMNS)
+def load_bars(spark: SparkSession, base_dir: str, store: TableStore, batch: DataFrame | None = None) -> DataFrame:
+    """Upsert the load batch into the store's bars table and return the committed table.
+
+    Where the store keeps each symbol's latest bars, they take over restated values first.
+    """
+    if batch is None:
+        batch = load_batch(spark, base_dir)
+    if store.exists(LATEST):
+        latest = store.read(LATEST)
+        known = latest.agg(F.max("date")).scalar()
+        merged = M.upsert(latest, batch.where(F.col("date") <= known))
+        store.overwrite(LATEST, B.latest_bars(merged, LOOK_BACK))
+    return upsert_by_month(store, "price_bars", inputs.price_bars(spark, base_dir), batch).select(*BAR_COLUMNS)
 
 
 def daily_bar_load(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -100,19 +117,25 @@ def daily_bar_load(spark: SparkSession, base_dir: str, store: TableStore | None
 
 
 def split_adjusted_load(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Load landed bars and restate every symbol's history for its latest share splits.
+    """Load landed bars and restate every symbol's whole history for its latest share splits.
 
     Vendors restate prices at each fetch, so a loaded bar misses the splits after its fetch, and
-    a stored bar those after the symbol's latest stored day. Both are brought to the newest
-    basis; without a split in between the result is that of ``daily_bar_load``.
+    a stored bar those after the symbol's latest stored day. The table keeps that day for every row
+    in ``basis_on``: a split that lands later restates the months in which the symbol has older bars. Without a
+    split in between the result is that of ``daily_bar_load``.
     """
     store = store or TableStore.for_run(spark, "split_adjusted_load")
-    stored = inputs.price_bars(spark, base_dir)
     splits = written(B.share_splits(B.eligible_extracts(inputs.quote_extracts(spark, base_dir), inputs.fetch_runs(spark, base_dir))), "splits")
-    last_days = stored.groupBy("symbol").agg(F.max("date").alias("known_on"))
-    old = B.on_newest_basis(stored.join(last_days, "symbol", "left"), splits, "known_on").select(*BAR_COLUMNS)
-    batch = load_batch(spark, base_dir).withColumn("known_on", F.to_date("fetched_at"))
-    return upsert_by_month(store, "price_bars", old, B.on_newest_basis(batch, splits, "known_on")).select(*BAR_COLUMNS)
+    stored = inputs.price_bars(spark, base_dir)
+    last_days = stored.groupBy("symbol").agg(F.max("date").alias("basis_on"))
+    initial = stored.join(last_days, "symbol", "left").select(*BAR_COLUMNS, "basis_on")
+    batch = B.on_newest_basis(load_batch(spark, base_dir).withColumn("basis_on", F.to_date("fetched_at")), splits)
+
+    def merge(bars: DataFrame, loaded: DataFrame) -> DataFrame:
+        return M.upsert(B.on_newest_basis(bars, splits), loaded, measures=[*B.MEASURES, "basis_on"])
+
+    behind = B.behind_splits(store.read("price_bars"), splits) if store.exists("price_bars") else None
+    return upsert_by_month(store, "price_bars", initial, batch, merge, behind).select(*BAR_COLUMNS)
 
 
 def upsert_change_split(spark: SparkSession, base_dir: str) -> DataFrame:

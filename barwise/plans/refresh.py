@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
 from barwise.plans.forecasting import DEFAULT_AS_OF, refresh_forecasts
-from barwise.plans.incremental import append_new_rows, ensure_indicator_tables
-from barwise.plans.loading import load_bars
+from barwise.plans.incremental import append_indicators, ensure_indicator_tables, incremental_update
+from barwise.plans.loading import load_bars, load_batch
 from barwise.plans.quality_jobs import check_indicator_tables, write_indicator_tables
 from barwise.plans.snapshot_jobs import SNAPSHOT_SOURCES, take_snapshot
 from barwise.sources import inputs
 from barwise.sources.schemas import BAR_COLUMNS
-from barwise.sources.tables import TableStore, run_concurrently
+from barwise.sources.tables import TableStore, run_concurrently, written
 
 CHECKS = "check_results"
 
@@ -35,9 +35,10 @@ CHECKS = "check_results"
 def run_daily(spark: SparkSession, base_dir: str, store: TableStore, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Run the daily job against ``store``; returns the committed check results."""
     ensure_indicator_tables(spark, base_dir, store)
-    loaded = load_bars(spark, base_dir, store)
+    batch = written(load_batch(spark, base_dir), "load-batch")
+    load_bars(spark, base_dir, store, batch)
     refresh_forecasts(spark, base_dir, store, as_of)
-    append_new_rows(store, I.indicator_panel(B.series_bars(loaded)))
+    append_indicators(store, batch)
     return check_and_snapshot(spark, store)
 
 
@@ -65,7 +66,7 @@ def repaired_refresh(spark: SparkSession, base_dir: str, store: TableStore | Non
         store.replace_months("price_bars", B.dedupe_bars(stored).select(*BAR_COLUMNS))
     if not all(store.exists(name) for name in I.INDICATOR_TABLES):
         write_indicator_tables(I.indicator_panel(B.series_bars(store.read("price_bars"))), store)
-    append_new_rows(store, I.indicator_panel(B.series_bars(load_bars(spark, base_dir, store))))
+    incremental_update(spark, base_dir, store)
     check_and_snapshot(spark, store)
     snapshots = [store.read(f"{name}_snapshot") for name in ("dma", "rsi", "soc", "atr", "adx")]
     values = ["ma_7_day", "rsi", "highest_high", "lowest_low", "atr", "adx"]

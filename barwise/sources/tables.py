@@ -18,7 +18,8 @@ keeps each table as a folder of *generations*, and each generation as a folder o
   whole generations and whole segments.
 
 - ``replace_months`` keeps a dated table in one folder of generations per month
-  (``{root}/{table}/month=2024-09/g=000001``) and writes only the months it is given. Each month
+  (``{root}/{table}/month=2024-09/g=000001``) and writes only the months it is given. One rename
+  publishes the first build of a table, so a table that exists is complete. Later each month
   changes as a whole; a job that stops between two months is finished by re-running it.
 
 Older generations stay on disk; removing them is left to the operator's retention policy.
@@ -157,20 +158,27 @@ class TableStore:
 
     def replace_months(self, name: str, df: DataFrame, day: str = "date") -> list[str]:
         """Replace the months that ``df`` has rows for and leave all others alone."""
-        staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex}"
-        by_month = df.withColumn("_month", month_of(day)).hint("rebalance", "_month")
-        by_month.write.partitionBy("_month").parquet(staging)
-        months = self._folders(staging, re.compile(r"^_month=(.+)$"))
+        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
+        by_month = df.withColumns({"month": month_of(day), "g": F.lit(f"{0:06d}")}).hint("rebalance", "month")
+        by_month.write.partitionBy("month", "g").parquet(staging)
+        months = self._folders(staging, _MONTH)
+        if not self.exists(name):
+            if not months:
+                df.write.parquet(f"{staging}/month=none/g={0:06d}")
+            self._publish(staging, self.table_dir(name))
+            return months
         for month in months:
-            folder = f"{name}/month={month}"
-            number = max(self.generations(folder), default=-1) + 1
-            self._fs.mkdirs(self._path_cls(self.table_dir(folder)))
-            if not self._rename(f"{staging}/_month={month}", f"{self.table_dir(folder)}/g={number:06d}"):
-                raise RuntimeError(f"another job writes table {name!r}")
-        if not months and not self.exists(name):
-            self.overwrite(f"{name}/month=none", df)
+            new, folder = f"{staging}/month={month}", f"{name}/month={month}"
+            if found := self.generations(folder):
+                self._publish(f"{new}/g={0:06d}", f"{self.table_dir(folder)}/g={found[-1] + 1:06d}")
+            else:
+                self._publish(new, self.table_dir(folder))
         return months
 
+    def _publish(self, src: str, dst: str) -> None:
+        if not self._rename(src, dst):
+            raise RuntimeError(f"another job writes {dst}")
+
     def append(self, name: str, df: DataFrame, segment: int | None = None) -> int | None:
         """Add ``df`` as one segment of the current generation and return its number.
 

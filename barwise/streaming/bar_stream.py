@@ -20,16 +20,15 @@ costs the months it touches.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
 from barwise.plans.incremental import PANEL
-from barwise.plans.loading import upsert_by_month
+from barwise.plans.loading import LOOK_BACK, upsert_by_month
 from barwise.session import checkpoint_dir
 from barwise.sources import inputs
 from barwise.sources.schemas import BAR_COLUMNS, QUOTE_EXTRACTS
@@ -37,6 +36,8 @@ from barwise.sources.tables import TableStore, month_of, run_concurrently, writt
 
 BARS = "price_bars"
 WAITING = "waiting_extracts"
+#: Runs whose waiting rows have been applied.
+APPLIED = "applied_runs"
 
 
 def landed_extracts(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -92,27 +93,39 @@ def merge_newest(base: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
+def reached_rows(bars: DataFrame, changed: DataFrame) -> DataFrame:
+    """The bars whose indicators depend on a ``changed`` (date, symbol): each of those and the 14 after it."""
+    marks = changed.select("date", "symbol").distinct().withColumn("_changed", F.lit(True))
+    before = Window.partitionBy("symbol").orderBy("date").rowsBetween(-LOOK_BACK, Window.currentRow)
+    near = bars.join(marks, ["date", "symbol"], "left").withColumn("_near", F.max("_changed").over(before))
+    return near.where("_near").select(*bars.columns)
+
+
 def update_indicators(store: TableStore, touched: DataFrame) -> None:
-    """Recompute the symbols of ``touched`` (date, symbol) and replace their indicator rows.
+    """Recompute the symbols of ``touched`` (date, symbol) and replace the indicator rows that change.
 
-    A changed bar affects no earlier row, so only the months from the first changed date on are
-    written. The first call builds the tables in full.
+    A changed bar affects its own row and the 14 after it, so only their months are written. Tables that
+    do not exist yet are built in full.
     """
     bars = store.read(BARS)
     if not store.exists(PANEL):
         store.replace_months(PANEL, I.indicator_panel(B.series_bars(bars)))
         months = store.months(PANEL)
     else:
-        first: dt.date | None = touched.agg(F.min("date")).first()[0]
-        if first is None:
-            return
         symbols = touched.select("symbol").distinct()
-        months = [m for m in {*store.months(BARS)} if m != "none" and m >= f"{first:%Y-%m}"]
-        fresh = I.indicator_panel(B.series_bars(bars.join(symbols, "symbol", "left_semi"))).where(month_of("date").isin(months))
-        kept = store.read_months(PANEL, months).join(symbols, "symbol", "left_anti").select(*I.PANEL_COLUMNS)
-        store.replace_months(PANEL, kept.unionByName(fresh))
-    panel = store.read_months(PANEL, months)
-    run_concurrently([lambda n=n, c=c: store.replace_months(n, panel.select(*c)) for n, c in I.INDICATOR_TABLES.items()])
+        series = B.series_bars(bars.join(symbols, "symbol", "left_semi"))
+        # One value for each calendar month.
+        months = [r[0] for r in reached_rows(series, touched).select(month_of("date")).distinct().collect()]
+        if months:
+            fresh = I.indicator_panel(series).where(month_of("date").isin(months))
+            kept = store.read_months(PANEL, months).join(symbols, "symbol", "left_anti").select(*I.PANEL_COLUMNS)
+            store.replace_months(PANEL, kept.unionByName(fresh))
+
+    def publish(name: str, columns: list[str]) -> None:
+        panel = store.read_months(PANEL, months) if store.exists(name) else store.read(PANEL)
+        store.replace_months(name, panel.select(*columns))
+
+    run_concurrently([lambda n=n, c=c: publish(n, c) for n, c in I.INDICATOR_TABLES.items() if months or not store.exists(n)])
 
 
 class BarStreamLoad:
@@ -125,15 +138,17 @@ class BarStreamLoad:
         self.panel = panel
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        ended = self.runs.where("status IN ('succeeded', 'failed')").select("run_id")
-        self.store.append(WAITING, rows.join(ended, "run_id", "left_anti"), segment=batch_id)
+        self.store.append(WAITING, rows.join(self.ended(), "run_id", "left_anti"), segment=batch_id)
         self.apply(rows)
 
+    def ended(self) -> DataFrame:
+        return self.runs.where("status IN ('succeeded', 'failed')").select("run_id")
+
     def apply(self, rows: DataFrame) -> None:
         fetched = written(B.latest_extract_bars(rows, self.runs), "stream-batch")
         if not self.store.exists(BARS):
             self.store.replace_months(BARS, versioned(self.stored_bars))
-        if self.panel and not self.store.exists(PANEL):
+        if self.panel and not all(self.store.exists(name) for name in (PANEL, *I.INDICATOR_TABLES)):
             update_indicators(self.store, fetched)
         if fetched.isEmpty():
             return
@@ -142,12 +157,17 @@ class BarStreamLoad:
             update_indicators(self.store, fetched)
 
     def apply_waiting(self) -> None:
-        """Apply the rows whose run has succeeded since they landed.
-
-        Rows applied before are found again and change nothing.
-        """
-        if self.store.exists(WAITING):
-            self.apply(self.store.read(WAITING))
+        """Apply the rows whose run has succeeded since they landed, once."""
+        if not self.store.exists(WAITING):
+            return
+        waiting = self.store.read(WAITING)
+        if self.store.exists(APPLIED):
+            waiting = waiting.join(self.store.read(APPLIED), "run_id", "left_anti")
+        waiting = written(waiting.join(self.ended(), "run_id", "left_semi"), "ended-runs")
+        if waiting.isEmpty():
+            return
+        self.apply(waiting)
+        self.store.append(APPLIED, waiting.select("run_id").distinct())
 
 
 def run_stream(spark: SparkSession, base_dir: str, store: TableStore, name: str, panel: bool,
