@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from barwise.llm.frames import read_documents
-from barwise.llm.tokenizers import load_ranks, shipped, tokenizer_path
+from barwise.llm.tokenizers import load_ranks, load_whole_pieces, shipped, tokenizer_path
 
 #: Longer texts are encoded in parts of about this many characters.
 PART_CHARS = 200_000
 #: Between a visible character and a space or line feed no token of the split pattern continues.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+#: What the split pattern takes for white space.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Longer runs would exhaust the stack of the split pattern.
+LONG_WHITE = re.compile(rf"(?<![{WHITE}])[{WHITE}]{{10000,}}")
 
 
 def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -33,13 +37,28 @@ def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def encode_text(text: str, ranks: bytes) -> bytes:
+    """Packed ids of a text of any length.
+
+    The split pattern makes one piece of a run of white space, up to its last character if a visible
+    one follows. Very long runs are merged as that piece, past the pattern.
+    """
+    ids, start = [], 0
+    for run in LONG_WHITE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [load_ranks(ranks).encode_ordinary(part) for part in safe_parts(text[start : run.start()])]
+        ids.append(load_whole_pieces(ranks).encode_ordinary(text[run.start() : end]))
+        start = end
+    ids += [load_ranks(ranks).encode_ordinary(part) for part in safe_parts(text[start:])]
+    return b"".join(np.array(part, dtype="<u4").tobytes() for part in ids)
+
+
 def encoder(spark: SparkSession, rank_file: str) -> Callable[[Column], Column]:
     """A column function from text to packed ids. A missing text encodes like an empty one."""
     ranks = shipped(spark, rank_file)
 
     def encode(texts: pd.Series) -> pd.Series:
-        one = load_ranks(ranks.value).encode_ordinary
-        return texts.map(lambda text: b"".join(np.array(one(part), dtype="<u4").tobytes() for part in safe_parts(text or "")))
+        return texts.map(lambda text: encode_text(text or "", ranks.value))
 
     return F.pandas_udf(encode, BinaryType())
 

@@ -18,6 +18,8 @@ from barwise.sources.tables import written
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 SHINGLE = 3
+#: Documents are searched in blocks of this many words, so that the work grows with their length.
+BLOCK_WORDS = 64
 #: Windows probed in one pass over the documents. About 300 bytes each, so a pass broadcasts
 #: 60 MB at most; a larger benchmark takes several passes.
 WINDOWS_PER_PASS = 200_000
@@ -48,10 +50,22 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _occurrences(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row for every shingle of every document; the row at position -1 has no shingle, so
-    that a document without any still appears."""
-    words = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), words_of(F.col("text")).alias("doc_words"))
+def _whole(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), words_of(F.col("text")).alias("doc_words"))
+
+
+def _blocks(docs: DataFrame, window: int) -> DataFrame:
+    """Every document's words in blocks, each with the start of the next one, so that a window which
+    starts in a block lies in it. A document without words has one empty block."""
+    words = _whole(docs)
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("doc_words") - 1, F.lit(0)), F.lit(BLOCK_WORDS))
+    parts = F.transform(firsts, lambda first: F.struct(first.alias("first"), F.slice("doc_words", first + 1, BLOCK_WORDS + window - 1).alias("part")))
+    return words.select("doc_id", "text_hash", F.size("doc_words").alias("n_words"), F.inline(parts)).withColumnRenamed("part", "doc_words")
+
+
+def _occurrences(words: DataFrame, lengths: list[int]) -> DataFrame:
+    """One row for every shingle of ``doc_words``; the row at position -1 has no shingle, so
+    that a row without any still appears."""
     nothing = F.array(F.struct(F.lit(-1).alias("position"), F.lit(None).cast("bigint").alias("shingle")))
     if len(lengths) == 1:
         probes = F.concat(F.array(F.lit(None).cast("bigint")), shingles_of(F.col("doc_words"), lengths[0]))
@@ -74,7 +88,7 @@ def probes_of(windows: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = shingles.select("shingle").distinct()
     if wanted.count() <= WINDOWS_PER_PASS * WINDOW:
         wanted = F.broadcast(wanted)
-    frequency = _occurrences(docs, lengths).join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("frequency"))
+    frequency = _occurrences(_whole(docs), lengths).join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarest = F.min_by(F.struct("shingle", "offset"), F.struct("frequency", "shingle", "offset"))
     # A shingle that no document has rules its window out.
     return (
@@ -99,16 +113,16 @@ def find_windows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     for k in range(passes):
         block = probes.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == k)
         at = F.col("position") - F.col("offset")
-        fits = (at >= 0) & (at + F.size("words") <= F.size("doc_words"))
+        fits = (at >= 0) & (at < BLOCK_WORDS) & (at + F.size("words") <= F.size("doc_words"))
         same = F.slice("doc_words", F.greatest(at, F.lit(0)) + 1, F.size("words")) == F.col("words")
-        places = _occurrences(docs, lengths).withColumnRenamed("shingle", "probed")
+        places = _occurrences(_blocks(docs, window), lengths).withColumnRenamed("shingle", "probed")
         hits = (
             places.join(F.broadcast(block), (F.col("probed") == F.col("shingle")) & fits & same, "left")
-            .where((F.col("position") == -1) | F.col("words").isNotNull())
+            .where(((F.col("position") == -1) & (F.col("first") == 0)) | F.col("words").isNotNull())
             .select(
                 "doc_id", "text_hash", "items",
-                F.when(F.col("position") == -1, F.size("doc_words")).alias("n_words"),
-                F.when(F.col("position") >= 0, F.struct(at.alias("start"), (at + F.size("words")).alias("end"))).alias("span"),
+                F.when(F.col("position") == -1, F.col("n_words")).alias("n_words"),
+                F.when(F.col("position") >= 0, F.struct((F.col("first") + at).alias("start"), (F.col("first") + at + F.size("words")).alias("end"))).alias("span"),
             )
         )
         found = hits if found is None else found.unionAll(hits.where("span is not null"))

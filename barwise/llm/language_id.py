@@ -7,7 +7,6 @@ size names the language. When the two smallest sizes are too close, the choice i
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,7 +19,6 @@ from barwise.llm.frames import id_bucket, read_documents
 from barwise.sources.tables import written
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 LEVEL = 6
 #: Long texts are compressed in blocks, each with the fresh dictionary, so that a text cannot
 #: serve as its own dictionary.
@@ -74,7 +72,7 @@ def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> t
     is the distance to the second smallest size as a share of the smallest. Of equal sizes the
     commoner language wins. A text without letters is ``und`` with score 0.
     """
-    if not text or not LETTER.search(text) or not dictionaries:
+    if not text or not dictionaries or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, 0.0
     data = text.lower().encode()
     blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
@@ -87,7 +85,9 @@ def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> t
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """(row, lang_pred, score, accepted) for every document; ``row`` has the document's columns.
 
-    ``accepted`` is false for ``und`` and when the margin is under ``min_margin``.
+    ``accepted`` is false for ``und`` and when the margin is under ``min_margin``. Where no language was
+    learned, every text is ``und`` and those with letters are accepted, since nothing speaks against
+    them. Repeated rows each get the language of their text.
     """
     known = docs.sparkSession.sparkContext.broadcast(tuple(dictionaries.items()))
 
@@ -98,6 +98,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
 
     prediction = F.pandas_udf(predict, "lang_pred string, score double, margin double")
     accepted = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.margin") >= min_margin)
+    if not dictionaries:
+        accepted = F.coalesce(F.col("row.text").rlike(r"\p{L}"), F.lit(False))
     return docs.select(F.struct("*").alias("row"), prediction("text").alias("found")).select(
         "row", "found.lang_pred", "found.score", accepted.alias("accepted")
     )

@@ -54,6 +54,13 @@ def load_ranks(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=4)
+def load_whole_pieces(content: bytes) -> tiktoken.Encoding:
+    """Ranks that merge a whole text as one piece, without splitting it first."""
+    ranks = load_ranks(content)._mergeable_ranks
+    return tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+
 def spaced_pieces(text: str) -> list[str]:
     """Cut a text before spaces where byte-level BPE never merges.
 
@@ -84,8 +91,9 @@ class PieceMemory(dict[str, Value]):
     When full it keeps what it has: frequent pieces came first.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Value]]):
+    def __init__(self, encode: Callable[[list[str]], list[Value]], remembered: int | None = None):
         self.encode = encode
+        self.remembered = remembered or REMEMBERED
         self.new: dict[str, None] = {}
 
     def __missing__(self, piece: str) -> None:
@@ -108,7 +116,7 @@ class PieceMemory(dict[str, Value]):
             return found
         fresh = dict(zip(self.new, self.encode(list(self.new)), strict=True))
         self.new = {}
-        if len(self) + len(fresh) <= REMEMBERED:
+        if len(self) + len(fresh) <= self.remembered:
             self.update(fresh)
         return [
             [fresh[p] if value is None else value for p, value in zip(pieces, values, strict=True)] if None in values else values

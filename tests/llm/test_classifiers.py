@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from barwise.llm import language_id, quality_ranking
 from tests.llm.odd_rows import ODD_TEXTS, SCHEMA, document_rows
@@ -46,6 +47,18 @@ def test_language_of_odd_rows(spark):
     assert language_id.identify(docs.limit(0), dictionaries).count() == 0
 
 
+def test_texts_without_letters_have_no_language():
+    known = (("en", b"the and of"),)
+    assert [language_id.classify(t, known)[0] for t in ("½ ²", "Ⅷ ½", "12 _!", "", None)] == ["und"] * 5
+    assert language_id.classify("½ a", known)[0] == "en"
+
+
+def test_without_labels_documents_with_letters_are_kept(spark):
+    docs = spark.createDataFrame(document_rows([(1, "some text"), (2, "½ 12"), (3, None)]), SCHEMA)
+    found = language_id.identify(docs, language_id.learn_dictionaries(docs.withColumn("lang", F.lit(None).cast("string"))))
+    assert {r["row"]["doc_id"]: (r["lang_pred"], r["accepted"]) for r in found.collect()} == {1: ("und", True), 2: ("und", False), 3: ("und", False)}
+
+
 def test_texts_of_every_length_teach(spark):
     rng = random.Random(4)
     lengths = {"aa": 3, "bb": 2000, "cc": 60}

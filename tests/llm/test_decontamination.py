@@ -79,6 +79,13 @@ def test_random_texts_from_few_words(spark, monkeypatch):
     assert in_order(result(spark, texts, items)) == want
 
 
+def test_long_text(spark):
+    rng = random.Random(3)
+    invented = [f"w{rng.randrange(5000)}" for _ in range(300_000)]
+    items = [(i, " ".join(invented[at : at + 12])) for i, at in enumerate([0, 57, 64, 150_001, 299_988])]
+    assert result(spark, [(1, " ".join(invented))], items) == expected([(1, " ".join(invented))], items)
+
+
 def test_empty_tables(spark):
     assert result(spark, [], ITEMS) == []
     assert result(spark, [(1, "some words")], []) == [(1, 2, 0, [])]

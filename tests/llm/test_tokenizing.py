@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from barwise.llm import tokenizers
-from barwise.llm.byte_bpe import encode_documents, safe_parts
+from barwise.llm.byte_bpe import encode_documents, encode_text, safe_parts
 from barwise.llm.token_counts import count_tokens
 from barwise.llm.tokenizers import PieceMemory, load_json, load_ranks, spaced_pieces, tokenizer_path
 from tests.llm.odd_rows import ODD_TEXTS, SCHEMA, document_rows
@@ -51,6 +51,16 @@ def test_safe_parts_encode_like_the_whole_text():
         assert [i for p in parts for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+def test_long_white_space():
+    ranks = content("byte_bpe_multi_50k.tiktoken")
+    encoding = load_ranks(ranks)
+    for text in ["a" + " " * 20_000 + "b", "\n" * 15_000, "7" + "\n" * 12_000 + "'s" + " " * 10_001, "a " + " \n" * 9_000 + "é", "\x1c" * 12_000 + " y"]:
+        assert np.frombuffer(encode_text(text, ranks), "<u4").tolist() == encoding.encode_ordinary(text)
+    for space in " \n":  # more than the split pattern survives
+        text = f"go{space * 2_000_000}on"
+        assert encoding.decode_bytes(np.frombuffer(encode_text(text, ranks), "<u4").tolist()) == text.encode()
+
+
 def test_byte_bpe_round_trip(spark):
     encoding = load_ranks(content("byte_bpe_multi_50k.tiktoken"))
     docs = spark.createDataFrame(document_rows(TEXTS), SCHEMA)
@@ -74,6 +84,11 @@ def test_token_counts_and_cache(spark, scratch_dir):
     assert spark.read.parquet(cache).count() == stored == spark.read.parquet(cache).select("digest").distinct().count()
 
 
+def test_tokenizer_that_keeps_white_space_is_refused(spark, scratch_dir):
+    with pytest.raises(ValueError):
+        count_tokens(spark.createDataFrame([], SCHEMA), tokenizer_path("byte_bpe_50k.json"), f"{scratch_dir}/counts")
+
+
 def test_full_memory_still_counts_every_piece(monkeypatch):
     monkeypatch.setattr(tokenizers, "REMEMBERED", 3)
     memory = PieceMemory(lambda pieces: [len(p) for p in pieces])
