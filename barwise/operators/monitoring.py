@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,3 +136,63 @@ def distinct_symbols_per_day(extracts: DataFrame, lg_k: int = 14) -> DataFrame:
     return extracts.groupBy(F.to_date("fetched_at").alias("day")).agg(
         F.hll_sketch_estimate(sketch).alias("symbols")
     )
+
+
+def missing_fetches(runs: DataFrame, symbols: DataFrame, as_of: dt.date | str, days: int) -> DataFrame:
+    """The requests still needed so that succeeded runs cover the ``days`` before ``as_of`` for ``symbols``.
+
+    One row for each unbroken stretch of uncovered calendar days that has a weekday. Run windows are cut
+    to the needed days and repeated ones merged before they are opened up, so a symbol never has more
+    than ``days`` squared of them, however often it was fetched.
+    """
+    end = F.lit(as_of).cast("date")
+    start = F.date_sub(end, days)
+    windows = runs.where("status = 'succeeded'").select(
+        normalize_symbol("symbol").alias("symbol"), F.greatest("window_start", start).alias("first"), F.least("window_end", end).alias("end")
+    )
+    windows = windows.where("first < end").distinct()
+    covered = windows.select("symbol", F.explode(F.sequence("first", F.date_sub("end", 1))).alias("day")).groupBy("symbol").agg(F.collect_set("day").alias("covered"))
+    needed = F.sequence(start, F.date_sub(end, 1))
+    uncovered = F.filter(needed, lambda day: ~F.coalesce(F.array_contains("covered", day), F.lit(False)))
+    lacking = symbols.join(covered, "symbol", "left").select("symbol", F.posexplode(uncovered).alias("place", "day"))
+    # Consecutive days keep their distance to their place in the list.
+    stretches = lacking.groupBy("symbol", F.date_sub("day", F.col("place")).alias("stretch")).agg(
+        F.min("day").alias("window_start"), F.date_add(F.max("day"), 1).alias("window_end"), F.count_if(F.weekday("day") < 5).cast("int").alias("weekdays")
+    )
+    return stretches.where("weekdays > 0").drop("stretch")
+
+
+def split_basis(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Per split, how many earlier bars of its symbol reflect it, and which days still have to be restated.
+
+    A bar reflects the splits that took effect before the day it was loaded.
+    """
+    known = splits.select("symbol", "ex_date", "ratio").distinct()
+    pending = F.col("ex_date") >= F.to_date("loaded_at")
+    day = F.when(pending, F.col("date"))
+    earlier = bars.join(known, "symbol").where("date < ex_date")
+    return earlier.groupBy("symbol", "ex_date", "ratio").agg(
+        F.count_if(~pending).alias("reflected_bars"), F.count_if(pending).alias("pending_bars"),
+        F.min(day).alias("first_pending"), F.max(day).alias("last_pending"),
+    )
+
+
+def drifting_errors(errors: DataFrame, weeks: int) -> DataFrame:
+    """Models whose forecast error grew, from (as_of, symbol, measure, mape).
+
+    The errors after the last ``weeks`` began are compared with all earlier ones of the same model. The
+    drift starts on the run day from which the errors exceed the earlier mean by the greatest sum: a
+    running sum of excess errors, read from the end.
+    """
+    known = errors.where("mape IS NOT NULL").select("as_of", "symbol", "measure", "mape")
+    latest = known.agg(F.max("as_of")).scalar()
+    recent = F.col("as_of") > F.date_sub(latest, 7 * weeks)
+    # One row for each run day, so a model's rows are bounded by the calendar.
+    model = Window.partitionBy("symbol", "measure")
+    mean = lambda rows: F.avg(F.when(rows, F.col("mape"))).over(model)
+    compared = known.withColumn("_recent", recent).select("*", mean(F.col("_recent")).alias("recent_error"), mean(~F.col("_recent")).alias("earlier_error"))
+    excess = F.sum(F.col("mape") - F.col("earlier_error")).over(model.orderBy(F.desc("as_of")))
+    grown = compared.withColumn("_excess", excess).where("recent_error > earlier_error")
+    return grown.groupBy("symbol", "measure", "recent_error", "earlier_error").agg(
+        F.try_divide("recent_error", "earlier_error").alias("growth"), F.max(F.struct("_excess", "as_of"))["as_of"].alias("drift_start")
+    )

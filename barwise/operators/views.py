@@ -112,3 +112,21 @@ def return_quantiles(returns: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
         .select("symbol", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
     )
+
+
+def signal_outcomes(rsi: DataFrame, upper: float, lower: float, horizon: int) -> DataFrame:
+    """What the close did ``horizon`` bars after RSI entered a zone, per symbol and zone.
+
+    ``rsi`` has (symbol, date, close, rsi). An entry is scored when the later bar exists and both closes are
+    positive. A reversal is a fall out of the overbought zone or a rise out of the oversold one.
+    """
+    series = Window.partitionBy("symbol").orderBy("date")
+    zoned = rsi.withColumn("zone", F.when(F.col("rsi") >= upper, "overbought").when(F.col("rsi") <= lower, "oversold"))
+    entry = F.col("zone").isNotNull() & ~F.col("zone").eqNullSafe(F.lag("zone").over(series))
+    entries = zoned.select("symbol", "zone", "close", entry.alias("entry"), F.lead("close", horizon).over(series).alias("later")).where("entry")
+    change = F.when((F.col("close") > 0) & (F.col("later") > 0), F.col("later") / F.col("close") - 1)
+    reversal = F.when(F.col("zone") == "overbought", F.col("later") < F.col("close")).otherwise(F.col("later") > F.col("close"))
+    return entries.withColumn("change", change).groupBy("symbol", "zone").agg(
+        F.count("*").alias("entries"), F.count("change").alias("scored"), F.avg("change").alias("mean_return"),
+        F.count_if(F.col("change").isNotNull() & reversal).alias("reversals"),
+    )

@@ -12,7 +12,7 @@ from barwise.operators import bars as B
 from barwise.operators import indicators as I
 from barwise.operators import views as V
 from barwise.plans.sql_parts import STORED_BARS_SQL
-from barwise.plans.indicator_tables import INDICATOR_PANEL_SQL
+from barwise.plans.indicator_tables import INDICATOR_PANEL_SQL, indicator_sql
 from barwise.plans.forecasting import DEFAULT_AS_OF, refresh_forecasts
 from barwise.plans.incremental import full_refresh
 from barwise.sources import inputs
@@ -100,6 +100,11 @@ def rsi_zone_days(spark: SparkSession, base_dir: str, upper: float = 70.0, lower
     return V.rsi_zones(I.rsi(_bars(spark, base_dir)), upper, lower)
 
 
+def rsi_signal_outcomes(spark: SparkSession, base_dir: str, upper: float = 70.0, lower: float = 30.0, horizon: int = 7) -> DataFrame:
+    """Whether entering an RSI zone told anything about the close ``horizon`` bars later."""
+    return V.signal_outcomes(I.rsi(_bars(spark, base_dir)), upper, lower, horizon)
+
+
 def return_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 1/5/50/95/99th percentile daily returns per symbol."""
     return V.return_quantiles(V.daily_returns(_bars(spark, base_dir)))
@@ -153,3 +158,18 @@ SELECT symbol, count(rsi) AS rsi_days, count(*) FILTER (WHERE rsi >= 70) AS over
 FROM ({INDICATOR_PANEL_SQL}) GROUP BY symbol HAVING count(rsi) > 0
 """
 
+
+RSI_SIGNAL_OUTCOMES_SQL = f"""
+WITH zoned AS (
+    SELECT symbol, date, close, CASE WHEN rsi >= 70 THEN 'overbought' WHEN rsi <= 30 THEN 'oversold' END AS zone
+    FROM ({indicator_sql("rsi")})
+),
+entries AS (
+    SELECT symbol, zone, close, lead(close, 7) OVER w AS later, lag(zone) OVER w AS before FROM zoned
+    WINDOW w AS (PARTITION BY symbol ORDER BY date)
+)
+SELECT symbol, zone, count(*) AS entries, count(*) FILTER (WHERE close > 0 AND later > 0) AS scored,
+       avg(later / close - 1) FILTER (WHERE close > 0 AND later > 0) AS mean_return,
+       count(*) FILTER (WHERE close > 0 AND later > 0 AND CASE zone WHEN 'overbought' THEN later < close ELSE later > close END) AS reversals
+FROM entries WHERE zone IS NOT NULL AND zone IS DISTINCT FROM before GROUP BY symbol, zone
+"""

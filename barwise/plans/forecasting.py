@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from barwise.functions.columns import normalize_symbol, next_weekday
 from barwise.operators import bars as B
 from barwise.operators import forecast as FC
+from barwise.operators.monitoring import drifting_errors
 from barwise.plans.loading import upsert_by_month
 from barwise.plans.sql_parts import LATEST_SQL, norm_symbol, not_nan, watched_sql
 from barwise.sources import inputs
 from barwise.sources.schemas import BAR_COLUMNS
-from barwise.sources.tables import TableStore
+from barwise.sources.tables import TableStore, written
 
 DEFAULT_AS_OF = dt.date(2024, 11, 9)
 WINDOW_DAYS = 90
@@ -137,6 +138,11 @@ def forecast_run_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_errors(fc.join(actual, ["symbol", "measure", "date"]), ["as_of", "symbol", "measure"])
 
 
+def forecast_drift_alert(spark: SparkSession, base_dir: str, weeks: int = 4) -> DataFrame:
+    """Symbols and measures whose recorded forecast errors grew over the last ``weeks``."""
+    return drifting_errors(written(forecast_run_accuracy(spark, base_dir), "run-accuracy"), weeks)
+
+
 def symbol_refresh(
     spark: SparkSession, base_dir: str, symbols: list[str] | None = None, as_of: dt.date | str = DEFAULT_AS_OF, store: TableStore | None = None
 ) -> DataFrame:
@@ -265,3 +271,19 @@ SELECT f.as_of, f.symbol, f.measure, count(*) AS n, avg(abs(forecast - actual))
 FROM f JOIN a ON f.date = a.date AND f.symbol = a.symbol AND f.measure = a.measure
 GROUP BY f.as_of, f.symbol, f.measure
 """
+
+FORECAST_DRIFT_ALERT_SQL = f"""
+WITH errors AS (SELECT as_of, symbol, measure, mape FROM ({FORECAST_RUN_ACCURACY_SQL}) WHERE mape IS NOT NULL),
+parts AS (SELECT *, as_of > (SELECT max(as_of) FROM errors) - 28 AS recent FROM errors),
+means AS (
+    SELECT symbol, measure, avg(mape) FILTER (WHERE recent) AS recent_error, avg(mape) FILTER (WHERE NOT recent) AS earlier_error
+    FROM parts GROUP BY symbol, measure
+),
+sums AS (
+    SELECT symbol, measure, as_of, recent_error, earlier_error,
+           sum(mape - earlier_error) OVER (PARTITION BY symbol, measure ORDER BY as_of DESC) AS excess
+    FROM parts JOIN means USING (symbol, measure) WHERE recent_error > earlier_error
+)
+SELECT symbol, measure, recent_error, earlier_error, recent_error / nullif(earlier_error, 0) AS growth, as_of AS drift_start
+FROM sums QUALIFY row_number() OVER (PARTITION BY symbol, measure ORDER BY excess DESC, as_of DESC) = 1
+"""

@@ -3,12 +3,15 @@ retry chains, ticker hygiene and fetch coverage."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import bars as B
 from barwise.operators import monitoring as MON
 from barwise.operators.merge import watermark
+from barwise.plans.loading import DEFAULT_AS_OF
 from barwise.plans.sql_parts import norm_symbol, watched_sql
 from barwise.sources import inputs
 
@@ -37,6 +40,17 @@ def run_retry_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     return MON.retry_chains(inputs.fetch_runs(spark, base_dir))
 
 
+def fetch_plan(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """The vendor requests still needed for the watched symbols' trailing ``days`` before ``as_of``."""
+    symbols = B.chosen_symbols(inputs.watchlists(spark, base_dir), as_of)
+    return MON.missing_fetches(inputs.fetch_runs(spark, base_dir), symbols, as_of, days)
+
+
+def split_basis_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored histories that mix prices from before and after a share split, with the days to restate."""
+    return MON.split_basis(inputs.split_bars(spark, base_dir), inputs.share_splits(spark, base_dir))
+
+
 def run_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily fetch health per desk."""
     return MON.run_health(inputs.fetch_runs(spark, base_dir))
@@ -118,3 +132,28 @@ SELECT {norm_symbol('raw')} AS symbol, count(DISTINCT raw) AS spellings,
        count(*) FILTER (WHERE raw <> {norm_symbol('raw')}) AS odd_rows
 FROM texts GROUP BY 1 HAVING count(DISTINCT raw) > 1
 """
+
+FETCH_PLAN_SQL = f"""
+WITH needed AS (
+    SELECT w.symbol, CAST(d AS DATE) AS day
+    FROM (SELECT DISTINCT symbol FROM ({watched_sql("2024-11-09 00:00:00")})) w,
+         range(TIMESTAMP '2024-11-09' - INTERVAL 90 DAY, TIMESTAMP '2024-11-09', INTERVAL 1 DAY) t(d)
+),
+lacking AS (
+    SELECT symbol, day, day - CAST(row_number() OVER (PARTITION BY symbol ORDER BY day) AS INTEGER) AS stretch
+    FROM needed n WHERE NOT EXISTS (
+        SELECT 1 FROM fetch_runs r WHERE r.status = 'succeeded' AND {norm_symbol("r.symbol")} = n.symbol
+        AND n.day >= r.window_start AND n.day < r.window_end)
+)
+SELECT symbol, min(day) AS window_start, max(day) + 1 AS window_end, CAST(count(*) FILTER (WHERE isodow(day) < 6) AS INTEGER) AS weekdays
+FROM lacking GROUP BY symbol, stretch HAVING count(*) FILTER (WHERE isodow(day) < 6) > 0
+"""
+
+SPLIT_BASIS_REPORT_SQL = """
+SELECT s.symbol, s.ex_date, s.ratio, count(*) FILTER (WHERE s.ex_date < CAST(b.loaded_at AS DATE)) AS reflected_bars,
+       count(*) FILTER (WHERE s.ex_date >= CAST(b.loaded_at AS DATE)) AS pending_bars,
+       min(b.date) FILTER (WHERE s.ex_date >= CAST(b.loaded_at AS DATE)) AS first_pending,
+       max(b.date) FILTER (WHERE s.ex_date >= CAST(b.loaded_at AS DATE)) AS last_pending
+FROM (SELECT DISTINCT symbol, ex_date, ratio FROM share_splits) s JOIN split_bars b ON b.symbol = s.symbol AND b.date < s.ex_date
+GROUP BY s.symbol, s.ex_date, s.ratio
+"""

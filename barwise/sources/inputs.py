@@ -43,3 +43,11 @@ def forecast_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def watchlists(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_input(spark, base_dir, "watchlists")
+
+
+def split_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_input(spark, base_dir, "split_bars")
+
+
+def share_splits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_input(spark, base_dir, "share_splits")

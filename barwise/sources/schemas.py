@@ -75,6 +75,17 @@ FORECAST_LOG = T.StructType(
     ]
 )
 
+SPLIT_BARS = T.StructType([*BARS.fields, T.StructField("loaded_at", T.TimestampNTZType())])
+
+SHARE_SPLITS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("ex_date", T.DateType()),
+        T.StructField("ratio", T.DoubleType()),
+        T.StructField("announced_at", T.TimestampNTZType()),
+    ]
+)
+
 INPUTS = {
     "quote_extracts": QUOTE_EXTRACTS,
     "fetch_runs": FETCH_RUNS,
@@ -82,6 +93,8 @@ INPUTS = {
     "forecast_bars": BARS,
     "forecast_log": FORECAST_LOG,
     "watchlists": WATCHLISTS,
+    "split_bars": SPLIT_BARS,
+    "share_splits": SHARE_SPLITS,
 }
 
 # Column order of every bar-shaped table (stored bars and stored forecasts).

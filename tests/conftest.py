@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ["quote_extracts", "fetch_runs", "price_bars", "forecast_bars", "forecast_log", "watchlists"]
+INPUT_TABLES = ["quote_extracts", "fetch_runs", "price_bars", "forecast_bars", "forecast_log", "watchlists", "split_bars", "share_splits"]
 
 
 def data_dir(scale: str) -> str:
