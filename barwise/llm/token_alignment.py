@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -31,6 +32,8 @@ from barwise.sources.tables import written
 
 #: A single space between visible characters belongs to the word after it.
 WORD_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Words that each Python worker remembers, about 400 bytes each.
+REMEMBERED = 250_000
 #: At most this many pairs of ids are broadcast, each held by at least that fraction of all
 #: (document, pair) rows; all other pairs are joined by a shuffle.
 COMMON_PAIRS = 500_000
@@ -69,14 +72,14 @@ def token_ends(ends: list[int], tokens: list[bytes]) -> list[int]:
 
 def align(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Word:
     """Group two token lists over the same bytes at their common ends."""
-    place_b = {end: k for k, end in enumerate(ends_b)}
+    common = sorted({*ends_a}.intersection(ends_b))
     groups, links, a, b = [], [], 0, 0
-    for k, end in enumerate(ends_a):
-        if (other := place_b.get(end)) is not None:
-            groups.append(f"{','.join(map(str, ids_a[a : k + 1]))}|{','.join(map(str, ids_b[b : other + 1]))}")
-            links.append(ids_a[k] << 32 | ids_b[other])
-            a, b = k + 1, other + 1
-    return Word(len(ids_a), len(ids_b), len(groups), ";".join(groups), np.array(links, np.int64).tobytes())
+    for end in common:
+        to_a, to_b = ends_a.index(end, a), ends_b.index(end, b)
+        groups.append(f"{','.join(map(str, ids_a[a : to_a + 1]))}|{','.join(map(str, ids_b[b : to_b + 1]))}")
+        links.append(ids_a[to_a] << 32 | ids_b[to_b])
+        a, b = to_a + 1, to_b + 1
+    return Word(len(ids_a), len(ids_b), len(common), ";".join(groups), struct.pack(f"<{len(links)}q", *links))
 
 
 #: A word that one of the tokenizers does not give back byte by byte.
@@ -100,18 +103,21 @@ def word_memory(json_file: bytes, model_file: bytes) -> PieceMemory[Word]:
         protos = second.encode(words, return_type="proto", num_threads=1)
         for text, one, two in zip(spaced, first.encode_batch(spaced, add_special_tokens=False), protos, strict=True):
             data = text.encode()
-            ids_b = [p.id for p in two.pieces]
-            tokens_a, tokens_b = [bytes_a[i] for i in one.ids], [bytes_b[i] for i in ids_b]
+            ids_a, spans_b = one.ids, [(p.id, p.end + 1) for p in two.pieces]
+            ids_b, ends_b = [i for i, _ in spans_b], [end for _, end in spans_b]
+            tokens_a, tokens_b = [bytes_a[i] for i in ids_a], [bytes_b[i] for i in ids_b]
             if b"".join(tokens_a) != data or b"".join(tokens_b) != data:
                 found.append(CHANGED)
                 continue
-            at = [0, *accumulate(len(c.encode()) for c in text)]
-            ends_a = token_ends([at[end] for _, end in one.offsets], tokens_a)
-            ends_b = token_ends([p.end + 1 for p in two.pieces], tokens_b)
-            found.append(align(one.ids, ends_a, ids_b, ends_b))
+            ends_a = [end for _, end in one.offsets]
+            if len(data) > len(text):
+                at = [0, *accumulate(len(c.encode()) for c in text)]
+                ends_a = token_ends([at[end] for end in ends_a], tokens_a)
+                ends_b = token_ends(ends_b, tokens_b)
+            found.append(align(ids_a, ends_a, ids_b, ends_b))
         return found
 
-    return PieceMemory(align_all)
+    return PieceMemory(align_all, REMEMBERED)
 
 
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
