@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pytest
+
+from barwise.llm import repetition as module
 from barwise.llm.repetition import NGRAM_LIMITS, measure, repetition
 from tests.llm.odd_rows import ODD_TEXTS, SCHEMA, document_rows
 
@@ -34,13 +38,15 @@ def plain(text):
 
 
 def test_odd_rows(spark):
-    texts = [(i, t if t is None or len(t) < 20_000 else t[:20_000]) for i, t in ODD_TEXTS]
-    rows = repetition(spark.createDataFrame(document_rows(texts), SCHEMA)).collect()
+    rows = repetition(spark.createDataFrame(document_rows(ODD_TEXTS), SCHEMA)).collect()
     key = lambda r: (r[0] is None, r)
-    assert sorted([tuple(r) for r in rows], key=key) == sorted([(i, *plain(t)) for i, t in texts], key=key)
+    assert sorted([tuple(r) for r in rows], key=key) == sorted([(i, *plain(t)) for i, t in ODD_TEXTS], key=key)
 
 
-def test_random_texts():
+@pytest.mark.parametrize("at_once", [(7, 3), (64, 20), (1_000_000, 250_000)])
+def test_random_texts_in_blocks_of_any_size(monkeypatch, at_once):
+    monkeypatch.setattr(module, "BYTES_AT_ONCE", at_once[0])
+    monkeypatch.setattr(module, "WORDS_AT_ONCE", at_once[1])
     rng = random.Random(8)
     piece = ["a", "b", "ab", "ba", "é", "#", "\n", "\n", "  ", "\t", "x\x0by"]
     texts = [" ".join(rng.choices(piece, k=rng.randrange(120))) for _ in range(400)]
@@ -49,5 +55,15 @@ def test_random_texts():
     assert list(got.itertuples(index=False, name=None)) == [plain(t) for t in texts]
 
 
+def test_memory_of_a_long_text():
+    text = " ".join(str(i * i % 999_983) for i in range(1_500_000)).encode()
+    tracemalloc.start()
+    found = measure([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["n_words"].tolist() == [1_500_000]
+    assert peak < 10 * len(text)
+
+
 def test_empty_table(spark):
     assert repetition(spark.createDataFrame([], SCHEMA)).count() == 0
