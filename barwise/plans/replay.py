@@ -87,11 +87,8 @@ def replay(spark: SparkSession, base_dir: str, store: TableStore, days_per_job:
         group = active[start : start + days_per_job]
         days = [schedule[i].landed_day for i in group]
         affected = batches.where(F.col("landed_day").isin(days)).select("symbol").distinct()
-        rows = replayed_rows(
-            base.join(affected, "symbol", "left_semi"),
-            batches.join(affected, "symbol", "left_semi"),
-            marks.where(F.col("landed_day").isin(days)),
-        )
+        landed = batches.where(F.col("landed_day") <= F.lit(days[-1]))
+        rows = replayed_rows(base.join(affected, "symbol", "left_semi"), landed.join(affected, "symbol", "left_semi"), marks, days)
         store.append(APPENDS, rows, segment=group[-1])
     if not store.exists(APPENDS):
         store.append(APPENDS, I.indicator_panel(base.limit(0)).select(*I.PANEL_COLUMNS), segment=0)
@@ -141,17 +138,14 @@ def drift(replayed: DataFrame, rebuilt: DataFrame, after) -> DataFrame:
 HALO = 15
 
 
-def replayed_rows(base: DataFrame, batches: DataFrame, marks: DataFrame) -> DataFrame:
-    """Every row the day-by-day job appends, with the value it had then, in one pass.
+def replayed_rows(base: DataFrame, batches: DataFrame, marks: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    """Every row the day-by-day job appends on ``days`` (default: all), with the value it had then.
 
     Only keys of a day's batch dated after that day's watermark are appended, each exactly
     once. An append event (landing day, symbol) needs the symbol's bars as of that day from
-    ``HALO`` bars before its first new date; that bound is read off the stored bars (a subset
-    of the bars known that day, so the bound is never too late) with a running count over
-    the stored keys and the events merged in date order. Candidate bars are matched to events
-    on (symbol, month), never on the symbol alone, so each bar meets only the events whose
-    range covers its month; the newest landing up to the event day wins, and one window per
-    event computes the indicators.
+    ``HALO`` bars before its first new date. Each of those bars is a request, answered in one
+    ordered pass over the bar's landed copies and requests that carries the newest copy along;
+    one window per event then computes the indicators.
     """
     stored = B.dedupe_bars(base)
     appended = (
@@ -159,39 +153,51 @@ def replayed_rows(base: DataFrame, batches: DataFrame, marks: DataFrame) -> Data
         .where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
         .select("landed_day", *B.KEY)
     )
-    events = appended.groupBy("landed_day", "symbol").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-
-    keys = stored.select("symbol", "date", F.lit(1).alias("_key"), F.lit(None).cast("date").alias("landed_day"))
-    markers = events.select("symbol", F.col("lo").alias("date"), F.lit(0).alias("_key"), "landed_day")
-    running = Window.partitionBy("symbol").orderBy("date", "_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = keys.unionByName(markers).select("*", F.sum("_key").over(running).alias("_n"))
-    indexed = merged.where("_key = 1").select("symbol", F.col("_n").alias("_i"), F.col("date").alias("lower"))
-    bounds = merged.where("_key = 0").select("symbol", "landed_day", (F.col("_n") - HALO + 1).alias("_i"))
-    lower = bounds.join(indexed, ["symbol", "_i"], "left").select("symbol", "landed_day", "lower")
-
-    first = stored.select(*B.KEY).unionByName(batches.select(*B.KEY)).groupBy("symbol").agg(F.min("date").alias("first"))
-    ranges = events.join(lower, ["symbol", "landed_day"], "left").join(first, "symbol").select(
-        "landed_day", "symbol", F.coalesce("lower", "first").alias("lo"), "hi"
-    )
-    months = ranges.select(
-        "*", F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
+    due = appended if days is None else appended.where(F.col("landed_day").isin(days))
+    events = due.groupBy("landed_day", "symbol").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
 
     never = F.lit("0001-01-01").cast("date")
-    candidates = stored.select(*B.KEY, *B.MEASURES, F.lit(None).cast("date").alias("_from")).unionByName(
-        batches.select(*B.KEY, *B.MEASURES, F.col("landed_day").alias("_from"))
-    ).withColumn("month", F.trunc("date", "month"))
-    matched = months.join(candidates, ["symbol", "month"]).where(
-        F.col("date").between(F.col("lo"), F.col("hi")) & (F.col("_from").isNull() | (F.col("_from") <= F.col("landed_day")))
+    copies = stored.select(*B.KEY, never.alias("day"), F.struct(*B.MEASURES).alias("bar")).unionByName(
+        batches.select(*B.KEY, F.col("landed_day").alias("day"), F.struct(*B.MEASURES).alias("bar"))
     )
-    newest = F.max(F.struct(F.coalesce("_from", never), *B.MEASURES)).alias("_n")
-    resolved = matched.groupBy("landed_day", *B.KEY).agg(newest).select(
-        "landed_day", *B.KEY, *[F.col(f"_n.{m}").alias(m) for m in B.MEASURES]
+    known = copies.groupBy(*B.KEY).agg(F.min("day").alias("since")).withColumn("month", F.trunc("date", "month"))
+    first = known.groupBy("symbol").agg(F.min("date").alias("first"))
+    months = look_back_ranges(events, stored.select(*B.KEY).unionByName(appended.select(*B.KEY)), first).select(
+        "*", F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    requests = months.join(known, ["symbol", "month"]).where(
+        F.col("date").between(F.col("lo"), F.col("hi")) & (F.col("since") <= F.col("landed_day"))
     )
+
+    # A day's copy comes before the requests of that day. One bar has at most one of each a day.
+    in_order = Window.partitionBy(*B.KEY).orderBy("day", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    asked = requests.select(*B.KEY, F.col("landed_day").alias("day"), F.lit(None).cast(copies.schema["bar"].dataType).alias("bar"), F.lit(True).alias("asked"))
+    answered = copies.withColumn("asked", F.lit(False)).unionByName(asked).withColumn("bar", F.last("bar", ignorenulls=True).over(in_order))
+    resolved = answered.where("asked").select(F.col("day").alias("landed_day"), *B.KEY, "bar.*")
     panel = I.indicator_frame(resolved, by=("landed_day", "symbol")).select("landed_day", *I.PANEL_COLUMNS)
     return panel.join(appended, ["landed_day", *B.KEY], "left_semi").select(*I.PANEL_COLUMNS)
 
 
+def look_back_ranges(events: DataFrame, keys: DataFrame, first: DataFrame) -> DataFrame:
+    """``events`` with ``lo`` moved back by ``HALO`` bars, or to the symbol's ``first`` known date.
+
+    ``keys`` are the stored and the appended bars. Those dated before an event's first new date
+    were all known on its landing day, since watermarks only rise. A running count over the bars
+    and events in date order finds the bar to start from. A symbol with fewer of them may have
+    other history: bars that landed after the watermark had passed them, which were not appended.
+    """
+    bars = keys.select("symbol", "date", F.lit(1).alias("is_bar"), F.lit(None).cast("date").alias("landed_day"), F.lit(None).cast("date").alias("hi"))
+    merged = bars.unionByName(events.select("symbol", F.col("lo").alias("date"), F.lit(0).alias("is_bar"), "landed_day", "hi"))
+    running = Window.partitionBy("symbol").orderBy("date", "is_bar").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = merged.withColumn("n", F.sum("is_bar").over(running))
+    numbered = counted.where("is_bar = 1").select("symbol", "n", F.col("date").alias("start"))
+    wanted = counted.where("is_bar = 0").select(
+        "symbol", "landed_day", "hi", (F.col("n") - HALO + 1).alias("n")
+    )
+    found = wanted.join(numbered, ["symbol", "n"], "left").join(first, "symbol")
+    return found.select("landed_day", "symbol", F.coalesce("start", "first").alias("lo"), "hi")
+
+
 def replay_in_one_pass(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
     """The replay's appended rows from :func:`replayed_rows`, committed as one table."""
     if not store.exists(BATCHES):

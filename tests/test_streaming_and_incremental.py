@@ -220,3 +220,14 @@ def test_replay_and_drift_match_equivalent_sql(spark, scratch_dir):
                      duck_rows(base, replay.INCREMENTAL_REPLAY_SQL))
     assert_same_rows(replay.replay_drift_report(spark, base, TableStore(spark, scratch_dir + "/d")),
                      duck_rows(base, replay.REPLAY_DRIFT_REPORT_SQL))
+
+
+def test_look_back_counts_appended_bars_and_falls_back_to_the_first_known_one(spark):
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    keys = spark.createDataFrame([("OLD", day(n)) for n in range(40)] + [("NEW", day(30))], "symbol string, date date")
+    first = spark.createDataFrame([("OLD", day(0)), ("NEW", day(3))], "symbol string, first date")
+    events = [(day(31), "OLD", day(30), day(31)), (day(40), "OLD", day(39), day(39)), (day(31), "NEW", day(30), day(30))]
+    got = replay.look_back_ranges(spark.createDataFrame(events, "landed_day date, symbol string, lo date, hi date"), keys, first)
+    assert {(r.symbol, r.landed_day, r.lo, r.hi) for r in got.collect()} == {
+        ("OLD", day(31), day(30 - replay.HALO), day(31)), ("OLD", day(40), day(39 - replay.HALO), day(39)), ("NEW", day(31), day(3), day(30)),
+    }
