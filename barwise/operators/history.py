@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import rows_equal
@@ -15,25 +15,28 @@ def _same(prefix_a: str, prefix_b: str):
     return rows_equal([(f"{prefix_a}{m}", f"{prefix_b}{m}") for m in MEASURES])
 
 
-def bar_versions(cleaned_eligible: DataFrame, chunk: str = "hour") -> DataFrame:
+def distinct_fetches(cleaned_eligible: DataFrame) -> DataFrame:
+    """The fetches of every bar, exact repeats once."""
+    return cleaned_eligible.select(*KEY, *MEASURES, "fetched_at", "run_id").distinct()
+
+
+def bar_versions(fetches: DataFrame, chunk: str | Column = "hour") -> DataFrame:
     """Versions of every (date, symbol) across fetches.
 
     Fetches of a key are ordered by ``fetched_at`` then ``run_id``. The first opens version
     1; each later fetch whose measures differ from the previous fetch (NULL equal to NULL)
-    opens the next version; identical fetches add nothing. ``valid_to`` is the next
-    version's ``valid_from``.
+    opens the next version; identical fetches and repeated rows add nothing. ``valid_to`` is
+    the next version's ``valid_from``.
 
     A hot symbol is fetched by every desk, so one key can collect very many fetches. The
-    ordered comparison therefore runs inside (key, ``chunk`` of ``fetched_at``) groups, and
-    one summary row per chunk (its first and last fetch and how many versions open inside
-    it) is stitched across chunks with a per-key window over the summaries, bounded by the
-    number of chunks in the fetch period. No window ever holds all fetches of a key.
+    ordered comparison therefore runs inside (key, chunk) groups, and one summary row per chunk
+    (its first and last fetch and how many versions open inside it) is stitched across chunks
+    with a per-key window over the summaries. ``chunk`` is a unit of ``fetched_at`` or a column
+    that grows with the order of a key's fetches, such as the number of a sorted part of the
+    table; with the latter no window holds more than one part.
     """
-    fetches = (
-        cleaned_eligible.select(*KEY, *MEASURES, "fetched_at", "run_id")
-        .distinct()
-        .withColumn("_chunk", F.date_trunc(chunk, "fetched_at"))
-    )
+    number = F.date_trunc(chunk, "fetched_at") if isinstance(chunk, str) else chunk
+    fetches = fetches.select(*KEY, *MEASURES, "fetched_at", "run_id", number.alias("_chunk"))
     in_chunk = Window.partitionBy(*KEY, "_chunk").orderBy("fetched_at", "run_id")
     staged = fetches.select(
         "*",

@@ -47,6 +47,18 @@ def snapshot_merge(history: DataFrame | None, source: DataFrame, key: list[str],
     return closed.unionByName(versions.toDF(*out_cols))
 
 
+def month_digests(source: DataFrame, month: F.Column, key: list[str], updated_at: str) -> DataFrame:
+    """Per month the number of rows and two digests of their keys and change times.
+
+    Neither depends on the order of the rows. A month whose digests stay the same opens no
+    version, since versions follow from keys and change times alone.
+    """
+    row = F.xxhash64(*dict.fromkeys([*key, updated_at]))
+    return source.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("total"), F.bit_xor(row).alias("mixed")
+    )
+
+
 def opening_rows(history: DataFrame, source: DataFrame, key: list[str], updated_at: str) -> DataFrame:
     """The source rows that open a version: keys without an open one, or with an older one."""
     held = history.where("valid_to IS NULL").select(*key, F.col("updated_at").alias("_held"))

@@ -125,8 +125,8 @@ def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_errors(fc.join(actual, ["symbol", "measure", "date"]), ["symbol", "measure"])
 
 
-def forecast_run_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Error of every recorded forecast run per symbol and measure.
+def recorded_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every recorded forecast value beside the bar that later arrived.
 
     Of runs made twice on one day the later one counts, with its missing values too.
     """
@@ -135,7 +135,37 @@ def forecast_run_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     span = runs.agg(F.min("date"), F.max("date")).first()
     fc = FC.measure_series(runs, ["as_of", "symbol"]).withColumnRenamed("value", "forecast")
     actual = FC.measure_series(bars_between(spark, base_dir, *span)).withColumnRenamed("value", "actual")
-    return forecast_errors(fc.join(actual, ["symbol", "measure", "date"]), ["as_of", "symbol", "measure"])
+    return fc.join(actual, ["symbol", "measure", "date"])
+
+
+def forecast_run_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of every recorded forecast run per symbol and measure."""
+    return forecast_errors(recorded_pairs(spark, base_dir), ["as_of", "symbol", "measure"])
+
+
+def forecast_bands(
+    spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, low: float = 0.1, high: float = 0.9
+) -> DataFrame:
+    """The close forecast of every watched symbol with a band from how far earlier ones missed.
+
+    The band spans the ``low`` to ``high`` quantile of the misses of the same symbol and step that
+    were known at ``as_of``; without any it is NULL.
+    """
+    series = written(window_series(spark, base_dir, as_of), "forecast-series")
+    closes = FC.fit_forecasts(series.where("measure = 'close'")).select("symbol", "step", F.round(F.nanvl("value", F.lit(None)), 2).alias("close"))
+    days = FC.forecast_dates(series.select("symbol", F.lit(as_of).cast("date").alias("anchor")).distinct())
+    day = F.lit(as_of).cast("date")
+    past = recorded_pairs(spark, base_dir).where((F.col("measure") == "close") & (F.col("as_of") < day) & (F.col("date") < day))
+    rows = days.join(closes, ["symbol", "step"], "left").join(FC.miss_bands(past, low, high), ["symbol", "step"], "left")
+    return rows.select(
+        "date", "symbol", F.col("step").cast("int").alias("step"), "close", F.coalesce("misses", F.lit(0)).cast("long").alias("misses"),
+        (F.col("close") * (1 + F.col("low_miss"))).alias("low"), (F.col("close") * (1 + F.col("high_miss"))).alias("high"),
+    )
+
+
+def forecast_order_search(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """For each forecast series the autoregressive order that fits best, beside the fit of the order in use."""
+    return FC.report_orders(window_series(spark, base_dir, as_of))
 
 
 def forecast_drift_alert(spark: SparkSession, base_dir: str, weeks: int = 4) -> DataFrame:

@@ -151,9 +151,20 @@ def rejected_extract_rows(spark: SparkSession, base_dir: str, store: TableStore
     return store.read("rejected_extracts")
 
 
+def fetches_in_order(cleaned_eligible: DataFrame) -> DataFrame:
+    """All fetches sorted by bar and time into parts of about equal size, numbered in ``part``.
+
+    A bar with very many fetches spans several parts. They are written, so that a lost executor
+    cannot change where a part ends.
+    """
+    parts = int(cleaned_eligible.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = H.distinct_fetches(cleaned_eligible).repartitionByRange(parts, *B.KEY, "fetched_at", "run_id")
+    return written(ordered.withColumn("part", F.spark_partition_id()), "fetches-in-order")
+
+
 def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     eligible = B.eligible_extracts(inputs.quote_extracts(spark, base_dir), inputs.fetch_runs(spark, base_dir))
-    return H.bar_versions(B.clean_extracts(eligible))
+    return H.bar_versions(fetches_in_order(B.clean_extracts(eligible)), F.col("part"))
 
 
 def bar_revision_history(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -166,7 +177,8 @@ def bar_revision_history(spark: SparkSession, base_dir: str, store: TableStore |
 def bars_as_of(spark: SparkSession, base_dir: str, instant: dt.datetime | str = HISTORY_INSTANT) -> DataFrame:
     """Each bar as the fetches known at ``instant`` showed it."""
     known = inputs.quote_extracts(spark, base_dir).where(F.col("fetched_at") <= F.lit(instant).cast("timestamp_ntz"))
-    return H.versions_as_of(H.bar_versions(B.clean_extracts(B.eligible_extracts(known, inputs.fetch_runs(spark, base_dir)))), instant)
+    eligible = B.eligible_extracts(known, inputs.fetch_runs(spark, base_dir))
+    return H.versions_as_of(H.bar_versions(fetches_in_order(B.clean_extracts(eligible)), F.col("part")), instant)
 
 
 def bar_revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import bars as B
 from barwise.operators import indicators as I
-from barwise.operators.snapshots import opening_rows, snapshot_merge
+from barwise.operators.snapshots import month_digests, opening_rows, snapshot_merge
 from barwise.plans.loading import load_bars
 from barwise.sources import inputs
-from barwise.sources.tables import TableStore, month_of, written
+from barwise.sources.tables import TableStore, in_months, month_of, written
 from barwise.plans.indicator_tables import indicator_sql
 from barwise.plans.sql_parts import LOADED_BARS_SQL, STORED_BARS_SQL, dedupe_sql
 
@@ -33,20 +33,30 @@ SNAPSHOT_SOURCES = {
 def take_snapshot(store: TableStore, indicator: str, panel: DataFrame) -> None:
     """Merge the current indicator rows into ``{indicator}_snapshot``.
 
-    Rows that open no version are left out first, so a run writes only the months in which
-    something changed.
+    A digest per month of the source is kept beside the history. A run compares them, reads only
+    the months whose digest changed, and writes only those in which a version opens. The digests
+    are stored last, so a stopped run compares the same months again.
     """
     name = f"{indicator}_snapshot"
     cols = SNAPSHOT_SOURCES[indicator]
     key = ["date", "symbol"]
     source = panel.select(*cols)
-    if not store.exists(name):
+    digests = written(month_digests(source, month_of("date"), key, "date"), f"{name}-digests")
+    if store.exists(name):
+        changed = digests
+        if store.exists(f"{name}_digests"):
+            changed = digests.join(store.read(f"{name}_digests"), digests.columns, "left_anti")
+        months = [r.month for r in changed.select("month").collect()]
+        if not months:
+            return
+        candidates = source.where(in_months("date", months))
+        changes = written(opening_rows(store.read_months(name, months), candidates, key, "date"), f"{name}-changes")
+        opened = [r[0] for r in changes.select(month_of("date")).distinct().collect()]
+        if opened:
+            store.replace_months(name, snapshot_merge(store.read_months(name, opened), changes, key, "date", cols))
+    else:
         store.replace_months(name, snapshot_merge(None, source, key, "date", cols))
-        return
-    changes = written(opening_rows(store.read(name), source, key, "date"), f"{name}-changes")
-    months = [r[0] for r in changes.select(month_of("date")).distinct().collect()]
-    if months:
-        store.replace_months(name, snapshot_merge(store.read_months(name, months), changes, key, "date", cols))
+    store.overwrite(f"{name}_digests", digests)
 
 
 def snapshot_twice(spark: SparkSession, base_dir: str, indicator: str, store: TableStore | None = None) -> DataFrame:

@@ -30,6 +30,7 @@ under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import time
 import uuid
@@ -69,6 +70,15 @@ def month_of(day: str) -> Column:
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
+def in_months(day: str, months: list[str]) -> Column:
+    """Rows of the given months. The first and the last day reach the scan as pushed filters."""
+    dated = sorted(m for m in months if m != "none")
+    if len(dated) < len(months) or not dated:
+        return month_of(day).isin(months)
+    first, last = (F.lit(dt.date.fromisoformat(f"{m}-01")) for m in (dated[0], dated[-1]))
+    return F.col(day).between(first, F.last_day(last)) & month_of(day).isin(months)
+
+
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 

@@ -188,3 +188,21 @@ def test_chunked_versions_equal_one_chunk_per_key(spark):
     hourly = sorted(bar_versions(eligible, "hour").collect(), key=str)
     whole = sorted(bar_versions(eligible, "year").collect(), key=str)
     assert hourly == whole
+
+
+def test_versions_of_a_bar_that_spans_sorted_parts(spark):
+    from barwise.operators.history import bar_versions
+
+    # An invented bar that one hour's runs fetch 400 times, beside a quiet one.
+    fetches = spark.range(400).selectExpr(
+        "DATE'2024-03-01' AS date", "'HOT' AS symbol", "1D AS open", "2D AS high", "0.5D AS low",
+        "CAST(id DIV 7 % 3 AS DOUBLE) AS close", "10L AS volume",
+        "TIMESTAMP_NTZ'2024-07-01 09:00:00' + make_dt_interval(0, 0, 0, id) AS fetched_at", "id AS run_id",
+    )
+    quiet = fetches.where("run_id = 3").withColumn("symbol", F.lit("CALM"))
+    fetches = fetches.unionByName(fetches.where("run_id % 50 = 0")).unionByName(quiet)
+    ordered = loading.fetches_in_order(fetches)
+    assert ordered.where("symbol = 'HOT'").select("part").distinct().count() > 4
+    got = sorted(bar_versions(ordered, F.col("part")).collect(), key=str)
+    assert got == sorted(bar_versions(fetches, "year").collect(), key=str)
+    assert len(got) == 400 // 7 + 1 + 1

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from barwise.operators import bars as B
+from barwise.operators import indicators as I
 from barwise.operators import quality as Q
 from barwise.operators.snapshots import snapshot_merge
-from barwise.plans import snapshot_jobs
+from barwise.plans import quality_jobs, snapshot_jobs
+from barwise.sources import inputs
 from barwise.sources.schemas import BARS, QUOTE_EXTRACTS
+from barwise.sources.tables import TableStore
 from tests.conftest import data_dir
 
 D = dt.date
@@ -85,3 +91,42 @@ def test_snapshot_job_one_open_version_per_key(spark):
     assert history.where("valid_to IS NOT NULL").count() == 0
     assert history.groupBy("date", "symbol").count().where("count > 1").count() == 0
     assert history.select("version_id").distinct().count() == history.count()
+
+
+def test_checks_after_appends_equal_a_full_count(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    panel = I.stored_panel(inputs.price_bars(spark, data_dir("sf0.001"))).select(*I.PANEL_COLUMNS)
+    tables = quality_jobs.write_indicator_tables(panel.where("date < '2024-08-01'"), store)
+
+    def checked():
+        got = sorted(quality_jobs.check_indicator_tables(spark, store).collect())
+        assert got == sorted(Q.key_checks(spark, {name: store.read(name) for name in tables}).collect())
+        return got
+
+    first = checked()
+    generation = store.generations("key_counts")
+    assert checked() == first and store.generations("key_counts") == generation
+    for name, columns in I.INDICATOR_TABLES.items():
+        store.append(name, panel.where("date >= '2024-07-20' OR date IS NULL").select(*columns))  # repeats some days
+    second = checked()
+    assert sum(r.violations for r in second) > sum(r.violations for r in first)
+    store.append("rsi", panel.where("symbol IS NULL").select(*I.INDICATOR_TABLES["rsi"]))
+    store.overwrite("dma", panel.limit(0).select(*I.INDICATOR_TABLES["dma"]))
+    checked()
+
+
+def test_snapshot_reads_only_months_whose_keys_changed(spark, scratch_dir, monkeypatch):
+    store = TableStore(spark, scratch_dir)
+    panel = I.indicator_panel(B.series_bars(inputs.price_bars(spark, data_dir("sf0.001")))).persist()
+    snapshot_jobs.take_snapshot(store, "dma", panel.where("date < '2024-08-01' OR date >= '2024-09-01'"))
+    read, real = [], store.read_months
+    monkeypatch.setattr(store, "read_months", lambda name, months: read.append((name, set(months))) or real(name, months))
+    snapshot_jobs.take_snapshot(store, "dma", panel.withColumn("close", F.lit(1.0)))
+    assert {m for name, months in read if name == "dma_snapshot" for m in months if len(months) == 1} == {"2024-08"}
+    monkeypatch.undo()
+    history = store.read("dma_snapshot")
+    assert history.count() == panel.count() == history.select("date", "symbol").distinct().count()
+    before = store.generations("dma_snapshot_digests")
+    snapshot_jobs.take_snapshot(store, "dma", panel)
+    assert store.generations("dma_snapshot_digests") == before
+    panel.unpersist()
