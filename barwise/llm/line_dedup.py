@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from barwise.llm.frames import ASCII_SPACE, ascii_lower, read_documents, same_document, text_hash
 from barwise.sources.tables import written
 
-#: A line that a third of all documents hold is spread over this many sorted runs.
-SLICES = 64
+#: A line that very many documents hold is spread over sorted runs of at most about this many
+#: documents each, and over 64 runs at least.
+DOCUMENTS_PER_SLICE = 100_000
 
 
 def lines_of(text: Column) -> Column:
@@ -30,6 +31,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int, min_length: int = 1) -> Da
     lines. ``runs`` holds the lengths of alternating runs of lines, kept ones first; lines after
     the last run are kept. Rows equal in id and text are one document.
     """
+    slices = max(64, docs.count() // DOCUMENTS_PER_SLICE)
     key = ascii_lower(F.btrim("line", F.lit(ASCII_SPACE)))
     hashed = (
         docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
@@ -37,7 +39,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int, min_length: int = 1) -> Da
         .where(F.char_length("key") >= min_length)
         .select(
             F.unhex(F.md5("key")).alias("key"),
-            F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SLICES)).alias("slice"),
+            F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(slices)).alias("slice"),
             "doc_id", "text_hash", "position",
         )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections import Counter
 
+from barwise.llm import line_dedup
 from barwise.llm.line_dedup import keep_bitmaps, without_shared_lines
 from tests.llm.odd_rows import ODD_TEXTS, SCHEMA, document_rows
 
@@ -46,6 +47,12 @@ def test_runs_of_shared_lines_at_every_place(spark):
     assert in_order(result(spark, texts, 10)) == in_order(expected(texts, 10))
 
 
+def test_larger_tables_have_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "DOCUMENTS_PER_SLICE", 1)
+    texts = [(i, f"Menu\nown {i}\nhalf {i % 2}") for i in range(150)]
+    assert in_order(result(spark, texts, 10)) == in_order(expected(texts, 10))
+
+
 def test_bitmaps_only_for_documents_that_lose_lines(spark):
     texts = [(1, "a\nb\nb\nc"), (2, "B \nx"), (3, "y")]
     docs = spark.createDataFrame(document_rows(texts), SCHEMA)
