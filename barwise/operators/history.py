@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,11 +85,19 @@ def bar_versions(fetches: DataFrame, chunk: str | Column = "hour") -> DataFrame:
     )
 
 
-def versions_as_of(history: DataFrame, instant: dt.datetime | str) -> DataFrame:
-    """The version of each key that was current at ``instant``; keys first seen later are absent."""
-    t = F.lit(instant).cast("timestamp_ntz")
-    current = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
-    return history.where(current).select(*KEY, *MEASURES, "valid_from")
+def current_versions(fetches: DataFrame) -> DataFrame:
+    """The newest version of each bar, with the time of the fetch that opened it.
+
+    It opened with the first fetch after the last one that showed other values. Two maxima and a
+    minimum tell, all combined before their shuffle, so that the fetches of a bar need no order.
+    """
+    newest = fetches.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "run_id", *MEASURES)).alias("_newest"))
+    compared = fetches.join(newest, KEY).select(
+        *KEY, *MEASURES, F.struct("fetched_at", "run_id").alias("_at"), *[F.col("_newest")[m].alias(f"_n_{m}") for m in MEASURES]
+    )
+    other = compared.where(~_same("", "_n_")).groupBy(*KEY).agg(F.max("_at").alias("_other"))
+    since = compared.where(_same("", "_n_")).join(other, KEY, "left").where(F.col("_other").isNull() | (F.col("_at") > F.col("_other")))
+    return since.groupBy(*KEY, *MEASURES).agg(F.min("_at")["fetched_at"].alias("valid_from"))
 
 
 def revision_audit(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def bars_as_of(spark: SparkSession, base_dir: str, instant: dt.datetime | str =
     """Each bar as the fetches known at ``instant`` showed it."""
     known = inputs.quote_extracts(spark, base_dir).where(F.col("fetched_at") <= F.lit(instant).cast("timestamp_ntz"))
     eligible = B.eligible_extracts(known, inputs.fetch_runs(spark, base_dir))
-    return H.versions_as_of(H.bar_versions(fetches_in_order(B.clean_extracts(eligible)), F.col("part")), instant)
+    return H.current_versions(B.clean_extracts(eligible))
 
 
 def bar_revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
