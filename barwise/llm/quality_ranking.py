@@ -8,16 +8,16 @@ is a quantile of the training scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from barwise.llm.frames import id_bucket, read_documents
+from barwise.sources.tables import written
 
 SPACES = [9, 10, 11, 12, 13, 32]
 N_FEATURES = 256 + 6
@@ -59,65 +59,113 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(matrix @ self.weights - self.threshold + shift, -500, 500)))
 
 
-def fit(
-    better: np.ndarray, worse: np.ndarray, each_better: float = 1.0, each_worse: float = 1.0,
-    pairs: int = 40_000, ridge: float = 1e-3, seed: int = 0,
-) -> Ranking:
-    """Learn from the features of good and of bad documents.
+@dataclass(frozen=True)
+class Measured:
+    """The ``doc_id`` and ``features`` (32-bit floats) of all documents with one label."""
 
-    Draws ``pairs`` random preference pairs and minimizes their logistic loss by Newton steps.
-    The threshold is the quantile of all training scores that leaves the share of bad documents
-    below it, where a sampled document counts for ``each_better`` or ``each_worse`` labelled ones.
-    Without documents of both kinds every document scores ``CUT_SCORE``.
-    """
-    if not len(better) or not len(worse):
-        return Ranking(np.zeros(N_FEATURES), 0.0)
+    rows: DataFrame
+    count: int
+
+    def __len__(self) -> int:
+        return self.count
+
+
+def matrix_of(found: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(found), "<f4").reshape(-1, N_FEATURES).astype(float)
+
+
+def preference_pairs(better: np.ndarray, worse: np.ndarray, fewest: int, seed: int = 0) -> np.ndarray:
+    """Feature differences of at least ``fewest`` random pairs, in which every document takes part."""
     rng = np.random.default_rng(seed)
-    gaps = better[rng.integers(len(better), size=pairs)] - worse[rng.integers(len(worse), size=pairs)]
+    n = max(fewest, len(better), len(worse))
+    drawn = [np.concatenate([rng.permutation(len(side)) for _ in range(-(-n // len(side)))])[:n] for side in (better, worse)]
+    return better[drawn[0]] - worse[drawn[1]]
+
+
+def likeliest_weights(gaps: np.ndarray, ridge: float) -> np.ndarray:
+    """Minimize the logistic loss of preference pairs by Newton steps."""
     weights = np.zeros(gaps.shape[1])
     for _ in range(30):
         wrong = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
-        slope = ridge * weights - gaps.T @ wrong / pairs
-        curve = (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / pairs + ridge * np.eye(len(weights))
+        slope = ridge * weights - gaps.T @ wrong / len(gaps)
+        curve = (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / len(gaps) + ridge * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
-    scores = np.concatenate([better, worse]) @ weights
-    order = np.argsort(scores)
-    counts = np.repeat([each_better, each_worse], [len(better), len(worse)])[order]
-    places = (np.cumsum(counts) - counts / 2) / counts.sum()
-    return Ranking(weights, float(np.interp(len(worse) * each_worse / counts.sum(), places, scores[order])))
+    return weights
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> Ranking:
-    """Fit on documents labelled with ``quality`` 1 or 0.
+def in_blocks(better: Measured, worse: Measured, block: int) -> DataFrame:
+    """Deal all documents to blocks of about ``block`` with both labels in each.
 
-    The weights come from at most ``sample`` labelled documents of each quality, picked by the hash
-    of their ids; the threshold follows the shares of both qualities among all labels. Ids with contradictory labels, missing ids and missing labels are not used.
+    Documents of the commoner label are in one block each, those of a rare one in as many as it
+    takes to give every block about 100 of them.
+    """
+    blocks = -(-max(len(better), len(worse)) // block)
+
+    def dealt(side: Measured, quality: int) -> DataFrame:
+        copies = min(blocks, -(-100 * blocks // len(side)))
+        first = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+        places = F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), lambda i: (first + i) % blocks)
+        return side.rows.select(F.explode(places).alias("block"), "doc_id", F.lit(quality).alias("quality"), "features")
+
+    return dealt(better, 1).unionAll(dealt(worse, 0))
+
+
+def fit(better: Measured, worse: Measured, block: int = 6_000, pairs: int = 40_000, ridge: float = 1e-3) -> Ranking:
+    """Learn from all good and all bad documents.
+
+    Every block of documents finds the weights under which its preference pairs, ``pairs`` or more,
+    are likeliest; the ranking has their mean, where a block counts by its documents. The threshold leaves
+    the share of bad documents below it among the scores of all (to a ten-thousandth of their
+    number). Without documents of both kinds every document scores ``CUT_SCORE``.
+    """
+    if not len(better) or not len(worse):
+        return Ranking(np.zeros(N_FEATURES), 0.0)
+
+    def weights_of(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("doc_id")
+        good, bad = (matrix_of(frame["features"][frame["quality"] == q]) for q in (1, 0))
+        found = [likeliest_weights(preference_pairs(good, bad, pairs), ridge)] if len(good) and len(bad) else []
+        return pd.DataFrame({"weights": found, "documents": [len(frame)] * len(found)})
+
+    found = in_blocks(better, worse, block).groupBy("block").applyInPandas(weights_of, "weights array<double>, documents long")
+    place = found.select("documents", F.posexplode("weights").alias("place", "weight"))
+    means = place.groupBy("place").agg((F.sum(F.col("weight") * F.col("documents")) / F.sum("documents")).alias("weight")).orderBy("place")
+    weights = np.array([r["weight"] for r in means.collect()])
+
+    def weigh(found: pd.Series) -> pd.Series:
+        return pd.Series(matrix_of(found) @ weights)
+
+    scores = better.rows.unionAll(worse.rows).select(F.pandas_udf(weigh, DoubleType())("features").alias("score"))
+    share = len(worse) / (len(better) + len(worse))
+    below = scores.agg(F.percentile_approx("score", F.lit(share), F.lit(10_000))).first()[0]
+    above = scores.where(F.col("score") > below).agg(F.min("score")).first()[0]
+    return Ranking(weights, below if above is None else (below + above) / 2)
+
+
+def learn(docs: DataFrame, labels: DataFrame, block: int = 6_000) -> Ranking:
+    """Fit on every document labelled with ``quality`` 1 or 0, comparing about ``block`` at a time.
+
+    Ids with contradictory labels, missing ids and missing labels are not used.
     """
     agreed = (
         labels.where("doc_id is not null and quality in (0, 1)")
         .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
         .where("quality = other").select("doc_id", "quality")
     )
-    totals = dict(agreed.groupBy("quality").count().collect())
-    each_worse, each_better = (max(totals.get(q, 0) / sample, 1.0) for q in (0, 1))
-    draw = F.xxhash64("doc_id")
-    picks = [agreed.where(F.col("quality") == q).orderBy(draw, "doc_id").limit(sample) for q in (0, 1)]
-    # Two samples of fixed size.
-    chosen = docs.join(F.broadcast(picks[0].unionAll(picks[1])), "doc_id")
-
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "quality": frame["quality"], "features": [features(t).astype("<f4").tobytes() for t in frame["text"]]})
-
-    measured = chosen.select("doc_id", "quality", "text").mapInPandas(measure, "doc_id long, quality int, features binary")
+
+    def measure(texts: pd.Series) -> pd.Series:
+        return pd.Series([features(t).astype("<f4").tobytes() for t in texts], dtype=object)
+
+    # Features are far smaller than texts, so they are what the join moves.
+    measured = docs.select("doc_id", F.pandas_udf(measure, BinaryType())("text").alias("features")).join(agreed, "doc_id")
     # One text for each id, however many documents repeat it.
-    measured = measured.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).toPandas().sort_values("doc_id")
-    matrix = np.frombuffer(b"".join(measured["features"]), "<f4").reshape(-1, N_FEATURES).astype(float)
-    good = measured["quality"].to_numpy() == 1
-    return fit(matrix[good], matrix[~good], each_better, each_worse)
+    measured = written(measured.groupBy("doc_id", "quality").agg(F.min("features").alias("features")), "quality-features")
+    totals = dict(measured.groupBy("quality").count().collect())
+    worse, better = (Measured(measured.where(F.col("quality") == q).select("doc_id", "features"), totals.get(q, 0)) for q in (0, 1))
+    return fit(better, worse, block)
 
 
 def score_documents(docs: DataFrame, ranking: Ranking, columns: list[Column | str]) -> DataFrame:

@@ -140,3 +140,24 @@ def test_quality_of_odd_rows(spark):
     nothing = quality_ranking.learn(docs, labels.limit(0))
     assert {round(r["score"], 6) for r in quality_ranking.score_documents(docs, nothing, ["doc_id"]).collect()} == {0.3}
     assert quality_ranking.score_documents(docs.limit(0), ranking, ["doc_id"]).count() == 0
+
+
+def test_every_labelled_document_takes_part(spark):
+    def measured(ids):
+        return quality_ranking.Measured(spark.createDataFrame([(i, bytearray(b"x")) for i in ids], "doc_id long, features binary"), len(ids))
+
+    rows = quality_ranking.in_blocks(measured(range(900)), measured(range(900, 907)), 200).collect()
+    assert sorted(r["doc_id"] for r in rows if r["quality"]) == list(range(900))
+    assert {(r["block"], r["doc_id"]) for r in rows if not r["quality"]} == {(b, i) for b in range(5) for i in range(900, 907)}
+
+    better, worse = np.diag(np.arange(1.0, 31)), np.zeros((4, 30))
+    assert {gap.sum() for gap in quality_ranking.preference_pairs(better, worse, 10)} == set(range(1, 31))
+
+
+def test_labels_beyond_one_block_move_the_threshold_and_the_weights(spark):
+    """Only one good text in 300 has digits, and none of the bad ones."""
+    rng = random.Random(8)
+    rows = [(i, invented(rng, "aa", 30) + (" 0123456789" * 9 if i % 300 == 7 else "" if i % 3 else "!!!!"), int(i % 3 > 0 or i % 300 == 7)) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    ranking = quality_ranking.learn(docs.drop("quality"), docs.select("doc_id", "quality"), 200)
+    assert all(ranking.weights[48:58] > 0)
