@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -130,3 +131,9 @@ def test_snapshot_reads_only_months_whose_keys_changed(spark, scratch_dir, monke
     snapshot_jobs.take_snapshot(store, "dma", panel)
     assert store.generations("dma_snapshot_digests") == before
     panel.unpersist()
+
+
+def test_a_key_of_several_tables_is_counted_once_for_all(spark):
+    bars = inputs.price_bars(spark, data_dir("sf0.001"))
+    plan = Q.key_counts({"a": bars, "b": bars})._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[date#\d+, symbol#\d+\]", plan)
