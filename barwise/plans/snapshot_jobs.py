@@ -15,7 +15,7 @@ from barwise.operators import indicators as I
 from barwise.operators.snapshots import month_digests, opening_rows, snapshot_merge
 from barwise.plans.loading import load_bars
 from barwise.sources import inputs
-from barwise.sources.tables import TableStore, in_months, month_of, written
+from barwise.sources.tables import TableStore, by_month, in_months, month_of, written
 from barwise.plans.indicator_tables import indicator_sql
 from barwise.plans.sql_parts import LOADED_BARS_SQL, STORED_BARS_SQL, dedupe_sql
 
@@ -33,6 +33,9 @@ SNAPSHOT_SOURCES = {
 def take_snapshot(store: TableStore, indicator: str, panel: DataFrame) -> None:
     """Merge the current indicator rows into ``{indicator}_snapshot``.
 
+    ``panel`` is read several times, so it should be a written table. The change time is part of the
+    key: a run opens versions and never closes one, so that new versions join the old ones as they are.
+
     A digest per month of the source is kept beside the history. A run compares them, reads only
     the months whose digest changed, and writes only those in which a version opens. The digests
     are stored last, so a stopped run compares the same months again.
@@ -53,18 +56,23 @@ def take_snapshot(store: TableStore, indicator: str, panel: DataFrame) -> None:
         changes = written(opening_rows(store.read_months(name, months), candidates, key, "date"), f"{name}-changes")
         opened = [r[0] for r in changes.select(month_of("date")).distinct().collect()]
         if opened:
-            store.replace_months(name, snapshot_merge(store.read_months(name, opened), changes, key, "date", cols))
+            new = snapshot_merge(None, by_month(changes), key, "date", cols)
+            store.replace_months(name, store.read_months(name, opened).unionByName(new), placed=True)
     else:
-        store.replace_months(name, snapshot_merge(None, source, key, "date", cols))
+        store.replace_months(name, snapshot_merge(None, by_month(source), key, "date", cols), placed=True)
     store.overwrite(f"{name}_digests", digests)
 
 
 def snapshot_twice(spark: SparkSession, base_dir: str, indicator: str, store: TableStore | None = None) -> DataFrame:
     """Snapshot over the stored bars, load the landed extracts, snapshot again; return the history."""
     store = store or TableStore.for_run(spark, f"{indicator}_snapshot")
-    take_snapshot(store, indicator, I.indicator_panel(B.series_bars(inputs.price_bars(spark, base_dir))))
-    loaded = load_bars(spark, base_dir, store)
-    take_snapshot(store, indicator, I.indicator_panel(B.series_bars(loaded)))
+
+    def snapshot(bars: DataFrame) -> None:
+        panel = I.indicator_panel(B.series_bars(bars)).select(*SNAPSHOT_SOURCES[indicator])
+        take_snapshot(store, indicator, written(panel, f"{indicator}-rows"))
+
+    snapshot(inputs.price_bars(spark, base_dir))
+    snapshot(load_bars(spark, base_dir, store))
     return store.read(f"{indicator}_snapshot")
 
 

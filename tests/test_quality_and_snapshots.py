@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import bars as B
@@ -137,3 +138,19 @@ def test_a_key_of_several_tables_is_counted_once_for_all(spark):
     bars = inputs.price_bars(spark, data_dir("sf0.001"))
     plan = Q.key_counts({"a": bars, "b": bars})._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Aggregate \[date#\d+, symbol#\d+\]", plan)
+
+
+@pytest.mark.parametrize("indicator", list(snapshot_jobs.SNAPSHOT_SOURCES))
+def test_later_snapshot_adds_versions_without_shuffling_the_old_ones(spark, scratch_dir, monkeypatch, indicator):
+    store = TableStore(spark, scratch_dir)
+    stored = inputs.price_bars(spark, data_dir("sf0.001")).where("date >= '2024-07-01'")
+    panel = I.indicator_panel(B.series_bars(stored)).persist()
+    snapshot_jobs.take_snapshot(store, indicator, panel.where("symbol < 'M'"))
+    plans, real = [], store.replace_months
+    monkeypatch.setattr(store, "replace_months", lambda name, df, **how: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or real(name, df, **how))
+    snapshot_jobs.take_snapshot(store, indicator, panel)
+    assert len(plans) == 1 and "Join" not in plans[0]
+    columns = snapshot_jobs.SNAPSHOT_SOURCES[indicator]
+    want = snapshot_merge(None, panel, ["date", "symbol"], "date", columns)
+    assert sorted(map(str, store.read(f"{indicator}_snapshot").select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    panel.unpersist()
