@@ -123,7 +123,7 @@ def update_indicators(store: TableStore, touched: DataFrame) -> None:
 
     def publish(name: str, columns: list[str]) -> None:
         panel = store.read_months(PANEL, months) if store.exists(name) else store.read(PANEL)
-        store.replace_months(name, panel.select(*columns))
+        store.replace_months(name, panel.select(*columns), placed=True)
 
     run_concurrently([lambda n=n, c=c: publish(n, c) for n, c in I.INDICATOR_TABLES.items() if months or not store.exists(n)])
 
@@ -146,14 +146,10 @@ class BarStreamLoad:
 
     def apply(self, rows: DataFrame) -> None:
         fetched = written(B.latest_extract_bars(rows, self.runs), "stream-batch")
-        if not self.store.exists(BARS):
-            self.store.replace_months(BARS, versioned(self.stored_bars))
-        if self.panel and not all(self.store.exists(name) for name in (PANEL, *I.INDICATOR_TABLES)):
-            update_indicators(self.store, fetched)
-        if fetched.isEmpty():
-            return
-        upsert_by_month(self.store, BARS, self.stored_bars, fetched, merge_newest)
-        if self.panel:
+        changes = not fetched.isEmpty()
+        if changes or not self.store.exists(BARS):
+            upsert_by_month(self.store, BARS, self.stored_bars, fetched, merge_newest)
+        if self.panel and (changes or not all(self.store.exists(name) for name in (PANEL, *I.INDICATOR_TABLES))):
             update_indicators(self.store, fetched)
 
     def apply_waiting(self) -> None:

@@ -118,3 +118,10 @@ def test_append_from_the_latest_bars_equals_the_full_build(spark, scratch_dir, p
     assert rows_of(got) == rows_of(want)
     latest = B.latest_bars(B.series_bars(store.read("price_bars")), loading.LOOK_BACK)
     assert rows_of(store.read(loading.LATEST).select(*latest.columns)) == rows_of(latest)
+
+
+def test_first_stream_run_writes_every_month_once(spark, scratch_dir, recent_inputs):
+    store = TableStore(spark, scratch_dir)
+    bar_stream.indicator_stream_update(spark, recent_inputs, store)
+    for table in (bar_stream.BARS, incremental.PANEL, *I.INDICATOR_TABLES):
+        assert {len(store.generations(f"{table}/month={m}")) for m in store.months(table)} == {1}
