@@ -145,9 +145,9 @@ def replayed_rows(base: DataFrame, batches: DataFrame, marks: DataFrame, days: l
     once. An append event (landing day, symbol) needs the symbol's bars as of that day from
     ``HALO`` bars before its first new date. Each of those bars is a request, answered in one
     ordered pass over the bar's landed copies and requests that carries the newest copy along;
-    one window per event then computes the indicators.
+    one window per event then computes the indicators. Bars before a symbol's first request are
+    left out as early as they are read.
     """
-    stored = B.dedupe_bars(base)
     appended = (
         batches.join(marks.where("appends"), "landed_day")
         .where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
@@ -156,13 +156,21 @@ def replayed_rows(base: DataFrame, batches: DataFrame, marks: DataFrame, days: l
     due = appended if days is None else appended.where(F.col("landed_day").isin(days))
     events = due.groupBy("landed_day", "symbol").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
 
+    keyed = base.where("date IS NOT NULL AND symbol IS NOT NULL").select(*B.KEY)
+    first = keyed.unionByName(batches.select(*B.KEY)).groupBy("symbol").agg(F.min("date").alias("first"))
+    ranges = written(look_back_ranges(events, keyed.distinct().unionByName(appended.select(*B.KEY)), first), "look-back")
+    reach = written(ranges.groupBy("symbol").agg(F.min("lo").alias("reach")), "reach")
+
+    def near(bars: DataFrame) -> DataFrame:
+        return bars.join(reach, "symbol").where("date >= reach").select(*bars.columns)
+
+    stored, batches = B.dedupe_bars(near(base)), near(batches)
     never = F.lit("0001-01-01").cast("date")
     copies = stored.select(*B.KEY, never.alias("day"), F.struct(*B.MEASURES).alias("bar")).unionByName(
         batches.select(*B.KEY, F.col("landed_day").alias("day"), F.struct(*B.MEASURES).alias("bar"))
     )
     known = copies.groupBy(*B.KEY).agg(F.min("day").alias("since")).withColumn("month", F.trunc("date", "month"))
-    first = known.groupBy("symbol").agg(F.min("date").alias("first"))
-    months = look_back_ranges(events, stored.select(*B.KEY).unionByName(appended.select(*B.KEY)), first).select(
+    months = ranges.select(
         "*", F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
     requests = months.join(known, ["symbol", "month"]).where(

@@ -231,3 +231,12 @@ def test_look_back_counts_appended_bars_and_falls_back_to_the_first_known_one(sp
     assert {(r.symbol, r.landed_day, r.lo, r.hi) for r in got.collect()} == {
         ("OLD", day(31), day(30 - replay.HALO), day(31)), ("OLD", day(40), day(39 - replay.HALO), day(39)), ("NEW", day(31), day(3), day(30)),
     }
+
+
+def test_replay_leaves_out_bars_before_the_first_request_early(spark):
+    base = data_dir("sf0.001")
+    stored = inputs.price_bars(spark, base)
+    batches = replay.landing_batches(inputs.quote_extracts(spark, base), inputs.fetch_runs(spark, base))
+    rows = replay.replayed_rows(stored, batches, replay.day_watermarks(batches, M.watermark(stored)))
+    merged = rows._jdf.queryExecution().optimizedPlan().toString().split("max(struct(close")[1]
+    assert "reach#" in merged.split("Relation")[0]
