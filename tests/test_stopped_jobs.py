@@ -125,3 +125,10 @@ def test_first_stream_run_writes_every_month_once(spark, scratch_dir, recent_inp
     bar_stream.indicator_stream_update(spark, recent_inputs, store)
     for table in (bar_stream.BARS, incremental.PANEL, *I.INDICATOR_TABLES):
         assert {len(store.generations(f"{table}/month={m}")) for m in store.months(table)} == {1}
+
+
+def test_latest_bars_of_a_stored_table_are_chosen_before_the_shuffle(spark):
+    stored = inputs.price_bars(spark, data_dir("sf0.001"))
+    got = B.latest_series_bars(stored, loading.LOOK_BACK)
+    assert rows_of(got) == rows_of(B.latest_bars(B.series_bars(stored), loading.LOOK_BACK).select(*got.columns))
+    assert "WindowGroupLimit" in got._jdf.queryExecution().optimizedPlan().toString()
