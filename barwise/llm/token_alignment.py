@@ -1,22 +1,22 @@
 """Aligns the tokens of two tokenizers over the same texts, and counts which ids go together.
 
 A byte-level BPE and a SentencePiece model cut a text in different places. Where both end a token
-at the same byte, the text falls into groups of tokens that cover the same bytes. The spans that both
-libraries report give most ends directly; tokens that end inside a character, such as the bytes of
-an emoji, are placed by the bytes they decode to.
+at the same byte, the text falls into groups of tokens that cover the same bytes. Tokens are placed by
+the bytes they decode to, which must give back the text; so those that end inside a character, such
+as the bytes of an emoji, have their place too.
 
 Neither tokenizer joins a visible character to a following space, so a text is aligned word by word
-and every worker remembers the words it has seen.
+and every worker remembers the words it has seen. New words are joined and aligned in one go, because
+a large corpus has far more different words than fit in memory.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, batched, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,8 @@ from barwise.sources.tables import written
 WORD_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Words that each Python worker remembers, about 400 bytes each.
 REMEMBERED = 250_000
+#: New words encoded in one call.
+WORDS_AT_ONCE = 1_000
 #: At most this many pairs of ids are broadcast, each held by at least that fraction of all
 #: (document, pair) rows; all other pairs are joined by a shuffle.
 COMMON_PAIRS = 500_000
@@ -57,29 +59,22 @@ def byte_decoder() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(ends: list[int], tokens: list[bytes]) -> list[int]:
-    """Byte ends of tokens from reported ends, which never point inside a character.
+def align(ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.ndarray, words: np.ndarray) -> list[Word]:
+    """Group two token lists over the same bytes at their common ends, for each word that ends at ``words``."""
+    common, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+    links = (ids_a[last_a] << 32 | ids_b[last_b]).tobytes()
+    to_a, to_b, to_group = (np.searchsorted(ends, words, "right") for ends in (ends_a, ends_b, common))
 
-    Of several tokens reported to end at the same byte only the last one does.
-    """
-    exact: list[int] = []
-    for k, token in enumerate(tokens):
-        before = exact[-1] if exact else 0
-        shared = (k + 1 < len(ends) and ends[k + 1] <= ends[k]) or ends[k] <= before
-        exact.append(before + len(token) if shared else ends[k])
-    return exact
-
-
-def align(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Word:
-    """Group two token lists over the same bytes at their common ends."""
-    common = sorted({*ends_a}.intersection(ends_b))
-    groups, links, a, b = [], [], 0, 0
-    for end in common:
-        to_a, to_b = ends_a.index(end, a), ends_b.index(end, b)
-        groups.append(f"{','.join(map(str, ids_a[a : to_a + 1]))}|{','.join(map(str, ids_b[b : to_b + 1]))}")
-        links.append(ids_a[to_a] << 32 | ids_b[to_b])
-        a, b = to_a + 1, to_b + 1
-    return Word(len(ids_a), len(ids_b), len(common), ";".join(groups), struct.pack(f"<{len(links)}q", *links))
+    # Each group lists its A tokens and then its B tokens; what follows a token tells where it stands.
+    after_a, after_b = np.full(len(ids_a), ","), np.full(len(ids_b), ",")
+    after_a[last_a], after_b[last_b], after_b[to_b - 1] = "|", ";", "\n"
+    order = np.argsort(np.concatenate([2 * np.searchsorted(common, ends_a), 2 * np.searchsorted(common, ends_b) + 1]), kind="stable")
+    ids, after = np.concatenate([ids_a, ids_b])[order], np.concatenate([after_a, after_b])[order]
+    groups = "".join(chain.from_iterable(zip(map(str, ids.tolist()), after.tolist()))).split("\n")
+
+    n_a, n_b, n_groups = (np.diff(to, prepend=0).tolist() for to in (to_a, to_b, to_group))
+    parts = pairwise([0, *(8 * to_group).tolist()])
+    return [Word(*row, links[start:end]) for *row, (start, end) in zip(n_a, n_b, n_groups, groups, parts)]
 
 
 #: A word that one of the tokenizers does not give back byte by byte.
@@ -97,25 +92,25 @@ def word_memory(json_file: bytes, model_file: bytes) -> PieceMemory[Word]:
     piece = second.id_to_piece
     bytes_b = [bytes([int(piece(i)[1:-1], 16)]) if second.is_byte(i) else piece(i).replace("▁", " ").encode() for i in range(len(second))]
 
+    def align_joined(words: list[str]) -> list[Word]:
+        """Words that may stand side by side in one text, encoded in one call."""
+        joined = " ".join(words)
+        data = f" {joined}".encode()
+        ids_a, ids_b = first.encode_batch_fast([f" {joined}"], add_special_tokens=False)[0].ids, second.encode(joined)
+        tokens_a, tokens_b = [bytes_a[i] for i in ids_a], [bytes_b[i] for i in ids_b]
+        if b"".join(tokens_a) != data or b"".join(tokens_b) != data:
+            half = len(words) // 2
+            return align_joined(words[:half]) + align_joined(words[half:]) if half else [CHANGED]
+        sizes = map(len, words) if joined.isascii() else (len(w.encode()) for w in words)
+        ends_a, ends_b, ends = (np.fromiter(accumulate(lengths), np.int64) for lengths in (map(len, tokens_a), map(len, tokens_b), (n + 1 for n in sizes)))
+        return align(np.array(ids_a), ends_a, np.array(ids_b), ends_b, ends)
+
     def align_all(words: list[str]) -> list[Word]:
-        found = []
-        spaced = [f" {w}" for w in words]
-        protos = second.encode(words, return_type="proto", num_threads=1)
-        for text, one, two in zip(spaced, first.encode_batch(spaced, add_special_tokens=False), protos, strict=True):
-            data = text.encode()
-            ids_a, spans_b = one.ids, [(p.id, p.end + 1) for p in two.pieces]
-            ids_b, ends_b = [i for i, _ in spans_b], [end for _, end in spans_b]
-            tokens_a, tokens_b = [bytes_a[i] for i in ids_a], [bytes_b[i] for i in ids_b]
-            if b"".join(tokens_a) != data or b"".join(tokens_b) != data:
-                found.append(CHANGED)
-                continue
-            ends_a = [end for _, end in one.offsets]
-            if len(data) > len(text):
-                at = [0, *accumulate(len(c.encode()) for c in text)]
-                ends_a = token_ends([at[end] for end in ends_a], tokens_a)
-                ends_b = token_ends(ends_b, tokens_b)
-            found.append(align(ids_a, ends_a, ids_b, ends_b))
-        return found
+        # White space at the end of a word would run into the space before the next one.
+        alone = {w: align_joined([w])[0] for w in words if w.strip() != w or not w}
+        joined = [w for w in words if w not in alone]
+        found = alone | dict(zip(joined, chain.from_iterable(align_joined(list(part)) for part in batched(joined, WORDS_AT_ONCE)), strict=True))
+        return [found[w] for w in words]
 
     return PieceMemory(align_all, REMEMBERED)
 

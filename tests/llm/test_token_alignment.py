@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from barwise.llm import token_alignment
 from barwise.llm.token_alignment import align_documents, document_alignment
 from barwise.llm.tokenizers import tokenizer_path
 from tests.llm.odd_rows import ODD_TEXTS, SCHEMA, document_rows
@@ -67,3 +68,35 @@ def test_odd_rows(spark, common_pairs):
 def test_empty_table(spark, scratch_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
     assert document_alignment(spark, scratch_dir).count() == 0
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    texts = []
+
+    class Counting:
+        """A tokenizer that records what it encodes."""
+
+        def __init__(self, content):
+            self.real = Tokenizer.from_buffer(content)
+            self.get_vocab = self.real.get_vocab
+
+        from_buffer = classmethod(lambda cls, content: cls(content))
+
+        def encode_batch_fast(self, batch, **settings):
+            texts.extend(batch)
+            return self.real.encode_batch_fast(batch, **settings)
+
+        encode_batch = encode_batch_fast
+
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(tokenizer_path(name), "rb") as file:
+            files.append(file.read())
+    monkeypatch.setattr(token_alignment, "Tokenizer", Counting)
+    encode = token_alignment.word_memory.__wrapped__(*files).encode
+    # Made-up words; the mark in one of them is lost by the second tokenizer.
+    words = [*(f"wörd{i}x" for i in range(500)), "a▁b", "🙂🙃", "end\n"]
+    found = encode(words)
+    assert len(texts) < 50
+    assert found == [encode([w])[0] for w in words]
+    assert [w for w, word in zip(words, found) if word == token_alignment.CHANGED] == ["a▁b"]
