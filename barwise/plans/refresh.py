@@ -1,7 +1,7 @@
 """The daily job end to end.
 
-1. Load the landed extracts into the stored bars (upsert).
-2. Forecast every watched symbol and upsert the forecasts.
+1. Forecast every watched symbol and upsert the forecasts.
+2. Load the landed extracts into the stored bars (upsert).
 3. Append indicator rows past the watermark to the five indicator tables.
 4. Run the fifteen key checks on the five tables and record the results.
 5. Take the five snapshots, only when every check passed.
@@ -33,11 +33,17 @@ CHECKS = "check_results"
 
 
 def run_daily(spark: SparkSession, base_dir: str, store: TableStore, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Run the daily job against ``store``; returns the committed check results."""
-    ensure_indicator_tables(spark, base_dir, store)
-    batch = written(load_batch(spark, base_dir), "load-batch")
+    """Run the daily job against ``store``; returns the committed check results.
+
+    The first indicator tables, the load batch and the forecasts depend on the inputs alone, so they
+    are made side by side.
+    """
+    _, batch, _ = run_concurrently([
+        lambda: ensure_indicator_tables(spark, base_dir, store),
+        lambda: written(load_batch(spark, base_dir), "load-batch"),
+        lambda: refresh_forecasts(spark, base_dir, store, as_of),
+    ])
     load_bars(spark, base_dir, store, batch)
-    refresh_forecasts(spark, base_dir, store, as_of)
     append_indicators(store, batch)
     return check_and_snapshot(spark, store)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 
 import pytest
 from pyspark.sql import DataFrame
@@ -94,6 +95,28 @@ def test_daily_refresh(spark, scratch_dir, clean):
         assert {name: store.read(name).count() for name in tables} == counts
 
 
+class Met(Exception):
+    """Raised by a step once all the steps it should run beside have begun."""
+
+
+def meeting_steps(monkeypatch, module, *names):
+    """Replace the named steps by ones that wait for each other."""
+    meeting = threading.Barrier(len(names))
+
+    def step(*_):
+        meeting.wait(timeout=10)
+        raise Met
+
+    for name in names:
+        monkeypatch.setattr(module, name, step)
+
+
+def test_daily_refresh_runs_independent_steps_side_by_side(spark, monkeypatch):
+    meeting_steps(monkeypatch, refresh, "ensure_indicator_tables", "load_batch", "refresh_forecasts")
+    with pytest.raises(Met):
+        refresh.run_daily(spark, "", None)
+
+
 def test_replay_without_landed_rows_is_empty(spark, scratch_dir):
     runs = inputs.fetch_runs(spark, data_dir("sf0.001")).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
     base = copied_inputs(spark, os.path.join(scratch_dir, "inputs"), fetch_runs=runs)
