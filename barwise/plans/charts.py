@@ -16,7 +16,7 @@ from barwise.plans.indicator_tables import INDICATOR_PANEL_SQL, indicator_sql
 from barwise.plans.forecasting import DEFAULT_AS_OF, refresh_forecasts
 from barwise.plans.incremental import full_refresh
 from barwise.sources import inputs
-from barwise.sources.tables import TableStore
+from barwise.sources.tables import TableStore, run_concurrently
 
 CHART_FROM = dt.date(2024, 9, 5)
 CHART_TO = dt.date(2024, 11, 12)
@@ -73,15 +73,20 @@ def chart_trend(spark: SparkSession, base_dir: str, symbol: str | None = None) -
 def watchlist_outlook(
     spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, store: TableStore | None = None
 ) -> DataFrame:
-    """Each desk's morning sheet: the latest indicators of its symbols beside the forecast close."""
+    """Each desk's morning sheet: the latest indicators of its symbols beside the forecast close.
+
+    The indicators and the forecasts do not depend on each other and are renewed side by side.
+    """
     store = store or TableStore.for_run(spark, "watchlist_outlook")
     day = F.lit(as_of).cast("date")
     values = ["close", "ma_7_day", "rsi", "stochastic_oscillator", "atr", "adx"]
     latest = F.max_by(F.struct(F.col("date").alias("last_date"), *values), "date").alias("latest")
-    panel = full_refresh(spark, base_dir, store).where(F.col("date") < day).groupBy("symbol").agg(latest).select("symbol", "latest.*")
+    indicators, forecasts = run_concurrently(
+        [lambda: full_refresh(spark, base_dir, store), lambda: refresh_forecasts(spark, base_dir, store, as_of)]
+    )
+    panel = indicators.where(F.col("date") < day).groupBy("symbol").agg(latest).select("symbol", "latest.*")
     target = next_weekday(day, 7)
-    forecasts = refresh_forecasts(spark, base_dir, store, as_of).where(F.col("date") == target)
-    ahead = forecasts.groupBy("symbol").agg(F.max("close").alias("forecast_close"))
+    ahead = forecasts.where(F.col("date") == target).groupBy("symbol").agg(F.max("close").alias("forecast_close"))
     change = F.try_divide(F.col("forecast_close"), F.col("close")) - 1
     return (
         B.watchlist_symbols(inputs.watchlists(spark, base_dir), as_of)

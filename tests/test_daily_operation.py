@@ -117,6 +117,12 @@ def test_daily_refresh_runs_independent_steps_side_by_side(spark, monkeypatch):
         refresh.run_daily(spark, "", None)
 
 
+def test_outlook_renews_indicators_and_forecasts_side_by_side(spark, scratch_dir, monkeypatch):
+    meeting_steps(monkeypatch, charts, "full_refresh", "refresh_forecasts")
+    with pytest.raises(Met):
+        charts.watchlist_outlook(spark, "", store=TableStore(spark, scratch_dir))
+
+
 def test_replay_without_landed_rows_is_empty(spark, scratch_dir):
     runs = inputs.fetch_runs(spark, data_dir("sf0.001")).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
     base = copied_inputs(spark, os.path.join(scratch_dir, "inputs"), fetch_runs=runs)
